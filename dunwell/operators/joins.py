@@ -1,0 +1,21 @@
+"""Join helpers: broadcasting only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count we broadcast on the strength of a count check.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast hint for a side proven to hold at most max_rows rows.
+
+    The proof is a count that stops after max_rows + 1 rows, so it costs one
+    tiny job. A side that turns out larger is returned unhinted and Spark picks
+    a shuffle join (or its own size-checked broadcast) instead.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
