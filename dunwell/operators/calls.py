@@ -51,13 +51,13 @@ def live_current_accounts(tables, columns: list[str]) -> DataFrame:
     return acc.join(ptf, "portfolio_id", "inner")
 
 
-def call_log(tables, cfg, calls: DataFrame | None = None, period: bool = True) -> DataFrame:
+def call_log(tables, cfg, calls: DataFrame | None = None, period: bool = True, extra=()) -> DataFrame:
     """Calls on current accounts of live portfolios, labelled by local date, hour, business and caller.
 
     ``period`` keeps calls whose local date lies in the config's period; the
     bounds are applied to the stored UTC column so they reach the Parquet scan.
     Repeated call rows stay, and an account with several current versions
-    gives one row per version.
+    gives one row per version. Call columns named in ``extra`` are appended.
     """
     calls = tables.phone_call if calls is None else calls
     if period:
@@ -79,6 +79,7 @@ def call_log(tables, cfg, calls: DataFrame | None = None, period: bool = True) -
         caller_type("owner", cfg).alias("called_by_flag"),
         "disposition",
         "outcome",
+        *extra,
     )
 
 
