@@ -37,6 +37,10 @@ ACCOUNT_COLUMNS = [
     "outstanding_principal", "stage", "written_off_at", "outsourcing", "effective_start", "effective_end",
 ]
 
+ASSIGNMENT_COLUMNS = [
+    "assignment_id", "account_id", "agency_name", "status", "started_at", "ended_at", "effective_start", "effective_end",
+]
+
 
 def latest_plan_time(plans: DataFrame) -> DataFrame:
     """account_id -> time of its latest plan, over all plans whatever their status."""
@@ -194,6 +198,20 @@ def current_agency(tables, cfg) -> DataFrame:
     return held.select("account_id", "assignment_id", "agency_name", "started_at")
 
 
+def assignments_as_of(tables, cfg) -> DataFrame:
+    """Assignment versions valid at the month-end instant, with ``holds`` marking the placement then working the account.
+
+    The holders are found with the same latest-start rule as current_agency,
+    applied to the versions valid at the instant, and marked by a join back
+    on the version key (assignment_id, effective_start).
+    """
+    valid = as_of(tables.agency_assignment, cfg.snapshot_instant).select(*ASSIGNMENT_COLUMNS)
+    holders = holding_assignments(valid).select("assignment_id", "effective_start", F.lit(True).alias("_holds")).distinct()
+    return valid.join(holders, ["assignment_id", "effective_start"], "left").select(
+        *ASSIGNMENT_COLUMNS, F.coalesce("_holds", F.lit(False)).alias("holds")
+    )
+
+
 def account_agency_label(tables, cfg) -> DataFrame:
     """Who works each current account today: its agency, RESTING, or the house team, with a country label."""
     accounts = current_rows(tables.account).select("account_id", "stage", "outsourcing")
@@ -299,5 +317,6 @@ def account_breakdown(tables, cfg) -> DataFrame:
 __all__ = [
     "account_ageing", "ageing_bucket_counts", "neglect_counts", "call_recency", "portfolio_balance_summary",
     "stage_transitions", "month_end_stage_counts", "accounts_as_of", "current_accounts", "current_agency",
+    "assignments_as_of",
     "account_agency_label", "plan_rollup_report", "account_breakdown",
 ]
