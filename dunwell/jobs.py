@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dunwell.config import ReportConfig
 from dunwell.plans import accounts, calls, dialer, month_end, payments, warehouse
+from dunwell.plans.registry import run_reports
 from dunwell.session import tune_for_reports, work_folder
+from dunwell.streaming.upsert import read_call_log_table, upsert_call_log
 from dunwell.sources.tables import Tables
 
 CONFIG = ReportConfig()
@@ -72,6 +74,10 @@ def assignments_as_of(spark: SparkSession, root: str) -> DataFrame:
     return accounts.assignments_as_of(tables_of(spark, root), CONFIG)
 
 
+def agency_placement_flow(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.agency_placement_flow(tables_of(spark, root), CONFIG)
+
+
 def account_agency_label(spark: SparkSession, root: str) -> DataFrame:
     return accounts.account_agency_label(tables_of(spark, root), CONFIG)
 
@@ -127,6 +133,28 @@ def call_log_late_rows(spark: SparkSession, root: str) -> DataFrame:
     return calls.call_log_late_rows(tables_of(spark, root), CONFIG)
 
 
+def phone_call_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Write phone_call without repeated rows to a new folder; returns the written table."""
+    written = calls.write_clean_calls(spark, tables_of(spark, root), work_folder(spark, "phone-call-clean"))
+    return spark.read.parquet(written["path"])
+
+
+def call_log_daily_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Build the date-partitioned call log in a new table in two runs, as loads stood at the first run and now.
+
+    The first run sees the calls loaded by the first-run cutoff; the second
+    picks up the later loads and replaces only the dates they touch; a third
+    run finds nothing new. Returns the table.
+    """
+    tables = tables_of(spark, root)
+    base = work_folder(spark, "call-log-table")
+    table, state = f"{base}/table", f"{base}/state"
+    upsert_call_log(spark, tables, CONFIG, table, state, loaded_until=CONFIG.late_cutoff)
+    upsert_call_log(spark, tables, CONFIG, table, state)
+    upsert_call_log(spark, tables, CONFIG, table, state)
+    return read_call_log_table(spark, table)
+
+
 def promise_to_pay_kept(spark: SparkSession, root: str) -> DataFrame:
     return payments.promise_to_pay_kept(tables_of(spark, root), CONFIG)
 
@@ -218,6 +246,11 @@ def month_end_pack(spark: SparkSession, root: str) -> DataFrame:
     return month_end.month_end_pack(spark, tables_of(spark, root), CONFIG, work_folder(spark, "month-end"))
 
 
+def report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run every batch report for the default config, each written to its own folder; one row per report."""
+    return run_reports(spark, tables_of(spark, root), CONFIG, work_folder(spark, "report-run"))
+
+
 # Dialer reports
 
 

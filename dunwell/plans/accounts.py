@@ -212,6 +212,37 @@ def assignments_as_of(tables, cfg) -> DataFrame:
     )
 
 
+def agency_placement_flow(tables, cfg) -> DataFrame:
+    """Per folded agency and local month of placement: placements, accounts, later recalled, still open.
+
+    One aggregate keyed by assignment_id takes each placement's latest
+    version (the largest effective_start, as a struct maximum) and whether
+    any version was recalled; the second aggregate groups placements by
+    agency and month. Both are partial aggregates, so no placement's
+    versions are gathered row by row.
+    """
+    a = tables.agency_assignment
+    latest = F.max(
+        F.struct(
+            "effective_start", "agency_name", "started_at", "account_id", "ended_at", "effective_end",
+            fold("status").alias("status"),
+        )
+    )
+    per_placement = a.groupBy("assignment_id").agg(
+        latest.alias("v"), F.max(fold("status") == "recalled").alias("recalled")
+    ).select("assignment_id", "v.*", "recalled")
+    placed = per_placement.where(F.col("started_at").isNotNull())
+    is_open = F.col("effective_end").isNull() & F.col("ended_at").isNull() & (F.col("status") == "in progress")
+    month = F.trunc(local_date("started_at", cfg.utc_offset_hours), "month")
+    return placed.groupBy(fold("agency_name").alias("_agency"), month.alias("placement_month")).agg(
+        F.min("agency_name").alias("agency"),
+        F.count("*").alias("placements"),
+        F.countDistinct("account_id").alias("accounts"),
+        F.sum(F.coalesce("recalled", F.lit(False)).cast("long")).alias("recalled"),
+        F.sum(F.coalesce(is_open, F.lit(False)).cast("long")).alias("open"),
+    ).select("agency", "placement_month", "placements", "accounts", "recalled", "open")
+
+
 def account_agency_label(tables, cfg) -> DataFrame:
     """Who works each current account today: its agency, RESTING, or the house team, with a country label."""
     accounts = current_rows(tables.account).select("account_id", "stage", "outsourcing")
@@ -317,6 +348,6 @@ def account_breakdown(tables, cfg) -> DataFrame:
 __all__ = [
     "account_ageing", "ageing_bucket_counts", "neglect_counts", "call_recency", "portfolio_balance_summary",
     "stage_transitions", "month_end_stage_counts", "accounts_as_of", "current_accounts", "current_agency",
-    "assignments_as_of",
+    "assignments_as_of", "agency_placement_flow",
     "account_agency_label", "plan_rollup_report", "account_breakdown",
 ]

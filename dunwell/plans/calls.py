@@ -143,5 +143,27 @@ def call_activity(calls: DataFrame, cfg) -> DataFrame:
 __all__ = [
     "call_log", "agent_calls", "hourly_call_profile", "agent_daily_activity", "last_call_per_account",
     "contact_frequency", "top_called_accounts", "accounts_called_approx", "late_call_arrivals",
-    "call_log_late_rows", "call_activity",
+    "call_log_late_rows", "call_activity", "clean_calls", "write_clean_calls",
 ]
+
+
+def clean_calls(calls: DataFrame) -> DataFrame:
+    """phone_call without rows loaded twice: rows equal in every column collapse to one.
+
+    A whole-row distinct, hashed on all columns: copies of the hot account's
+    calls differ in call_id, so they spread over every task.
+    """
+    return calls.distinct()
+
+
+def write_clean_calls(spark, tables, out_path: str) -> dict:
+    """Write the cleaned call table to a new folder and report input, output and removed row counts.
+
+    The counts come from Spark over the source and the written files.
+    """
+    from dunwell.sources.sinks import export_report
+
+    export_report(clean_calls(tables.phone_call), out_path)
+    rows_in = tables.phone_call.count()
+    rows_out = spark.read.parquet(out_path).count()
+    return {"path": out_path, "input_rows": rows_in, "output_rows": rows_out, "removed_rows": rows_in - rows_out}

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def export_report(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Write one report to its own folder, replacing an earlier run of it.
+def export_report(
+    df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None, mode: str = "errorifexists"
+) -> str:
+    """Write one report to its own new folder (an existing folder is an error unless ``mode`` says otherwise).
 
     Parquet keeps types exactly; csv writes a header row for spreadsheet users.
     A sorted report keeps its order within the written files because Spark
     writes each range partition in turn.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "parquet":

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 from decimal import Decimal
 
 import duckdb
 
+def sf_dir(name: str) -> str:
+    """A data set folder under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 TABLES = (
     "portfolio", "ref_code", "batch", "account", "phone_call", "payment_plan", "agency_assignment",
     "payment_transaction", "payment_allocation", "dialer_call", "dial_list", "interaction",

@@ -28,7 +28,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     return DATA_ROOT
-
-
-def sf_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)

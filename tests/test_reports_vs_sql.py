@@ -11,8 +11,7 @@ import pytest
 from dunwell import jobs
 from dunwell.plans import reference_sql, reference_sql_names
 
-from compare import diff, duck
-from conftest import sf_dir
+from compare import diff, duck, sf_dir
 
 # Text columns whose value is defined up to case and trailing blanks.
 FOLDED = {
