@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from dunwell.functions.dates import hour_bucket, in_local_period, local_date, local_ts, ntz
 from dunwell.functions.text import fold
+from dunwell.functions.rules import caller_type
 from dunwell.operators.calls import call_log as _call_log
-from dunwell.operators.calls import last_call, live_current_accounts
+from dunwell.operators.calls import caller_filter, last_call, live_current_accounts
 
 CALLS_FROM = datetime(2000, 1, 1)
 
@@ -35,24 +36,58 @@ def agent_calls(tables, cfg) -> DataFrame:
     )
 
 
+def _labelled_period_calls(tables, cfg) -> DataFrame:
+    """Period calls that the call log keeps, before the account join, with their local labels."""
+    calls = tables.phone_call.where(in_local_period("created_at", cfg) & F.col("account_id").isNotNull())
+    calls = caller_filter(calls, cfg)
+    local = local_ts("created_at", cfg.utc_offset_hours)
+    return calls.select(
+        "account_id", "owner", "outcome",
+        F.to_date(local).alias("call_made_date"),
+        hour_bucket(local).alias("call_made_time_bucket"),
+        caller_type("owner", cfg).alias("called_by_flag"),
+    )
+
+
 def hourly_call_profile(tables, cfg) -> DataFrame:
-    """Calls and distinct accounts per local hour bucket and caller type over the call log."""
-    return (
-        _call_log(tables, cfg)
-        .groupBy("call_made_time_bucket", "called_by_flag")
-        .agg(F.count("*").alias("calls"), F.countDistinct("account_id").alias("accounts"))
+    """Calls and distinct accounts per local hour bucket and caller type over the call log.
+
+    Calls are first counted per (account, bucket, caller type), a partial
+    aggregate that turns the hot account's calls into a few rows per task,
+    and only those rows are joined to the live current accounts. An account
+    with several current versions counts its calls once per version, as in
+    the call log.
+    """
+    per_account = _labelled_period_calls(tables, cfg).groupBy(
+        "account_id", "call_made_time_bucket", "called_by_flag"
+    ).agg(F.count("*").alias("_calls"))
+    joined = per_account.join(live_current_accounts(tables, []).select("account_id"), "account_id", "inner")
+    return joined.groupBy("call_made_time_bucket", "called_by_flag").agg(
+        F.sum("_calls").alias("calls"), F.countDistinct("account_id").alias("accounts")
     )
 
 
 def agent_daily_activity(tables, cfg) -> DataFrame:
-    """Per local day and folded agent name: calls, distinct accounts and answered calls."""
-    rows = agent_calls(tables, cfg)
-    return rows.groupBy("call_made_date", fold("mediator").alias("_agent")).agg(
-        F.min("mediator").alias("agent"),
-        F.count("*").alias("calls"),
+    """Per local day and folded agent name: calls, distinct accounts and answered calls on purchased debt.
+
+    Agent calls are reduced per (account, day, folded agent) before the join
+    to the live purchased-debt accounts, so the hot account is never joined
+    call by call.
+    """
+    agents = _labelled_period_calls(tables, cfg).where(F.col("called_by_flag") == "Agent")
+    per_account = agents.groupBy("account_id", "call_made_date", fold("owner").alias("_agent")).agg(
+        F.min("owner").alias("_spelling"),
+        F.count("*").alias("_calls"),
+        F.sum((fold("outcome") == "answered").cast("long")).alias("_answered"),
+    )
+    purchased = live_current_accounts(tables, []).where(F.col("business") == "Debt Purchase").select("account_id")
+    joined = per_account.join(purchased, "account_id", "inner")
+    return joined.groupBy("call_made_date", "_agent").agg(
+        F.min("_spelling").alias("agent"),
+        F.sum("_calls").alias("calls"),
         F.countDistinct("account_id").alias("accounts"),
-        F.sum((fold("outcome") == "answered").cast("long")).alias("answered"),
-    ).select("call_made_date", "agent", "calls", "accounts", F.coalesce("answered", F.lit(0)).alias("answered"))
+        F.coalesce(F.sum("_answered"), F.lit(0)).cast("long").alias("answered"),
+    ).select("call_made_date", "agent", "calls", "accounts", "answered")
 
 
 def last_call_per_account(tables, cfg) -> DataFrame:
@@ -95,19 +130,19 @@ def top_called_accounts(tables, cfg) -> DataFrame:
 def accounts_called_approx(tables, cfg, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct accounts called per account portfolio and local month, with exact call counts.
 
-    HyperLogLog++ sketches (``approx_count_distinct``) are merged across tasks,
-    so a month of the hot account is never gathered in one place.
+    Calls are first counted per (account, month), which reduces the hot
+    account to one row per month before the join with current accounts;
+    HyperLogLog++ sketches (``approx_count_distinct``) then merge across tasks.
     """
     from dunwell.operators.history import current_rows
 
-    calls = tables.phone_call.where(
-        F.col("account_id").isNotNull() & (F.col("created_at") >= ntz(CALLS_FROM))
-    ).select("account_id", "created_at")
-    accounts = current_rows(tables.account).select("account_id", "portfolio_id")
-    joined = calls.join(accounts, "account_id", "inner")
+    calls = tables.phone_call.where(F.col("account_id").isNotNull() & (F.col("created_at") >= ntz(CALLS_FROM)))
     month = F.trunc(local_date("created_at", cfg.utc_offset_hours), "month")
-    return joined.groupBy("portfolio_id", month.alias("month")).agg(
-        F.approx_count_distinct("account_id", rsd).alias("accounts_called"), F.count("*").alias("calls")
+    per_account = calls.groupBy("account_id", month.alias("month")).agg(F.count("*").alias("_calls"))
+    accounts = current_rows(tables.account).select("account_id", "portfolio_id")
+    joined = per_account.join(accounts, "account_id", "inner")
+    return joined.groupBy("portfolio_id", "month").agg(
+        F.approx_count_distinct("account_id", rsd).alias("accounts_called"), F.sum("_calls").alias("calls")
     )
 
 

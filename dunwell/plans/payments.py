@@ -199,7 +199,7 @@ def portfolio_recovery(tables, cfg) -> DataFrame:
 
 def promise_to_pay_kept(tables, cfg) -> DataFrame:
     """Promises to pay logged on calls in the period, and whether a credited payment followed within the window."""
-    from dunwell.functions.dates import in_local_period
+    from dunwell.functions.dates import in_local_period, in_utc_range
 
     off = cfg.utc_offset_hours
     promises = (
@@ -211,10 +211,12 @@ def promise_to_pay_kept(tables, cfg) -> DataFrame:
         .distinct()
     )
     window = timedelta(days=cfg.promise_window_days)
-    pays = payments_only(tables.payment_transaction).where(F.col("posted_at").isNotNull())
-    pays = pays.select("transaction_id", "amount", local_date("posted_at", off).alias("posting_date")).where(
-        F.col("posting_date").between(date_lit(cfg.start_date), date_lit(cfg.end_date + window))
+    # Only payments posted from the period start to the window after its end can keep a promise;
+    # the bounds are on the stored column so the scan skips the rest.
+    pays = payments_only(
+        tables.payment_transaction.where(in_utc_range("posted_at", cfg.period_start_utc, cfg.period_end_utc + window))
     )
+    pays = pays.select("transaction_id", "amount", local_date("posted_at", off).alias("posting_date"))
     credited = credited_accounts(pays, tables.payment_allocation).join(pays, "transaction_id")
     diff = F.datediff(F.col("posting_date"), F.col("promise_date"))
     matched = promises.join(credited, "account_id", "inner").where(diff.between(0, cfg.promise_window_days))
