@@ -10,13 +10,13 @@ on (account, time), which spreads the hot account over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunwell.functions.dates import hour_bucket, in_local_period, local_date, local_ts, month_start
 from dunwell.functions.rules import caller_type
 from dunwell.functions.text import col, contains_ci, folded_in, max_folded, fold
-from dunwell.operators.history import current_rows, extreme_per_key
+from dunwell.operators.history import current_rows
 from dunwell.operators.joins import bounded_broadcast
 from dunwell.operators.portfolios import live_portfolios
 
@@ -92,29 +92,46 @@ def latest_call_time(calls: DataFrame) -> DataFrame:
     )
 
 
-def last_call(calls: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per account in ``accounts``: its latest call time and, per folded owner at that time, the details.
+def last_call(calls: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+    """Per account: its latest call time T and, per folded owner among the calls at T, the call details.
 
     Owners, outcomes and dispositions are compared after folding, NULL text
-    counts as ''; outcome and disposition are the largest values among the
-    calls at that time, taken separately. Repeated call rows change nothing.
+    counting as ''; outcome and disposition are the largest folded values
+    among that owner's calls at T, taken separately. Repeated call rows
+    change nothing.
+
+    One partial aggregate keyed by (account, folded owner) keeps, per owner,
+    its latest time with the largest outcome and disposition there (maxima of
+    structs led by the time), so phone_call is scanned once and the hot
+    account is spread over its owners. A window over each account's owner
+    rows then finds T, and owners whose latest time is T are kept. ``accounts`` (an
+    account_id column) restricts the result when given.
     """
-    ids = accounts.select("account_id").distinct()
-    own = calls.select("account_id", "created_at", "owner", "outcome", "disposition").join(
-        ids, "account_id", "left_semi"
-    )
-    latest = extreme_per_key(own, ["account_id"], "created_at", latest=True, spread=True)
     blank = F.lit("")
-    return latest.groupBy("account_id", "created_at", fold(F.coalesce(col("owner"), blank)).alias("_owner")).agg(
-        F.min(F.coalesce(col("owner"), blank)).alias("last_called_by"),
-        max_folded(F.coalesce(col("outcome"), blank)).alias("last_call_outcome"),
-        max_folded(F.coalesce(col("disposition"), blank)).alias("last_call_disposition"),
-    ).select(
+    owner, outcome, disposition = (F.coalesce(col(c), blank) for c in ("owner", "outcome", "disposition"))
+    ts = F.col("created_at")
+    per_owner = (
+        calls.where(F.col("account_id").isNotNull() & ts.isNotNull())
+        .groupBy("account_id", fold(owner).alias("_owner"))
+        .agg(
+            F.max(F.struct(ts.alias("t"), owner.alias("v"))).alias("_by"),
+            F.max(F.struct(ts.alias("t"), fold(outcome).alias("k"), outcome.alias("v"))).alias("_out"),
+            F.max(F.struct(ts.alias("t"), fold(disposition).alias("k"), disposition.alias("v"))).alias("_disp"),
+        )
+        .select("account_id", F.col("_by.t").alias("last_call_made_date"), "_by", "_out", "_disp")
+    )
+    if accounts is not None:
+        per_owner = per_owner.join(accounts.select("account_id").distinct(), "account_id", "left_semi")
+    # The owners of one account are few rows after the aggregate, so a window over them is cheap
+    # and, unlike a join back to a second aggregate, reuses the same scan.
+    latest = F.max("last_call_made_date").over(Window.partitionBy("account_id"))
+    kept = per_owner.withColumn("_latest", latest).where(F.col("last_call_made_date") == F.col("_latest"))
+    return kept.select(
         "account_id",
-        F.col("created_at").alias("last_call_made_date"),
-        "last_called_by",
-        "last_call_outcome",
-        "last_call_disposition",
+        "last_call_made_date",
+        F.col("_by.v").alias("last_called_by"),
+        F.col("_out.v").alias("last_call_outcome"),
+        F.col("_disp.v").alias("last_call_disposition"),
         F.lit("").alias("call_type"),
     )
 

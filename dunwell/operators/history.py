@@ -4,17 +4,17 @@ Account and agency-assignment rows are versions: a version is valid for
 ``effective_start <= t < effective_end`` and current while ``effective_end``
 is NULL. Parquet has no time travel, so "as of" is a filter on those columns.
 
-"First/last row per key, ties kept" is written as an aggregate joined back on
-the key and the time. The aggregate is partial (map-side), and the join-back
-hashes on (key, time), so a key holding a large share of the rows is spread
-over many tasks instead of landing in one window partition.
+"First/last row per key, ties kept" is a window bound for keys with few rows
+each, or, for keys that may be hot, a partial aggregate joined back on the key
+and the time, which spreads a key holding a large share of the rows over many
+tasks instead of landing in one window partition.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunwell.functions.dates import ntz
@@ -32,22 +32,25 @@ def as_of(df: DataFrame, at: datetime) -> DataFrame:
     return df.where((F.col("effective_start") <= t) & (F.col("effective_end").isNull() | (F.col("effective_end") > t)))
 
 
-def extreme_per_key(df: DataFrame, keys: list[str], ts: str, latest: bool = True, spread: bool = True) -> DataFrame:
+def extreme_per_key(df: DataFrame, keys: list[str], ts: str, latest: bool = True, spread: bool = False) -> DataFrame:
     """Rows of df at the latest (or earliest) non-NULL ``ts`` of their key; ties all kept.
 
-    Rows with a NULL key or time never match. With ``spread`` the join-back is
-    hashed on (keys, ts), which splits a hot key; without it the join reuses the
-    aggregate's partitioning on keys (right for keys with few rows each).
+    Rows with a NULL key or time never match. For keys with a handful of rows
+    each (versions of an account, allocations of a transaction) the bound is
+    a window over the key: one scan and one shuffle. With ``spread`` for keys
+    that may hold a large share of the rows, the bound is a partial aggregate
+    joined back on (keys, ts), which hashes a hot key's rows over many tasks.
     """
     agg = F.max if latest else F.min
     not_null = F.col(ts).isNotNull()
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
     base = df.where(not_null)
-    bound = base.groupBy(*keys).agg(agg(ts).alias("__bound"))
     if spread:
-        return base.join(bound.withColumnRenamed("__bound", ts), [*keys, ts], "inner")
-    return base.join(bound, keys, "inner").where(F.col(ts) == F.col("__bound")).drop("__bound")
+        bound = base.groupBy(*keys).agg(agg(ts).alias(ts))
+        return base.join(bound, [*keys, ts], "inner")
+    bound = agg(ts).over(Window.partitionBy(*keys))
+    return base.withColumn("__bound", bound).where(F.col(ts) == F.col("__bound")).drop("__bound")
 
 
 def earliest_allocations(allocations: DataFrame) -> DataFrame:

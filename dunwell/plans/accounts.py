@@ -288,8 +288,7 @@ def account_breakdown(tables, cfg) -> DataFrame:
         "principal", "outstanding_balance", "outstanding_principal", "stage", "written_off_at", "outsourcing",
     ]
     accounts = live_current_accounts(tables, columns).join(_batches(tables), "batch_id", "inner")
-    ids = accounts.select("account_id")
-    calls = last_call(tables.phone_call, ids)
+    calls = last_call(tables.phone_call)
     plans = plan_rollup(tables.payment_plan, current_rows(tables.account).select("account_id"))
     agency = holding_assignments(current_rows(tables.agency_assignment)).select(
         "account_id", "agency_name", "started_at"

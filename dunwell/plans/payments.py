@@ -185,7 +185,7 @@ def portfolio_recovery(tables, cfg) -> DataFrame:
     per_account = period_payments_per_account(tables, cfg)
     latest = extreme_per_key(
         current_rows(tables.account).select("account_id", "portfolio_id", "debt_amount", "effective_start"),
-        ["account_id"], "effective_start", latest=True, spread=False,
+        ["account_id"], "effective_start", latest=True,
     )
     joined = latest.join(per_account, "account_id", "left")
     out = joined.groupBy("portfolio_id").agg(

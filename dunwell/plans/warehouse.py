@@ -65,22 +65,24 @@ def input_quality_report(tables, cfg, names=tuple(SCHEMAS)) -> DataFrame:
     """Per input table: rows, rows with a NULL first column, and rows repeating an earlier one exactly.
 
     Tables are loaded through the checked loader, so a stored schema that
-    differs from its declaration fails before any count. The distinct count
-    is a hash aggregate over whole rows, spread over all tasks.
+    differs from its declaration fails before any count. Each table is read
+    once: a hash aggregate over whole rows counts the copies of each distinct
+    row (partially, before the shuffle), and a global aggregate sums them.
     """
     parts = []
     for name in names:
         df = tables[name]
         key = df.columns[0]
-        counts = df.agg(
-            F.count("*").alias("row_count"), F.sum(F.col(key).isNull().cast("long")).alias("null_key_rows")
-        )
-        distinct = df.distinct().agg(F.count("*").alias("_distinct"))
+        copies = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
         parts.append(
-            counts.crossJoin(distinct).select(
+            copies.agg(
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_key_rows"),
+                F.count("*").alias("_distinct"),
+            ).select(
                 F.lit(name).alias("table_name"),
                 "row_count",
-                F.coalesce("null_key_rows", F.lit(0)).cast("long").alias("null_key_rows"),
+                "null_key_rows",
                 (F.col("row_count") - F.col("_distinct")).alias("repeated_rows"),
             )
         )
