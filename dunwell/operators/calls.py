@@ -2,10 +2,9 @@
 
 One account can hold a large share of all calls. Both operators keep that
 account from landing in one task: the call log joins calls to accounts on
-account_id, where adaptive execution splits the hot key's partition (the
-account side has only a few versions per key); the last-call operator reduces
-calls per account with a partial aggregate before any shuffle, then joins back
-on (account, time), which spreads the hot account over many tasks.
+account_id, where adaptive execution splits the hot key's partition; the
+last-call operator reduces calls per (account, owner) with a partial aggregate
+before any shuffle, so the hot account becomes one row per owner.
 """
 
 from __future__ import annotations

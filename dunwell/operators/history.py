@@ -32,14 +32,15 @@ def as_of(df: DataFrame, at: datetime) -> DataFrame:
     return df.where((F.col("effective_start") <= t) & (F.col("effective_end").isNull() | (F.col("effective_end") > t)))
 
 
-def extreme_per_key(df: DataFrame, keys: list[str], ts: str, latest: bool = True, spread: bool = False) -> DataFrame:
+def extreme_per_key(df: DataFrame, keys: list[str], ts: str, latest: bool = True, spread: bool = True) -> DataFrame:
     """Rows of df at the latest (or earliest) non-NULL ``ts`` of their key; ties all kept.
 
-    Rows with a NULL key or time never match. For keys with a handful of rows
-    each (versions of an account, allocations of a transaction) the bound is
-    a window over the key: one scan and one shuffle. With ``spread`` for keys
-    that may hold a large share of the rows, the bound is a partial aggregate
-    joined back on (keys, ts), which hashes a hot key's rows over many tasks.
+    Rows with a NULL key or time never match. By default (``spread``) the
+    bound is a partial aggregate joined back on (keys, ts): a key holding a
+    large share of the rows is reduced map-side and its rows are hashed over
+    many tasks by time, and adaptive execution splits a hot (key, time). Pass
+    ``spread=False`` only for keys known to hold a handful of rows each: the
+    bound is then a window over the key, one scan instead of two.
     """
     agg = F.max if latest else F.min
     not_null = F.col(ts).isNotNull()
@@ -55,7 +56,7 @@ def extreme_per_key(df: DataFrame, keys: list[str], ts: str, latest: bool = True
 
 def earliest_allocations(allocations: DataFrame) -> DataFrame:
     """Allocation rows at their transaction's earliest non-NULL created_at (ties kept)."""
-    return extreme_per_key(allocations, ["transaction_id"], "created_at", latest=False, spread=False)
+    return extreme_per_key(allocations, ["transaction_id"], "created_at", latest=False)
 
 
 def first_allocation(transactions: DataFrame, allocations: DataFrame) -> DataFrame:
@@ -77,5 +78,5 @@ def holding_assignments(assignments: DataFrame) -> DataFrame:
     keep those in progress with no end date. A newer placement that ended hides
     an older one still in progress. Ties on started_at can give several rows.
     """
-    latest = extreme_per_key(assignments, ["account_id"], "started_at", latest=True, spread=False)
+    latest = extreme_per_key(assignments, ["account_id"], "started_at", latest=True)
     return latest.where((fold("status") == "in progress") & F.col("ended_at").isNull())

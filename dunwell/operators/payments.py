@@ -2,8 +2,9 @@
 
 A payment transaction is booked to accounts through its allocations, and the
 reports use only the allocations made first (ties on time all kept). All
-steps are joins and aggregates keyed by transaction or account id; no key
-holds a large share of the rows, so plain hash partitioning spreads the work.
+steps are joins and partial aggregates keyed by transaction or account id;
+the earliest allocations are an aggregate joined back on (transaction, time),
+so even a transaction with very many allocations is spread over tasks.
 """
 
 from __future__ import annotations

@@ -134,19 +134,43 @@ def portfolio_balance_summary(tables, cfg) -> DataFrame:
     ).select("portfolio", "business", "unit", "accounts", "debt_amount", "outstanding_balance")
 
 
-def stage_transitions(tables, cfg) -> DataFrame:
-    """Version-to-version stage changes per local month of the new version.
-
-    A window over each account's versions (one to a few rows per account) gives
-    the predecessor's stage; accounts are spread evenly, so the window's
-    shuffle by account id has no hot partition.
+def previous_version_stage(account: DataFrame) -> DataFrame:
+    """Each account version with its folded stage and its predecessor's (by effective_start).
+
+    A single window over an account's versions would put an account with a
+    large share of all versions in one task. The predecessor is found in two
+    levels instead: a window per (account, day of effective_start) gives it
+    within the day, and for a day's first version it is the last version of
+    the account's previous day with versions, found by a window over one
+    summary row per (account, day), whose size is bounded by the calendar.
+    ``has_prev`` tells a first version apart from one whose predecessor has a
+    NULL stage.
     """
-    w = Window.partitionBy("account_id").orderBy("effective_start")
-    versions = tables.account.select("account_id", "effective_start", fold("stage").alias("to_stage"))
-    versions = versions.withColumn("from_stage", F.lag("to_stage").over(w)).withColumn(
-        "_has_prev", F.lag(F.lit(1)).over(w).isNotNull()
+    versions = account.select(
+        "account_id", "effective_start", fold("stage").alias("to_stage"), F.to_date("effective_start").alias("_day")
+    )
+    prev = F.struct(F.lit(True).alias("has"), F.col("to_stage").alias("stage"))
+    in_day = versions.withColumn(
+        "_prev_in_day", F.lag(prev).over(Window.partitionBy("account_id", "_day").orderBy("effective_start"))
+    )
+    day_last = versions.groupBy("account_id", "_day").agg(
+        F.max(F.struct("effective_start", prev.alias("p"))).alias("_last")
+    )
+    day_prev = day_last.select(
+        "account_id", "_day", F.lag("_last.p").over(Window.partitionBy("account_id").orderBy("_day")).alias("_prev_day")
     )
-    changed = versions.where(F.col("_has_prev") & ~F.col("from_stage").eqNullSafe(F.col("to_stage")))
+    joined = in_day.join(day_prev, ["account_id", "_day"], "left")
+    p = F.coalesce("_prev_in_day", "_prev_day")
+    return joined.select(
+        "account_id", "effective_start", "to_stage",
+        p["stage"].alias("from_stage"), F.coalesce(p["has"], F.lit(False)).alias("has_prev"),
+    )
+
+
+def stage_transitions(tables, cfg) -> DataFrame:
+    """Version-to-version stage changes per local month of the new version (NULL differs from any text)."""
+    versions = previous_version_stage(tables.account)
+    changed = versions.where(F.col("has_prev") & ~F.col("from_stage").eqNullSafe(F.col("to_stage")))
     month = F.trunc(local_date("effective_start", cfg.utc_offset_hours), "month")
     return changed.groupBy(month.alias("month"), "from_stage", "to_stage").agg(
         F.count("*").alias("transitions"), F.countDistinct("account_id").alias("accounts")

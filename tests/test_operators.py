@@ -71,3 +71,27 @@ def test_newest_placement_hides_older_open_one(spark):
     schema = "account_id long, assignment_id long, agency_name string, status string, started_at timestamp_ntz, ended_at timestamp_ntz"
     got = sorted(r.assignment_id for r in holding_assignments(spark.createDataFrame(rows, schema)).collect())
     assert got == [20, 21]
+
+
+def test_previous_version_stage_across_and_within_days(spark):
+    from datetime import timedelta
+
+    from dunwell.plans.accounts import previous_version_stage
+
+    base = datetime(2025, 3, 1, 8)
+    # Account 1: several versions in one day, a gap of days, a NULL stage; account 2: one version.
+    starts = [base, base + timedelta(hours=1), base + timedelta(hours=2), base + timedelta(days=5), base + timedelta(days=40)]
+    stages = ["New", "negotiation ", None, "Closed", "closed"]
+    rows = [(1, t, s) for t, s in zip(starts, stages)] + [(2, base, "Legal")]
+    df = spark.createDataFrame(rows, "account_id long, effective_start timestamp_ntz, stage string")
+    got = {(r.account_id, r.effective_start): (r.has_prev, r.from_stage, r.to_stage) for r in previous_version_stage(df).collect()}
+
+    def fold(s):
+        return None if s is None else s.rstrip().lower()
+
+    expected = {}
+    for acc in (1, 2):
+        mine = sorted((t, s) for a, t, s in rows if a == acc)
+        for i, (t, s) in enumerate(mine):
+            expected[(acc, t)] = (i > 0, fold(mine[i - 1][1]) if i > 0 else None, fold(s))
+    assert got == expected
