@@ -166,6 +166,10 @@ def collections_ledger(spark: SparkSession, root: str) -> DataFrame:
     return payments.collections_ledger(tables_of(spark, root), CONFIG)
 
 
+def owner_collections(spark: SparkSession, root: str) -> DataFrame:
+    return payments.owner_collections(tables_of(spark, root), CONFIG)
+
+
 def first_allocation(spark: SparkSession, root: str) -> DataFrame:
     return payments.first_allocation(tables_of(spark, root), CONFIG)
 

@@ -294,13 +294,11 @@ def _ledger_select(cfg, extra_after_type: list, extra_after_unit: list) -> list:
     ]
 
 
-def collections_ledger(tables, cfg) -> DataFrame:
-    """The collections ledger: period payments with allocation, account, portfolio, bank, agency, plan and rules.
+def collections_ledger_rows(tables, cfg) -> DataFrame:
+    """The collections ledger rows, unsorted: period payments with allocation, account, portfolio, bank, agency, plan and rules.
 
     Accounts are the current versions; portfolios those the ledgers keep. The
-    agency is the current holding placement. Whole-row duplicates are removed,
-    and the result is sorted by business, the account's portfolio name
-    (ignoring case) and posting date.
+    agency is the current holding placement. Whole-row duplicates are removed.
     """
     rows = ledger_rows(tables, cfg, current_rows(tables.account), ledger_portfolios(tables.portfolio))
     rows = rows.join(_bank_codes(tables), "bank_account_id", "left")
@@ -310,17 +308,41 @@ def collections_ledger(tables, cfg) -> DataFrame:
     rows = rows.join(agency, "account_id", "left")
     label = agency_label("agency_name", "started_at", "stage", cfg)
     owner = payment_owner("_pp_id", "commission_owner", "agency_name", "started_at", "stage", cfg)
-    out = rows.select(
+    return rows.select(
         *_ledger_select(
             cfg,
             ["bank_account_name", "bank_account_number", "remarks"],
             [with_country_code(label, cfg).alias("agency"), owner.alias("owner")],
         )
     ).distinct()
-    return out.orderBy("business", fold("base_portfolio"), "posting_date")
+
+
+def collections_ledger(tables, cfg) -> DataFrame:
+    """The collections ledger, sorted by business, the account's portfolio name (ignoring case) and posting date."""
+    return collections_ledger_rows(tables, cfg).orderBy("business", fold("base_portfolio"), "posting_date")
+
+
+def owner_collections(tables, cfg, ledger: DataFrame | None = None) -> DataFrame:
+    """Collections credited per owner (collector, pool or agency label) and business: the commission view of the ledger.
+
+    Built on the collections ledger rows. A payment counts once per owner even
+    when its earliest allocations touch several accounts (each ledger row
+    carries the whole amount), so transactions are reduced per (owner,
+    business, transaction) before summing.
+    """
+    rows = collections_ledger_rows(tables, cfg) if ledger is None else ledger
+    per_txn = rows.groupBy("owner", "business", "tran_id").agg(F.max("payment_amount_lcy").alias("_amount"))
+    totals = per_txn.groupBy("owner", "business").agg(
+        F.count("*").alias("payments"), F.sum("_amount").cast(MONEY_SUM).alias("collected")
+    )
+    accounts = rows.groupBy("owner", "business").agg(F.countDistinct("account_id").alias("accounts"))
+    return totals.join(accounts, ["owner", "business"], "inner").select(
+        "owner", "business", "payments", "accounts", "collected"
+    )
 
 
 __all__ = [
+    "owner_collections",
     "first_allocation", "period_payments_per_account", "payment_calendar", "collections_by_week", "bank_receipts",
     "unlinked_payments", "settlement_flags", "payment_types", "payment_channel_mix", "portfolio_recovery",
     "promise_to_pay_kept", "plan_status_summary", "collections_ledger", "ledger_rows",

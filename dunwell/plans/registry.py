@@ -33,6 +33,7 @@ REPORTS = {
     "call_log_late_rows": calls.call_log_late_rows,
     "promise_to_pay_kept": payments.promise_to_pay_kept,
     "collections_ledger": payments.collections_ledger,
+    "owner_collections": payments.owner_collections,
     "first_allocation": payments.first_allocation,
     "period_payments_per_account": payments.period_payments_per_account,
     "payment_calendar": payments.payment_calendar,

@@ -138,3 +138,22 @@ def test_period_bounds_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
     plan = jobs.collections_ledger(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(posted_at" in plan
+
+
+def test_owner_collections_against_ledger_rows(spark, root):
+    from collections import defaultdict
+    from decimal import Decimal
+
+    ledger = jobs.collections_ledger(spark, root).select("owner", "business", "tran_id", "account_id", "payment_amount_lcy").collect()
+    amounts, accounts = {}, defaultdict(set)
+    for r in ledger:
+        amounts[(r.owner, r.business, r.tran_id)] = r.payment_amount_lcy
+        accounts[(r.owner, r.business)].add(r.account_id)
+    expected = defaultdict(lambda: [0, None])
+    for (owner, business, _), amount in amounts.items():
+        e = expected[(owner, business)]
+        e[0] += 1
+        if amount is not None:
+            e[1] = (e[1] or Decimal(0)) + amount
+    got = {(r.owner, r.business): (r.payments, r.accounts, r.collected) for r in jobs.owner_collections(spark, root).collect()}
+    assert got == {k: (v[0], len(accounts[k]), v[1]) for k, v in expected.items()}
