@@ -142,15 +142,22 @@ def payment_breakdown(tables, cfg, ledger: DataFrame | None = None) -> DataFrame
     return out.orderBy("reporting_month", "country", fold("portfolio"), "unit", "payment_type")
 
 
-def status_breakdown(tables, cfg) -> DataFrame:
-    """Open purchased-portfolio accounts at month end per folded reporting portfolio and stage."""
-    rows = snapshot_accounts(tables, cfg).where(
+def status_breakdown(tables, cfg, snapshot: DataFrame | None = None) -> DataFrame:
+    """Open purchased-portfolio accounts at month end per folded reporting portfolio and stage.
+
+    Counts rows of the account snapshot (an account held by tied placements
+    counts once per placement), so the month-end job reuses its staged
+    snapshot; without one, the snapshot's accounts are computed here.
+    """
+    if snapshot is None:
+        snapshot = snapshot_accounts(tables, cfg).withColumnRenamed("reporting_name", "reporting_portfolio")
+    rows = snapshot.where(
         F.col("stage").isNotNull()
         & ~is_closed("stage", cfg)
         & ~folded_in("stage", [cfg.outsourcing_stage])
     )
-    out = rows.groupBy(fold("reporting_name").alias("_p"), fold("stage").alias("_s")).agg(
-        F.min("reporting_name").alias("portfolio"), F.min("stage").alias("status"), F.count("*").alias("accounts")
+    out = rows.groupBy(fold("reporting_portfolio").alias("_p"), fold("stage").alias("_s")).agg(
+        F.min("reporting_portfolio").alias("portfolio"), F.min("stage").alias("status"), F.count("*").alias("accounts")
     )
     return out.select(
         _reporting_month(cfg), F.lit(cfg.country).alias("country"), "portfolio",
@@ -179,7 +186,7 @@ def month_end_pack(spark: SparkSession, tables, cfg, out_root: str) -> DataFrame
     export_report(monthly_performance(tables, cfg, ledger), paths["monthly_performance"])
     export_report(agency_performance(tables, cfg, snapshot), paths["agency_performance"])
     export_report(payment_breakdown(tables, cfg, ledger), paths["payment_breakdown"])
-    export_report(status_breakdown(tables, cfg), paths["status_breakdown"])
+    export_report(status_breakdown(tables, cfg, snapshot), paths["status_breakdown"])
     return written_summary(spark, paths)
 
 

@@ -90,24 +90,28 @@ def input_quality_report(tables, cfg, names=tuple(SCHEMAS)) -> DataFrame:
 
 
 def dangling_references(tables, cfg) -> DataFrame:
-    """For each foreign key: rows with a non-NULL value, and those pointing at no parent row (any version)."""
+    """For each foreign key: rows with a non-NULL value, and those pointing at no parent row (any version).
+
+    Child rows are first counted per key value (a partial aggregate), so a
+    value held by a large share of the rows, such as the busiest account, is
+    one row when it meets the parent keys.
+    """
     parts = []
     for child, ccol, parent, pcol, code_set in RELATIONS:
         keys = tables[parent]
         if code_set is not None:
             keys = keys.where(F.col("code_set") == code_set)
         keys = keys.select(F.col(pcol).alias("_k")).distinct().withColumn("_found", F.lit(True))
-        rows = tables[child].select(F.col(ccol).alias("_k")).where(F.col("_k").isNotNull())
-        joined = rows.join(keys, "_k", "left")
+        per_key = (
+            tables[child].select(F.col(ccol).alias("_k")).where(F.col("_k").isNotNull())
+            .groupBy("_k").agg(F.count("*").alias("_n"))
+        )
+        joined = per_key.join(keys, "_k", "left")
         parts.append(
             joined.agg(
-                F.count("*").alias("child_rows"),
-                F.sum(F.col("_found").isNull().cast("long")).alias("dangling_rows"),
-            ).select(
-                F.lit(f"{child}.{ccol}>{parent}.{pcol}").alias("relation"),
-                "child_rows",
-                F.coalesce("dangling_rows", F.lit(0)).cast("long").alias("dangling_rows"),
-            )
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("child_rows"),
+                F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("dangling_rows"),
+            ).select(F.lit(f"{child}.{ccol}>{parent}.{pcol}").alias("relation"), "child_rows", "dangling_rows")
         )
     return _union(parts)
 

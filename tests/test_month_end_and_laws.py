@@ -157,3 +157,24 @@ def test_owner_collections_against_ledger_rows(spark, root):
             e[1] = (e[1] or Decimal(0)) + amount
     got = {(r.owner, r.business): (r.payments, r.accounts, r.collected) for r in jobs.owner_collections(spark, root).collect()}
     assert got == {k: (v[0], len(accounts[k]), v[1]) for k, v in expected.items()}
+
+
+def test_month_end_pack_outputs_equal_the_reports(spark, root):
+    import os
+    import tempfile
+    from collections import Counter
+
+    from dunwell.plans import reference_sql
+
+    from compare import diff
+
+    tables, cfg = Tables(spark, root), ReportConfig()
+    out = os.path.join(tempfile.mkdtemp(prefix="month-end-", dir="/tmp"), "pack")
+    summary = {r.output: r.rows for r in month_end.month_end_pack(spark, tables, cfg, out).collect()}
+    assert set(summary) == set(month_end.MONTH_END_OUTPUTS)
+    assert diff(spark.read.parquet(f"{out}/status_breakdown"), duck(root), reference_sql("status_breakdown")) == ""
+    for name in ("purchased_ledger", "account_snapshot", "monthly_performance", "agency_performance", "payment_breakdown"):
+        written = Counter(map(tuple, spark.read.parquet(f"{out}/{name}").collect()))
+        direct = Counter(map(tuple, getattr(month_end, name)(tables, cfg).collect()))
+        assert written == direct, name
+        assert summary[name] == sum(direct.values()), name
