@@ -218,8 +218,15 @@ def promise_to_pay_kept(tables, cfg) -> DataFrame:
     )
     pays = pays.select("transaction_id", "amount", local_date("posted_at", off).alias("posting_date"))
     credited = credited_accounts(pays, tables.payment_allocation).join(pays, "transaction_id")
-    diff = F.datediff(F.col("posting_date"), F.col("promise_date"))
-    matched = promises.join(credited, "account_id", "inner").where(diff.between(0, cfg.promise_window_days))
+    # Each promise is expanded to the posting dates that would keep it (a fixed number per
+    # promise), and matched on (account, date): no promise is paired with an account's other payments.
+    candidates = promises.select(
+        "account_id", "promise_date",
+        F.explode(F.sequence(F.col("promise_date"), F.date_add("promise_date", cfg.promise_window_days))).alias(
+            "posting_date"
+        ),
+    )
+    matched = candidates.join(credited, ["account_id", "posting_date"], "inner")
     kept = matched.select("account_id", "promise_date").distinct().groupBy("promise_date").agg(
         F.count("*").alias("kept")
     )

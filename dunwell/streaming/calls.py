@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dunwell.functions.dates import hour_bucket, local_ts
 from dunwell.sources.schemas import SCHEMAS
-from dunwell.streaming.runner import replace_each_batch, run_until_caught_up, use_scalable_state_store
+from dunwell.streaming.runner import file_stream, replace_each_batch, run_until_caught_up, use_scalable_state_store
 
 KEYS = ["call_date", "time_bucket"]
 
@@ -46,7 +46,7 @@ def account_counts(stream: DataFrame, offset_hours: int) -> DataFrame:
 
 
 def call_activity_stream(
-    spark: SparkSession, phone_call_path: str, work_dir: str, offset_hours: int = 8, files_per_batch: int = 1
+    spark: SparkSession, phone_call_path: str, work_dir: str, offset_hours: int = 8, files_per_batch: int | None = None
 ) -> DataFrame:
     """Bring the live call-activity table up to date with every file under phone_call_path.
 
@@ -56,9 +56,7 @@ def call_activity_stream(
     """
     use_scalable_state_store(spark)
     root = work_dir.rstrip("/")
-    stream = (
-        spark.readStream.schema(SCHEMAS["phone_call"]).option("maxFilesPerTrigger", files_per_batch).parquet(phone_call_path)
-    )
+    stream = file_stream(spark, SCHEMAS["phone_call"], phone_call_path, files_per_batch)
     queries = [
         call_counts(stream, offset_hours)
         .writeStream.outputMode("complete")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dunwell.functions.text import fold
 from dunwell.operators.dialer import connected_call_rows, list_pair_weights
 from dunwell.sources.schemas import SCHEMAS
-from dunwell.streaming.runner import replace_each_batch, run_until_caught_up
+from dunwell.streaming.runner import file_stream, replace_each_batch, run_until_caught_up
 
 
 def talk_time_rows(calls: DataFrame, tables, cfg) -> DataFrame:
@@ -37,7 +37,7 @@ def talk_time_aggregate(rows: DataFrame) -> DataFrame:
 
 
 def talk_time_stream(
-    spark: SparkSession, tables, cfg, dialer_call_path: str, work_dir: str, files_per_batch: int = 1
+    spark: SparkSession, tables, cfg, dialer_call_path: str, work_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Bring the live talk-time table up to date with every file under dialer_call_path; every placed date counts.
 
@@ -45,9 +45,7 @@ def talk_time_stream(
     the same work_dir processes only files that arrived since.
     """
     root = work_dir.rstrip("/")
-    stream = (
-        spark.readStream.schema(SCHEMAS["dialer_call"]).option("maxFilesPerTrigger", files_per_batch).parquet(dialer_call_path)
-    )
+    stream = file_stream(spark, SCHEMAS["dialer_call"], dialer_call_path, files_per_batch)
     agg = talk_time_aggregate(talk_time_rows(stream, tables, cfg))
     writer = (
         agg.writeStream.outputMode("complete")

@@ -35,6 +35,18 @@ def replace_each_batch(path: str, partition_by: list[str] | None = None):
     return write
 
 
+def file_stream(spark: SparkSession, schema, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file stream over a landing folder, read with the declared schema.
+
+    ``files_per_batch`` caps the files per micro-batch; by default each batch
+    takes every file that has arrived.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
 def run_until_caught_up(writers) -> None:
     """Start each stream writer with an available-now trigger and wait until all input present is processed."""
     started = []
