@@ -1,6 +1,6 @@
 """Command line: run reports for a period and write each to its own folder.
 
-    spark-submit --py-files dunwell.zip -m dunwell --root /data/warehouse --out /reports/2026-02 \\
+    spark-submit --py-files dunwell.zip dunwell/__main__.py --root /data/warehouse --out /reports/2026-02 \\
         --start 2026-02-01 --end 2026-02-28 --today 2026-03-02 account_breakdown collections_ledger
 
 With no report names every batch report runs. ``--month-end`` also runs the
