@@ -145,3 +145,44 @@ def test_max_folded_ignores_case_and_blanks(spark):
     df = spark.createDataFrame([(1, "alpha"), (1, "BETA "), (1, "beta"), (1, None), (2, None)], "k int, v string")
     got = dict(df.groupBy("k").agg(text.max_folded("v").alias("m")).collect())
     assert got[1].rstrip().lower() == "beta" and got[2] is None
+
+
+def test_previous_business_day_skips_weekends(spark):
+    cases = [
+        (datetime(2024, 2, 2, 18), date(2024, 2, 2)),
+        (datetime(2024, 2, 3, 18), date(2024, 2, 2)),
+        (datetime(2024, 2, 4, 18), date(2024, 2, 2)),
+        (datetime(2024, 2, 5, 18), date(2024, 2, 5)),
+        (datetime(2024, 2, 5, 15, 59, 59), date(2024, 2, 2)),
+        (datetime(2024, 2, 5, 16, 0, 0), date(2024, 2, 5)),
+    ]
+    df = spark.range(1)
+    got = [df.select(dates.previous_business_day(now, 8)).collect()[0][0] for now, _ in cases]
+    assert got == [d for _, d in cases]
+
+
+def test_payment_owner_and_plan_channel(spark):
+    schema = "pid long, owner string, agency string, started timestamp_ntz, stage string"
+    t = datetime(2025, 1, 1)
+    rows = [
+        (1, "Agent B", None, None, None),
+        (1, "pool #", None, None, None),
+        (1, None, None, None, None),
+        (None, "Agent B", "Agency North", t, "New"),
+        (None, None, None, None, "Outsourcing"),
+        (None, None, "Agency North", None, "Closed"),
+    ]
+    got = one(spark, rules.payment_owner("pid", "owner", "agency", "started", "stage", CFG), rows, schema)
+    assert got == ["Agent B", "TL - HOUSE", "TL - HOUSE", "TL - Agency North", "TL - RESTING", "TL - HOUSE"]
+    rows = [(1, 1), (0, 1), (None, None), (0, 0)]
+    got = one(spark, rules.plan_channel("p", "g"), rows, "p int, g int")
+    assert got == ["Payment Portal", "Payment Gateway", " Tele Calling", " Tele Calling"]
+
+
+def test_business_line_and_work_unit(spark):
+    rows = [("X svc", "No"), ("Card Book", "yes "), ("Card Book", None), (None, None)]
+    assert one(spark, rules.business_line("n", "s"), rows, "n string, s string") == [
+        "Debt Servicing", "Debt Servicing", "Debt Purchase", "Debt Purchase",
+    ]
+    rows = [(1,), (0,), (2,), (None,)]
+    assert one(spark, rules.work_unit("o"), rows, "o int") == ["Outsource", "In House", "In House", "In House"]
