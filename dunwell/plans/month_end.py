@@ -130,7 +130,7 @@ def agency_performance(tables, cfg, snapshot: DataFrame | None = None) -> DataFr
         F.sum("outstanding_balance").alias("outstanding_balance"),
         F.sum("total_payments").alias("total_payments"),
     )
-    return out.orderBy(fold("reporting_portfolio"), "unit", "agency")
+    return out.orderBy(fold("reporting_portfolio"), "unit", fold("agency"))
 
 
 def payment_breakdown(tables, cfg, ledger: DataFrame | None = None) -> DataFrame:
@@ -162,7 +162,7 @@ def status_breakdown(tables, cfg, snapshot: DataFrame | None = None) -> DataFram
     return out.select(
         _reporting_month(cfg), F.lit(cfg.country).alias("country"), "portfolio",
         F.lit("Debt Purchase").alias("business"), "status", "accounts",
-    ).orderBy("portfolio", "status")
+    ).orderBy(fold("portfolio"), fold("status"))
 
 
 MONTH_END_OUTPUTS = (

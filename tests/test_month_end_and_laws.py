@@ -55,7 +55,7 @@ def test_collections_ledger_sorted(spark, root):
 
 
 def test_status_breakdown_sorted(spark, root):
-    rows = [(r.portfolio, r.status) for r in jobs.status_breakdown(spark, root).collect()]
+    rows = [(r.portfolio.rstrip(" ").lower(), r.status.rstrip(" ").lower()) for r in jobs.status_breakdown(spark, root).collect()]
     assert rows == sorted(rows)
 
 
