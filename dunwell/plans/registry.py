@@ -68,17 +68,30 @@ REPORTS = {
 }
 
 
-def run_reports(spark, tables, cfg, out_root: str, names=None, fmt: str = "parquet"):
+def run_reports(spark, tables, cfg, out_root: str, names=None, fmt: str = "parquet", parallel: int = 4):
     """Run the named reports (all by default) for cfg and write each to ``<out_root>/<name>``.
 
-    Returns one row per report with its folder and row count, counted by
-    Spark over the written files.
+    Reports are independent Spark jobs; ``parallel`` of them are submitted at
+    once from a thread pool, so small reports fill executors that one large
+    report leaves idle. The input tables are loaded and schema-checked once,
+    before any report starts. Returns one row per report with its folder and
+    row count, counted by Spark over the written files.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from dunwell.plans.month_end import written_summary
+    from dunwell.sources.schemas import SCHEMAS
     from dunwell.sources.sinks import export_report
 
     root = out_root.rstrip("/")
-    paths = {}
-    for name in names or REPORTS:
-        paths[name] = export_report(REPORTS[name](tables, cfg), f"{root}/{name}", fmt)
-    return written_summary(spark, paths)
+    wanted = list(names or REPORTS)
+    if tables.root is not None:
+        for table in SCHEMAS:
+            tables[table]
+
+    def write(name: str) -> str:
+        return export_report(REPORTS[name](tables, cfg), f"{root}/{name}", fmt)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        written = list(pool.map(write, wanted))
+    return written_summary(spark, dict(zip(wanted, written)))
