@@ -29,11 +29,15 @@ def call_log(tables, cfg) -> DataFrame:
 
 
 def agent_calls(tables, cfg) -> DataFrame:
-    """The call log without dialer users and servicing books, sorted by call date."""
+    """The call log without dialer users and servicing books, sorted by call date.
+
+    Order within a date is free, so the sort also takes account, hour and
+    agent: the range partitioner can then split a busy date over several
+    tasks instead of sorting all of its calls in one.
+    """
     log = _call_log(tables, cfg)
-    return log.where((F.col("business") == "Debt Purchase") & (F.col("called_by_flag") == "Agent")).orderBy(
-        "call_made_date"
-    )
+    agents = log.where((F.col("business") == "Debt Purchase") & (F.col("called_by_flag") == "Agent"))
+    return agents.orderBy("call_made_date", "account_id", "call_made_time_bucket", "mediator")
 
 
 def _labelled_period_calls(tables, cfg) -> DataFrame:

@@ -325,8 +325,14 @@ def collections_ledger_rows(tables, cfg) -> DataFrame:
 
 
 def collections_ledger(tables, cfg) -> DataFrame:
-    """The collections ledger, sorted by business, the account's portfolio name (ignoring case) and posting date."""
-    return collections_ledger_rows(tables, cfg).orderBy("business", fold("base_portfolio"), "posting_date")
+    """The collections ledger, sorted by business, the account's portfolio name (ignoring case) and posting date.
+
+    Transaction and allocation keys break ties, so a busy portfolio day is
+    split over several sort tasks.
+    """
+    return collections_ledger_rows(tables, cfg).orderBy(
+        "business", fold("base_portfolio"), "posting_date", "tran_id", "account_id"
+    )
 
 
 def owner_collections(tables, cfg, ledger: DataFrame | None = None) -> DataFrame:
