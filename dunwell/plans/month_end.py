@@ -10,6 +10,8 @@ the written files rather than from the source tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,10 +185,15 @@ def month_end_pack(spark: SparkSession, tables, cfg, out_root: str) -> DataFrame
     ledger = spark.read.parquet(paths["purchased_ledger"])
     export_report(account_snapshot(tables, cfg, ledger), paths["account_snapshot"])
     snapshot = spark.read.parquet(paths["account_snapshot"])
-    export_report(monthly_performance(tables, cfg, ledger), paths["monthly_performance"])
-    export_report(agency_performance(tables, cfg, snapshot), paths["agency_performance"])
-    export_report(payment_breakdown(tables, cfg, ledger), paths["payment_breakdown"])
-    export_report(status_breakdown(tables, cfg, snapshot), paths["status_breakdown"])
+    summaries = {
+        "monthly_performance": monthly_performance(tables, cfg, ledger),
+        "agency_performance": agency_performance(tables, cfg, snapshot),
+        "payment_breakdown": payment_breakdown(tables, cfg, ledger),
+        "status_breakdown": status_breakdown(tables, cfg, snapshot),
+    }
+    # The four summaries read only the staged files, so they are written as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(summaries)) as pool:
+        list(pool.map(lambda item: export_report(item[1], paths[item[0]]), summaries.items()))
     return written_summary(spark, paths)
 
 
