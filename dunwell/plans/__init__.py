@@ -11,12 +11,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql_names() -> list[str]:
+def report_sql_names() -> list[str]:
     """Names of the reports that have a SQL statement of their rules."""
     folder = resources.files(__package__) / "sql"
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """The SQL statement of one report's rules."""
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text()

@@ -8,7 +8,7 @@ import pytest
 
 from dunwell.config import ReportConfig
 from dunwell.plans.calls import write_clean_calls
-from dunwell.plans import reference_sql
+from dunwell.plans import report_sql
 from dunwell.sources.tables import Tables
 from dunwell.streaming.upsert import read_call_log_table, upsert_call_log
 
@@ -29,7 +29,7 @@ def test_upsert_runs_converge_to_full_call_log(spark, dataset):
     cfg = ReportConfig()
     base = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
     table, state = os.path.join(base, "table"), os.path.join(base, "state")
-    full_sql = reference_sql("call_log_daily_upsert")
+    full_sql = report_sql("call_log_daily_upsert")
 
     first = upsert_call_log(spark, tables, cfg, table, state, loaded_until=CUTOFF)
     assert first.new_rows > 0
@@ -64,7 +64,7 @@ def test_upsert_redone_after_stop_before_mark(spark, dataset):
     upsert_call_log(spark, tables, cfg, table, os.path.join(base, "lost-state"))
     redo = upsert_call_log(spark, tables, cfg, table, state)
     assert redo.new_rows > 0
-    assert diff(read_call_log_table(spark, table), con, reference_sql("call_log_daily_upsert")) == ""
+    assert diff(read_call_log_table(spark, table), con, report_sql("call_log_daily_upsert")) == ""
 
 
 def test_clean_calls_reports_removed_rows(spark, dataset):
@@ -77,4 +77,4 @@ def test_clean_calls_reports_removed_rows(spark, dataset):
     assert written["input_rows"] == total
     assert written["output_rows"] == distinct
     assert written["removed_rows"] == total - distinct
-    assert diff(spark.read.parquet(out), con, reference_sql("phone_call_dedup")) == ""
+    assert diff(spark.read.parquet(out), con, report_sql("phone_call_dedup")) == ""

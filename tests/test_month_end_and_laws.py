@@ -164,7 +164,7 @@ def test_month_end_pack_outputs_equal_the_reports(spark, root):
     import tempfile
     from collections import Counter
 
-    from dunwell.plans import reference_sql
+    from dunwell.plans import report_sql
 
     from compare import diff
 
@@ -172,7 +172,7 @@ def test_month_end_pack_outputs_equal_the_reports(spark, root):
     out = os.path.join(tempfile.mkdtemp(prefix="month-end-", dir="/tmp"), "pack")
     summary = {r.output: r.rows for r in month_end.month_end_pack(spark, tables, cfg, out).collect()}
     assert set(summary) == set(month_end.MONTH_END_OUTPUTS)
-    assert diff(spark.read.parquet(f"{out}/status_breakdown"), duck(root), reference_sql("status_breakdown")) == ""
+    assert diff(spark.read.parquet(f"{out}/status_breakdown"), duck(root), report_sql("status_breakdown")) == ""
     for name in ("purchased_ledger", "account_snapshot", "monthly_performance", "agency_performance", "payment_breakdown"):
         written = Counter(map(tuple, spark.read.parquet(f"{out}/{name}").collect()))
         direct = Counter(map(tuple, getattr(month_end, name)(tables, cfg).collect()))

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from dunwell import jobs
-from dunwell.plans import reference_sql, reference_sql_names
+from dunwell.plans import report_sql, report_sql_names
 
 from compare import diff, duck, sf_dir
 
@@ -29,9 +29,9 @@ def dataset(request):
     return root, duck(root)
 
 
-@pytest.mark.parametrize("name", [n for n in reference_sql_names() if n not in NOT_ROWS])
+@pytest.mark.parametrize("name", [n for n in report_sql_names() if n not in NOT_ROWS])
 def test_report_matches_sql(spark, dataset, name):
     root, con = dataset
     df = getattr(jobs, name)(spark, root)
-    problems = diff(df, con, reference_sql(name), FOLDED.get(name, ()))
+    problems = diff(df, con, report_sql(name), FOLDED.get(name, ()))
     assert problems == "", f"{name}: {problems}"
