@@ -12,7 +12,8 @@ Layout:
     operators   DataFrame -> DataFrame building blocks (history, first/last per key)
     plans       the reports, each a function of (tables, config)
     streaming   incremental jobs: streaming talk time and call activity, daily upsert
-    jobs        every report as a function of (spark, path) for the command line
+    jobs        every report as a function of (spark, root), root holding <table>.parquet
+    __main__    command line: run reports for a period, each into its own folder
 """
 
 from dunwell.config import ReportConfig

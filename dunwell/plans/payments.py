@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunwell.functions.dates import date_lit, local_date, month_start, week_of_month
+from dunwell.functions.dates import local_date, month_start, week_of_month
 from dunwell.functions.rules import (
     agency_label,
     installment_amount,

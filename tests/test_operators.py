@@ -3,7 +3,6 @@
 from datetime import datetime
 from itertools import product
 
-from pyspark.sql import functions as F
 
 from dunwell.operators.dialer import list_pair_weights
 from dunwell.operators.history import as_of, extreme_per_key, holding_assignments

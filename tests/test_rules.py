@@ -3,9 +3,6 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-import pytest
-from pyspark.sql import functions as F
-
 from dunwell.config import ReportConfig
 from dunwell.functions import dates, rules, text
 
