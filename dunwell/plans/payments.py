@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunwell.functions.dates import local_date, month_start, week_of_month
@@ -226,17 +226,20 @@ def promise_to_pay_kept(tables, cfg) -> DataFrame:
             "posting_date"
         ),
     )
-    matched = candidates.join(credited, ["account_id", "posting_date"], "inner")
-    kept = matched.select("account_id", "promise_date").distinct().groupBy("promise_date").agg(
-        F.count("*").alias("kept")
+    # One pass from here: every candidate row, matched or not, feeds a single aggregate per date.
+    # A payment credited to several promised accounts of one date counts its amount once: the
+    # window marks one row per (date, payment), and unmatched rows get a window of their own.
+    rows = candidates.join(credited, ["account_id", "posting_date"], "left")
+    matched = F.col("transaction_id").isNotNull()
+    per_payment = Window.partitionBy("promise_date", "transaction_id", F.when(~matched, F.col("account_id")))
+    first = matched & (F.col("account_id") == F.min("account_id").over(per_payment))
+    out = rows.withColumn("_first", first).groupBy("promise_date").agg(
+        F.countDistinct("account_id").alias("promises"),
+        F.countDistinct(F.when(matched, F.col("account_id"))).alias("kept"),
+        F.sum(F.when(F.col("_first"), F.col("amount"))).alias("kept_amount"),
     )
-    amounts = matched.select("promise_date", "transaction_id", "amount").distinct().groupBy("promise_date").agg(
-        F.sum("amount").alias("kept_amount")
-    )
-    counts = promises.groupBy("promise_date").agg(F.count("*").alias("promises"))
-    out = counts.join(kept, "promise_date", "left").join(amounts, "promise_date", "left")
     return out.select(
-        "promise_date", "promises", F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
+        "promise_date", "promises", F.col("kept").cast("long").alias("kept"),
         F.coalesce("kept_amount", F.lit(0)).cast(MONEY_SUM).alias("kept_amount"),
     )
 
