@@ -17,7 +17,7 @@ The list is aggregated once per key, so a key listed many times costs one row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunwell.functions.dates import EPOCH, in_utc_range, ntz, seconds_crossed
@@ -30,25 +30,22 @@ def list_pair_weights(dial_list: DataFrame, portfolio: str | None = None) -> Dat
 
     With ``portfolio`` given (already folded) one row per key with a non-zero
     weight for that label. Without it, one row per key and folded label, for
-    reports over every label at once.
+    reports over every label at once. The list is read once: rows are counted
+    per (key, label), and a window over each key's few label rows gives the
+    key's totals.
     """
     kind = fold("list_type")
-    label = fold("portfolio")
-    per_key = dial_list.groupBy("list_key").agg(
-        F.greatest(F.sum((kind == "main").cast("long")), F.lit(1)).alias("n_main"),
-        F.greatest(F.sum((kind == "manual").cast("long")), F.lit(1)).alias("n_manual"),
-    )
-    named = dial_list.where(label.isNotNull())
-    if portfolio is not None:
-        named = named.where(label == portfolio.lower().rstrip())
-    per_label = named.groupBy("list_key", label.alias("portfolio")).agg(
+    per_label = dial_list.groupBy("list_key", fold("portfolio").alias("portfolio")).agg(
         F.sum((kind == "main").cast("long")).alias("m_main"),
         F.sum((kind == "manual").cast("long")).alias("m_manual"),
     )
-    weight = F.col("n_main") * F.col("n_manual") - (F.col("n_main") - F.col("m_main")) * (
-        F.col("n_manual") - F.col("m_manual")
-    )
-    out = per_label.join(per_key, "list_key").select("list_key", "portfolio", weight.alias("weight"))
+    key = Window.partitionBy("list_key")
+    n_main = F.greatest(F.sum("m_main").over(key), F.lit(1))
+    n_manual = F.greatest(F.sum("m_manual").over(key), F.lit(1))
+    weight = n_main * n_manual - (n_main - F.col("m_main")) * (n_manual - F.col("m_manual"))
+    out = per_label.select("list_key", "portfolio", weight.alias("weight")).where(F.col("portfolio").isNotNull())
+    if portfolio is not None:
+        out = out.where(F.col("portfolio") == portfolio.lower().rstrip())
     out = out.where(F.col("weight") > 0)
     return out.drop("portfolio") if portfolio is not None else out
 
@@ -86,41 +83,48 @@ def connected_call_rows(
     wrap-up entry (one empty row if it has none), seconds = whole seconds of
     the connected milliseconds. A call with NULL mode is neither. Columns named
     in ``carry`` are passed through from the call.
+
+    Both kinds come out of one pass: each call meets its qualifying
+    interaction (call_id is unique on both sides) and the code names once,
+    builds its list of wrap-ups (the single looked-up pair, or the
+    interaction's entries) and is exploded once.
     """
     codes = bounded_broadcast(ref_code.select("code_id", "display_name"))
+    talk = qualifying_interactions(interaction, cfg).where(F.col("connected_ms") > 0).select(
+        "call_id", "connected_ms", "wrapups"
+    )
     calls = dialer_call.select(
         "call_id", "list_key", "calling_mode", "placed_at", "connected_at", "disconnected_at",
         "wrapup_category_id", "wrapup_code_id", *carry,
     )
     mode, connected = F.col("calling_mode"), F.col("connected_at")
-    direct = calls.where(is_connected_direct(mode, connected, cfg))
-    direct = (
-        direct.join(
-            codes.select(F.col("code_id").alias("wrapup_category_id"), F.col("display_name").alias("wrapup_category")),
+    direct = is_connected_direct(mode, connected, cfg)
+    predictive = (mode == cfg.predictive_mode) & F.col("connected_ms").isNotNull()
+    rows = (
+        calls.join(talk, "call_id", "left")
+        .where(direct | predictive)
+        .join(
+            codes.select(F.col("code_id").alias("wrapup_category_id"), F.col("display_name").alias("_category")),
             "wrapup_category_id", "left",
         )
         .join(
-            codes.select(F.col("code_id").alias("wrapup_code_id"), F.col("display_name").alias("wrapup_code")),
+            codes.select(F.col("code_id").alias("wrapup_code_id"), F.col("display_name").alias("_code")),
             "wrapup_code_id", "left",
         )
-        .select(
-            "call_id", "list_key", F.to_date("placed_at").alias("call_date"), "wrapup_category", "wrapup_code",
-            connected_seconds(connected, F.col("disconnected_at"), cfg).alias("connected_sec"), *carry,
-        )
     )
-    talk = qualifying_interactions(interaction, cfg).where(F.col("connected_ms") > 0)
-    predictive = calls.where(mode == cfg.predictive_mode).join(
-        talk.select("call_id", "connected_ms", "wrapups"), "call_id", "inner"
+    entry = "struct<wrapup_category:string,wrapup_code:string>"
+    own = F.array(F.struct(F.col("_category").alias("wrapup_category"), F.col("_code").alias("wrapup_code")))
+    wrapups = F.when(direct, own.cast(f"array<{entry}>")).otherwise(F.col("wrapups").cast(f"array<{entry}>"))
+    seconds = F.when(direct, connected_seconds(connected, F.col("disconnected_at"), cfg)).otherwise(
+        F.expr("connected_ms div 1000").cast("int")
     )
-    predictive = predictive.select(
-        "call_id", "list_key", F.to_date("placed_at").alias("call_date"),
-        F.explode_outer("wrapups").alias("w"),
-        F.expr("connected_ms div 1000").cast("int").alias("connected_sec"), *carry,
+    return rows.select(
+        "call_id", "list_key", F.to_date("placed_at").alias("call_date"), F.explode_outer(wrapups).alias("w"),
+        seconds.alias("connected_sec"), *carry,
     ).select(
         "call_id", "list_key", "call_date", F.col("w.wrapup_category").alias("wrapup_category"),
         F.col("w.wrapup_code").alias("wrapup_code"), "connected_sec", *carry,
     )
-    return direct.unionByName(predictive)
 
 
 def dialer_calls_in_period(dialer_call: DataFrame, cfg) -> DataFrame:
