@@ -66,3 +66,19 @@ def test_ledger_fields_match_component_reports(spark, root):
     calendar = as_set(jobs.payment_calendar(spark, root), ["transaction_id", "posting_date", "week_no", "created_month"])
     assert as_set(ledger, ["tran_id", "posting_date", "week_no", "created_month"]) <= calendar
     ledger.unpersist()
+
+
+def test_snapshot_fields_match_as_of_reports(spark, root):
+    snap = jobs.account_snapshot(spark, root).cache()
+    as_of = as_set(jobs.accounts_as_of(spark, root), ["account_id", "account_number", "stage", "outstanding_balance"])
+    assert as_set(snap, ["account_id", "account_number", "stage", "outstanding_balance"]) <= as_of
+    holders = jobs.assignments_as_of(spark, root).where("holds")
+    held = as_set(holders.where(F.col("agency_name").isNotNull()), ["account_id", "agency_name"])
+    placed = snap.where(~F.col("agency").isin("RESTING", "HOUSE"))
+    assert as_set(placed, ["account_id", "agency"]) <= held
+    # Month's payments per account equal the purchased ledger's amounts for the account.
+    ledger = jobs.purchased_ledger(spark, root).groupBy("account_id").agg(F.sum("payment_amount_lcy").alias("t"))
+    paid = {r.account_id: r.t for r in ledger.collect()}
+    for r in snap.select("account_id", "total_payments").distinct().collect():
+        assert r.total_payments == paid.get(r.account_id, 0) or (r.total_payments is None and paid.get(r.account_id) is None)
+    snap.unpersist()
