@@ -61,31 +61,54 @@ def table_freshness(tables, cfg) -> DataFrame:
     return _union(parts)
 
 
+def quality_counts(df: DataFrame) -> DataFrame:
+    """One row: row_count, null_key_rows (first column NULL) and repeated_rows (rows minus distinct rows), exact.
+
+    Whole rows can be wide (call notes run to thousands of characters), so
+    they are not shuffled to find repeats. Rows are grouped by a 64-bit hash
+    of all columns, which moves one hash and a count per row after map-side
+    combining; only rows whose hash occurs more than once are then compared
+    in full, so hash collisions cannot change the answer.
+    """
+    key = df.columns[0]
+    hashed = df.withColumn("_h", F.xxhash64(*df.columns))
+    per_hash = hashed.groupBy("_h").agg(
+        F.count("*").alias("_n"), F.sum(F.col(key).isNull().cast("long")).alias("_null_key")
+    )
+    totals = per_hash.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce(F.sum("_null_key"), F.lit(0)).cast("long").alias("null_key_rows"),
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("long").alias("_suspects"),
+        F.lit(0).cast("long").alias("_distinct_suspects"),
+    )
+    shared = per_hash.where(F.col("_n") > 1).select("_h")
+    suspects = hashed.join(shared, "_h", "left_semi").drop("_h").distinct().agg(
+        F.lit(0).cast("long").alias("row_count"),
+        F.lit(0).cast("long").alias("null_key_rows"),
+        F.lit(0).cast("long").alias("_suspects"),
+        F.count("*").alias("_distinct_suspects"),
+    )
+    both = totals.unionByName(suspects).agg(*[F.sum(c).alias(c) for c in totals.columns])
+    return both.select(
+        "row_count", "null_key_rows", (F.col("_suspects") - F.col("_distinct_suspects")).alias("repeated_rows")
+    )
+
+
 def input_quality_report(tables, cfg, names=tuple(SCHEMAS)) -> DataFrame:
     """Per input table: rows, rows with a NULL first column, and rows repeating an earlier one exactly.
 
     Tables are loaded through the checked loader, so a stored schema that
-    differs from its declaration fails before any count. Each table is read
-    once: a hash aggregate over whole rows counts the copies of each distinct
-    row (partially, before the shuffle), and a global aggregate sums them.
+    differs from its declaration fails before any count.
     """
-    parts = []
-    for name in names:
-        df = tables[name]
-        key = df.columns[0]
-        copies = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
-        parts.append(
-            copies.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
-                F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_key_rows"),
-                F.count("*").alias("_distinct"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                "row_count",
-                "null_key_rows",
-                (F.col("row_count") - F.col("_distinct")).alias("repeated_rows"),
-            )
+    parts = [
+        quality_counts(tables[name]).select(
+            F.lit(name).alias("table_name"),
+            F.col("row_count").cast("long").alias("row_count"),
+            F.col("null_key_rows").cast("long").alias("null_key_rows"),
+            F.col("repeated_rows").cast("long").alias("repeated_rows"),
         )
+        for name in names
+    ]
     return _union(parts)
 
 

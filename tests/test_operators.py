@@ -94,3 +94,22 @@ def test_previous_version_stage_across_and_within_days(spark):
         for i, (t, s) in enumerate(mine):
             expected[(acc, t)] = (i > 0, fold(mine[i - 1][1]) if i > 0 else None, fold(s))
     assert got == expected
+
+
+def test_quality_counts_exact_with_forced_hash_collisions(spark):
+    from pyspark.sql import functions as F
+
+    from dunwell.plans.warehouse import quality_counts
+
+    rows = [(1, "a", [1]), (1, "a", [1]), (1, "a", [1]), (None, "b", None), (None, "b", None), (2, "A", []), (3, None, [2])]
+    df = spark.createDataFrame(rows, "k long, t string, l array<int>")
+    got = quality_counts(df).collect()[0]
+    assert (got.row_count, got.null_key_rows, got.repeated_rows) == (7, 2, 3)
+    # Same answer when every row hashes alike: the full comparison decides.
+    original = F.xxhash64
+    try:
+        F.xxhash64 = lambda *cols: F.lit(7).cast("long")
+        got = quality_counts(df).collect()[0]
+    finally:
+        F.xxhash64 = original
+    assert (got.row_count, got.null_key_rows, got.repeated_rows) == (7, 2, 3)
