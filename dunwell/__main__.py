@@ -66,7 +66,7 @@ def main(argv=None) -> None:
     unknown = [r for r in args.reports if r not in REPORTS]
     if unknown:
         parser.error(f"unknown reports: {', '.join(unknown)}")
-    spark = SparkSession.builder.appName("dunwell").getOrCreate()
+    spark = SparkSession.builder.appName("dunwell").config("spark.ui.enabled", "false").getOrCreate()
     tune_for_reports(spark)
     tables, cfg = Tables(spark, args.root), config_from(args)
     out = args.out.rstrip("/")
