@@ -123,10 +123,10 @@ def agency_outcome(tables, cfg, snapshot: DataFrame | None = None) -> DataFrame:
 
 
 def agency_performance(tables, cfg, snapshot: DataFrame | None = None) -> DataFrame:
-    """Month-end accounts, balance and payments per portfolio, business, outcome label and unit, without INACTIVE."""
+    """Month-end accounts, balance and payments per portfolio, business, outcome label and unit, without INACTIVE (or unlabelled) rows."""
     snapshot = account_snapshot(tables, cfg) if snapshot is None else snapshot
     label = agency_outcome_rule("total_payments", "stage", "unit", "agency", cfg)
-    rows = snapshot.withColumn("_agency", label).where(F.coalesce(F.col("_agency") != "INACTIVE", F.lit(True)))
+    rows = snapshot.withColumn("_agency", label).where(F.col("_agency") != "INACTIVE")
     out = rows.groupBy("reporting_month", "country", "reporting_portfolio", "business", F.col("_agency").alias("agency"), "unit").agg(
         F.count("account_id").alias("number_of_accounts"),
         F.sum("outstanding_balance").alias("outstanding_balance"),
