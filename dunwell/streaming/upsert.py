@@ -3,8 +3,10 @@
 Each run reads only the call rows loaded after the previous run's high-water
 mark, finds the local call dates they touch, recomputes the call log of those
 dates from all call rows of the date, and replaces exactly those partitions
-(dynamic partition overwrite). The mark is written after the data, so a run
-stopped in between is simply redone by the next run: replacing a partition
+(dynamic partition overwrite). A touched date whose recomputed log is empty
+(its accounts or portfolio stopped qualifying) is overwritten with an empty
+partition, so no stale rows survive. The mark is written after the data, so a
+run stopped in between is simply redone by the next run: replacing a partition
 twice gives the same table. A run with no new loads changes nothing.
 
 The set of touched dates is taken to the driver: it is bounded by the
@@ -16,7 +18,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dunwell.functions.dates import local_date, ntz
@@ -80,13 +83,32 @@ def upsert_call_log(
     # Range partitioning on (date, account) gives each task a run of whole dates, or a slice of a
     # busy date, so files per date stay few without sending any date to a single task.
     log = log.repartitionByRange("call_made_date", "account_id")
+    # The dates actually written are observed during the write itself, so no second pass over the log.
+    written = Observation("written_dates")
+    log = log.observe(written, F.collect_set("call_made_date").alias("dates"))
     log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("call_made_date").parquet(
         table_path
     )
+    _empty_stale_dates(spark, table_path, sorted(set(dates) - set(written.get["dates"] or [])), log.schema)
     write_mark(spark, state_path, summary["mark"])
     return UpsertResult(tuple(dates), summary["rows"], summary["mark"])
 
 
+def _empty_stale_dates(spark: SparkSession, table_path: str, emptied: list[date], schema) -> None:
+    """Overwrite the partitions of touched dates that no longer hold any call-log row with an empty partition."""
+    if not emptied:
+        return
+    try:
+        table = spark.read.parquet(table_path)
+    except AnalysisException:
+        return  # no partition was ever written, so none can be stale
+    # Partition pruning: only the listed dates' folders are read, and no data columns.
+    present = [r[0] for r in table.where(F.col("call_made_date").isin(emptied)).select("call_made_date").distinct().collect()]
+    empty = spark.createDataFrame([], schema).drop("call_made_date")
+    for d in sorted(present):
+        empty.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/call_made_date={d.isoformat()}")
+
+
 def read_call_log_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The maintained call log with its columns in report order."""
     return spark.read.parquet(table_path).select(*CALL_LOG_COLUMNS)

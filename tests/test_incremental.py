@@ -67,6 +67,28 @@ def test_upsert_redone_after_stop_before_mark(spark, dataset):
     assert diff(read_call_log_table(spark, table), con, report_sql("call_log_daily_upsert")) == ""
 
 
+def test_upsert_empties_a_touched_date_that_no_longer_qualifies(spark, dataset):
+    """When no portfolio is live any more, every date the late loads touch is left empty; other dates keep their rows."""
+    root, con = dataset
+    tables = Tables(spark, root)
+    cfg = ReportConfig()
+    base = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
+    table, state = os.path.join(base, "table"), os.path.join(base, "state")
+    upsert_call_log(spark, tables, cfg, table, state, loaded_until=CUTOFF)
+    before = read_call_log_table(spark, table).collect()
+
+    no_live = Tables.of(
+        spark, phone_call=tables.phone_call, account=tables.account, portfolio=tables.portfolio.limit(0)
+    )
+    second = upsert_call_log(spark, no_live, cfg, table, state)
+    assert second.new_rows > 0 and second.touched_dates
+    touched = set(second.touched_dates)
+    assert any(r["call_made_date"] in touched for r in before)
+    after = read_call_log_table(spark, table).collect()
+    kept = [r for r in before if r["call_made_date"] not in touched]
+    assert sorted(map(tuple, after), key=repr) == sorted(map(tuple, kept), key=repr)
+
+
 def test_clean_calls_reports_removed_rows(spark, dataset):
     root, con = dataset
     out = os.path.join(tempfile.mkdtemp(prefix="clean-", dir="/tmp"), "phone_call")
