@@ -22,10 +22,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that repeat earlier ones; n_chars follows the text. Null texts stay null."""
-    key = F.xxhash64("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
-    cut = line_dedup.remove_repeated_lines(docs, keep=[c for c in docs.columns if c not in ("doc_id", "text")])
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, without lines that repeat earlier ones; n_chars follows the text."""
+    cut = line_dedup.remove_repeated_lines(docs).drop("n_lines", "n_removed")
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from dunwell.llm import hashing, repeats
 from dunwell.llm.byte_repeats import whole_groups
@@ -94,14 +95,16 @@ def group_starts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
-    """doc_id, text, n_lines, n_removed: each document without lines that are similar to an earlier line.
+    """The documents without lines that are similar to an earlier line, with n_lines and n_removed.
 
     Lines are similar if the Jaccard similarity of their sets of words (runs of letters and digits, in lower case) is at
     least ``similarity``. Earlier means in a document of smaller doc_id, or further up in the same one; a line that is
-    removed itself still counts. Lines of fewer than ``least_words`` distinct words stay. A null text stays null and
-    has no lines; null doc_ids come first; rows equal in doc_id and text are one document. Other columns are ignored.
+    removed itself still counts. Lines of fewer than ``least_words`` distinct words stay. A null text counts as empty,
+    which is one line; null doc_ids come first; rows equal in doc_id and text are one document. Other
+    columns are kept, but for columns named n_lines and n_removed, which are replaced.
     """
-    texts = repeats.keyed(docs)
+    docs = docs.drop("n_lines", "n_removed")
+    texts = repeats.keyed(docs, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("rest"))
     counts = word_counts(texts)
     classes = np.minimum(2 * np.log2(np.maximum(counts, 1)), 63).astype(np.uint64)
 
@@ -207,7 +210,9 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
                 parts, left_out = text.as_py().split(b"\n"), set(lines.as_py() or ())
                 kept.append(b"\n".join(p for i, p in enumerate(parts) if i not in left_out))
                 counts.append((len(parts), len(left_out)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in zip(*counts, strict=True))], ["doc_id", "text", "n_lines", "n_removed"])
+            yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in zip(*counts, strict=True))], ["rest", "text", "n_lines", "n_removed"])
 
-    result = repeats.with_lists(texts, gone).mapInArrow(cut, "doc_id long, text binary, n_lines long, n_removed long")
-    return result.withColumn("text", F.col("text").cast("string"))
+    schema = StructType([texts.schema["rest"], StructField("text", BinaryType()), StructField("n_lines", LongType()), StructField("n_removed", LongType())])
+    result = repeats.with_lists(texts, gone).mapInArrow(cut, schema)
+    kept = (F.col("text").cast("string") if c == "text" else F.col(f"rest.`{c}`") for c in docs.columns)
+    return result.select(*kept, "n_lines", "n_removed")
