@@ -1,8 +1,10 @@
 """Removal of every byte covered by a long string that occurs anywhere else in the corpus.
 
-Anchors (see ``repeats``) narrow the corpus to stretches that can repeat. Each repeated anchor sends the bytes around it,
-which hold every window that contains it, to the group of its gram. There equal windows meet at equal distance from
-the anchor, so repeats are found exactly without sorting all suffixes of the corpus.
+Every window of a text is filed under one of its grams, that of smallest hash. Equal windows choose the same gram at the same
+place, and neighbouring windows mostly share it, so a text falls into runs of windows. Runs are compared as wholes first.
+Where a gram is shared but the text around it differs, a repeat begins or ends: there runs are cut into blocks and compared
+again, and at last single windows are. Only hashes are shuffled for this, and a task sends one row for all that are alike
+in a slice of texts, so even the most frequent string gathers no more than a row per slice.
 """
 
 from __future__ import annotations
@@ -11,18 +13,61 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunwell.llm import hashing, repeats
 
 GRAM = 32
-#: Windows hashed at once in a task; larger groups are taken a few distances at a time.
-AT_ONCE = 3_000_000
-
-
-def byte_values(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return hashing.BYTE_VALUES[data], offsets
+#: Windows compared at once where runs differ; the last step compares single ones.
+BLOCKS = (16, 1)
+LOW = np.uint64(2**32 - 1)
+FILED = "core long, content long, key long, at int, n int, gram int, repeated boolean, differs boolean"
+
+
+def window_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows and gram position of each run of windows that share a gram, and the grams' hashes."""
+    inside = hashing.inside_texts(len(data), offsets, window)
+    if not inside.any():
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+    grams = hashing.Spans(hashing.BYTE_VALUES[data]).all(GRAM)
+    # The position rides in the low half, so the leftmost of equal grams is chosen.
+    least = hashing.sliding(np.minimum, (grams & ~LOW) | np.arange(len(grams), dtype=np.uint64), window - GRAM + 1)
+    gram = np.where(inside, (least & LOW).astype(np.int64), -1)
+    start = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
+    n = np.diff(np.r_[start, len(gram)])
+    start, n = start[gram[start] >= 0], n[gram[start] >= 0]
+    return start, n, gram[start], grams[gram[start]]
+
+
+def filed(rows: pa.RecordBatch, offsets: np.ndarray, start: np.ndarray, n: np.ndarray, gram: np.ndarray, core: np.ndarray, content: np.ndarray) -> pa.RecordBatch:
+    """Runs of windows with what a slice of texts tells of them; of those with one core, only the first meets other slices."""
+    order = np.lexsort((start, content, core))
+    start, n, gram, core, content = (x[order] for x in (start, n, gram, core, content))
+    doc = np.searchsorted(offsets, start, "right") - 1
+    key, at = np.asarray(rows.column("key"))[doc], start - offsets[doc]
+    same_core = np.r_[False, core[1:] == core[:-1]][: len(core)]
+    copy = np.r_[False, content[1:] == content[:-1]][: len(core)] & same_core
+    contents = np.add.reduceat((~copy).astype(np.int64), np.flatnonzero(~same_core)) if len(core) else np.zeros(0, np.int64)
+    columns = [
+        np.where(same_core, repeats.spread(key, at), core.view(np.int64)),
+        content.view(np.int64),
+        key,
+        at.astype(np.int32),
+        n.astype(np.int32),
+        (gram - offsets[doc]).astype(np.int32),
+        copy | np.r_[copy[1:], False][: len(core)],
+        (contents[np.cumsum(~same_core) - 1] > 1) & ~copy,
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["core", "content", "key", "at", "n", "gram", "repeated", "differs"])
+
+
+def compared(runs: DataFrame) -> DataFrame:
+    """key, runs: per document its runs that are repeated as wholes or differ from others with the same core."""
+    alike = Window.partitionBy("core", "content")
+    counts = {"n_alike": F.count(F.lit(1)).over(alike), "copy": F.row_number().over(alike.orderBy("key", "at")), "n_core": F.count(F.lit(1)).over(Window.partitionBy("core"))}
+    found = runs.withColumns(counts).withColumns({"repeated": F.expr("repeated or n_alike > 1"), "differs": F.expr("differs or (n_core > n_alike and copy = 1)")})
+    return found.where("repeated or differs").groupBy("key").agg(F.collect_list(F.struct("at", "n", "gram", "repeated", "differs")).alias("runs"))
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
@@ -30,97 +75,56 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
 
     A byte goes if a string of ``window`` bytes that covers it starts at another place too, in any document or further
     along in the same one; all occurrences go, and strings are judged on the input. n_spans counts maximal removed
-    runs. Matches never cross documents. A null text is empty; rows equal in doc_id and text are one document. What
+    runs. Matches never cross documents. A null text is empty; repeated rows are documents that repeat each other. What
     is left may cut a UTF-8 character, so it is binary. Other columns are ignored.
     """
     texts = repeats.keyed(docs)
-    left = window - GRAM
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes around each repeated anchor."""
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in hashing.text_slices(batches, "text"):
-            lists = rows.column("anchors")
-            if lists.null_count == rows.num_rows:
-                continue
-            doc = np.repeat(np.arange(rows.num_rows), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            at = np.asarray(lists.flatten(), dtype=np.int64) + offsets[doc]
-            start, end = np.maximum(at - left, offsets[doc]), np.minimum(at + window, offsets[doc + 1])
-            long = end - start >= window
-            doc, at, start, end = doc[long], at[long], start[long], end[long]
-            if not len(at):
-                continue
-            gram = hashing.Spans(hashing.BYTE_VALUES[data]).of(at, at + GRAM)
-            raw = data.tobytes()
-            around = [raw[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(gram.view(np.int64)), pa.array(np.asarray(rows.column("key"))[doc]), pa.array((start - offsets[doc]).astype(np.int32)),
-                 pa.array((at - start).astype(np.int32)), pa.array(around, pa.binary())],
-                ["gram", "key", "start", "before", "around"],
-            )
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs of repeated windows, from contexts sorted by gram."""
-        for group in whole_groups(batches, "gram"):
-            data, offsets = hashing.binary_parts(group.column("around"))
-            data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
-            before, size = np.asarray(group.column("before")).astype(np.int64), np.diff(offsets)
-            key, start, gram = (np.asarray(group.column(c)) for c in ("key", "start", "gram"))
-            spans = hashing.Spans(hashing.BYTE_VALUES[data])
-            flags = np.zeros(len(data), bool)
-            step = max(1, AT_ONCE // len(size))
-            for low in range(0, left + 1, step):
-                distance = np.arange(low, min(left + 1, low + step))
-                row, d = np.nonzero((distance <= before[:, None]) & (before[:, None] - distance + window <= size[:, None]))
-                distance = distance[d]
-                at = offsets[row] + before[row] - distance
-                value = spans.of(at, at + window) ^ hashing.mix(gram[row].view(np.uint64) + distance.astype(np.uint64))
-                order = np.argsort(value)
-                value, place = value[order], (hashing.mix(key.view(np.uint64))[row] + (start[row] + before[row] - distance).astype(np.uint64))[order]
-                if not len(value):
-                    continue
-                first = np.flatnonzero(np.r_[True, value[1:] != value[:-1]])
-                several = np.minimum.reduceat(place, first) != np.maximum.reduceat(place, first)
-                flags[at[order[np.repeat(several, np.diff(np.r_[first, len(value)]))]]] = True
-            begin, length = repeats.runs(flags, offsets)
-            of = np.searchsorted(offsets, begin, "right") - 1
-            yield pa.RecordBatch.from_arrays([pa.array(key[of]), pa.array((start[of] + begin - offsets[of]).astype(np.int32)), pa.array(length.astype(np.int32))], ["key", "start", "n"])
-
-    candidates = repeats.with_lists(texts, repeats.repeated_anchors(texts, byte_values, window, GRAM))
-    around = candidates.mapInArrow(contexts, "gram long, key long, start int, before int, around binary")
-    found = around.repartition("gram").sortWithinPartitions("gram").mapInArrow(repeated, "key long, start int, n int")
-    spans = found.groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("found"))
+            start, n, gram, core = window_runs(data, offsets, window)
+            content = hashing.Spans(hashing.BYTE_VALUES[data]).of(start, start + n - 1 + window) ^ hashing.mix((gram - start).astype(np.uint64))
+            yield filed(rows, offsets, start, n, gram, core, content)
+
+    def blocks_of(size: int):
+        def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """The runs that differ from others, cut at multiples of ``size`` from their gram."""
+            for rows, data, offsets in hashing.text_slices(batches, "text"):
+                lists = rows.column("runs")
+                doc = np.repeat(np.arange(rows.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
+                run = lists.flatten()
+                at, n, gram = (np.asarray(run.field(c)).astype(np.int64) for c in ("at", "n", "gram"))
+                low, high = (gram - at - n + 1) // size, (gram - at) // size
+                of = np.repeat(np.arange(len(at)), high - low + 1)
+                block = np.arange(len(of)) - np.repeat(np.cumsum(high - low + 1) - (high - low + 1), high - low + 1) + low[of]
+                at, n, gram = (at + offsets[doc])[of], n[of], (gram + offsets[doc])[of]
+                last = gram - block * size
+                start, end = np.maximum(at, last - size + 1), np.minimum(at + n, last + 1)
+                spans = hashing.Spans(hashing.BYTE_VALUES[data])
+                core = spans.of(last, last - size + 1 + window) ^ hashing.mix(block.astype(np.uint64))
+                content = spans.of(start, end - 1 + window) ^ hashing.mix((last - start).astype(np.uint64))
+                yield filed(rows, offsets, start, end - start, gram, core, content)
+
+        return blocks
+
+    steps = [compared(texts.select("key", "text").mapInArrow(runs, FILED))]
+    for size in BLOCKS:
+        differing = steps[-1].select("key", F.filter("runs", lambda r: r["differs"]).alias("runs")).where(F.size("runs") > 0)
+        steps.append(compared(texts.join(differing, "key").mapInArrow(blocks_of(size), FILED)))
+    found = None
+    for step in steps:
+        part = step.select("key", F.transform(F.filter("runs", lambda r: r["repeated"]), lambda r: F.struct(r["at"].alias("start"), r["n"].alias("n"))).alias("found"))
+        found = part if found is None else found.unionByName(part)
+    found = found.groupBy("key").agg(F.flatten(F.collect_list("found")).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
-            for text, found in zip(batch.column("text"), batch.column("found"), strict=True):
+            for text, runs in zip(batch.column("text"), batch.column("found"), strict=True):
                 whole = text.as_py()
-                if found.is_valid:
-                    gone = repeats.covered(len(whole), found.as_py(), window)
-                    kept.append(np.frombuffer(whole, np.uint8)[~gone].tobytes())
-                    counts.append((len(whole), int(gone.sum()), int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[0])))
-                else:
-                    kept.append(whole)
-                    counts.append((len(whole), 0, 0))
+                gone = repeats.covered(len(whole), runs, window) if runs.is_valid and len(runs) else np.zeros(0, bool)
+                kept.append(np.frombuffer(whole, np.uint8)[~gone].tobytes() if gone.any() else whole)
+                counts.append((len(whole), int(gone.sum()), int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in zip(*counts, strict=True))], ["doc_id", "text", "n_bytes", "n_removed", "n_spans"])
 
-    return repeats.with_lists(texts, spans).mapInArrow(cut, "doc_id long, text binary, n_bytes long, n_removed long, n_spans long")
-
-
-def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches so that all rows of a group come together."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        values = np.asarray(batch.column(column))
-        tail = int(np.searchsorted(values, values[-1], "left"))
-        if held and values[0] != held[-1].column(column)[0].as_py():
-            yield pa.concat_batches(held)
-            held = []
-        if tail:
-            yield pa.concat_batches([*held, batch.slice(0, tail)])
-            held = []
-        held.append(batch.slice(tail))
-    if held:
-        yield pa.concat_batches(held)
+    return repeats.with_lists(texts, found).mapInArrow(cut, "doc_id long, text binary, n_bytes long, n_removed long, n_spans long")

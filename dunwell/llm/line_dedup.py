@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from dunwell.llm import hashing, repeats
-from dunwell.llm.byte_repeats import whole_groups
 
 #: Word counts are kept in so many counters. Words that share one look more frequent than they are, which costs
 #: time but no matches.
@@ -87,6 +86,25 @@ def may_match(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, similar
     return (np.minimum(size_a, size_b) >= need) & (left >= need) & (apart <= size_a + size_b - 2 * need)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches so that all rows of a group come together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.asarray(batch.column(column))
+        tail = int(np.searchsorted(values, values[-1], "left"))
+        if held and values[0] != held[-1].column(column)[0].as_py():
+            yield pa.concat_batches(held)
+            held = []
+        if tail:
+            yield pa.concat_batches([*held, batch.slice(0, tail)])
+            held = []
+        held.append(batch.slice(tail))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def group_starts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For sorted values: each row's first row of its group, and the size of the group."""
     first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])

@@ -77,7 +77,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                 parts = text.as_py().split()
                 total.append(len(parts))
                 if found.is_valid:
-                    gone = repeats.covered(len(parts), found.as_py(), window)
+                    gone = repeats.covered(len(parts), found, window)
                     parts = list(compress(parts, ~gone))
                 removed.append(total[-1] - len(parts))
                 kept.append(b" ".join(parts))

@@ -93,10 +93,8 @@ def runs(flags: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return begin, np.flatnonzero(last) + 1 - begin
 
 
-def covered(length: int, found: list[dict] | None, window: int) -> np.ndarray:
-    """Which of a text's positions lie in one of the windows given as runs of starts."""
-    steps = np.zeros(length + 1, np.int64)
-    for run in found or ():
-        steps[run["start"]] += 1
-        steps[min(length, run["start"] + run["n"] - 1 + window)] -= 1
+def covered(length: int, found: pa.ListScalar, window: int) -> np.ndarray:
+    """Which of a text's positions lie in one of the windows given as runs (start, n) of starts."""
+    start, n = (np.asarray(found.values.field(c)).astype(np.int64) for c in ("start", "n"))
+    steps = np.bincount(start, minlength=length + 1) - np.bincount(np.minimum(length, start + n - 1 + window), minlength=length + 1)
     return np.cumsum(steps[:-1]) > 0
