@@ -50,9 +50,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
             doc = np.searchsorted(starts, at, "right") - 1
             key = np.asarray(rows.column("key"))
             doc_id = np.asarray(rows.column("doc_id").fill_null(-(2**63)))
-            order = np.lexsort((at - starts[doc], doc_id[doc], prefix))
+            order = np.lexsort((key[doc], at - starts[doc], doc_id[doc], prefix))
+            new = np.r_[True, prefix[order[1:]] != prefix[order[:-1]]]
+            first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
             later = np.zeros(len(at), bool)
-            later[order[1:]] = prefix[order[1:]] == prefix[order[:-1]]
+            later[order] = (key[doc[order]] != key[doc[first]]) | (at[order] - starts[doc[order]] != at[first] - starts[doc[first]])
             flags = np.zeros(len(values), bool)
             flags[at[later]] = True
             begin, length = repeats.runs(flags, starts)
@@ -67,7 +69,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     candidates = repeats.with_lists(texts, repeats.repeated_anchors(texts, plain_words, window, GRAM))
     leaves = candidates.mapInArrow(suffixes, "prefix long, doc_id long, key long, start int, n int, known boolean")
-    order = F.row_number().over(Window.partitionBy("prefix").orderBy("doc_id", "start", "key"))
+    order = F.dense_rank().over(Window.partitionBy("prefix").orderBy("doc_id", "start", "key"))
     later = leaves.withColumn("leaf", order).where("known or leaf > 1").groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
