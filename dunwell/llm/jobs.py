@@ -85,7 +85,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def fitted_quality(spark: SparkSession, root: str) -> quality.QualityModel:
     """The quality model learned from the labelled documents that aren't held out."""
     labels = _table(spark, root, "labels").where(_crc32_mod3(F.col("doc_id")) != 1).select("doc_id", F.col("quality").alias("label"))
-    return quality.fit_quality(_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit_quality(_table(spark, root, "documents"), labels)
 
 
 def text_quality(spark: SparkSession, root: str) -> DataFrame:

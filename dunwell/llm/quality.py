@@ -13,9 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dunwell.llm.tables import staged
+
 BLOCK = 2048
 LEVEL = 1
 
@@ -55,22 +57,44 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit_quality(labelled: DataFrame, per_class: int = 600, dictionary_bytes: int = 400_000) -> QualityModel:
-    """Fit on at most 2 * ``per_class`` rows (text, label 0 or 1) of each class, picked by a hash of the text.
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+    """doc_id, label, place, text: the texts of at most ``per_class`` labelled doc_ids of each class.
+
+    Ids are picked by their hash and numbered from 1 within their class. Only they are broadcast, so no text is shuffled
+    but those of the sample. Of several texts with one doc_id, the smallest is taken; null texts are left out.
+    """
+    rated = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label")).distinct()
+    rated = rated.withColumn("pick", F.xxhash64("doc_id"))
+    good, bad = (rated.where(F.col("label") == k).orderBy("pick", "doc_id").limit(per_class) for k in (1, 0))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("pick", "doc_id"))
+    chosen = good.unionByName(bad).withColumn("place", place).drop("pick")
+    found = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id", "label", "place").agg(F.min("text").alias("text"))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1200, dictionary_bytes: int = 400_000) -> QualityModel:
+    """Fit on the texts (doc_id, text) of at most ``per_class`` labelled ids (doc_id, label 0 or 1) of each class.
 
     Half of them fill the dictionaries, each text with at most its first ``BLOCK`` bytes there; the rest, whole, set the
-    curve. Rows with a null text or label are left out. With fewer than four rows of a class, the score is constant.
+    curve. Only the dictionaries' texts and the rest's features reach the driver. Rows with a null text or label are left
+    out. Where a class has no text for the dictionary or for the curve, the score is constant.
     """
-    rows = labelled.where("text is not null and label in (0, 1)").select("text", F.col("label").cast("int"), F.xxhash64("text").alias("pick"))
-    parts = [rows.where(F.col("label") == k).orderBy("pick", "text").limit(2 * per_class) for k in (1, 0)]
-    good, bad = ([r["text"] for r in part.collect()] for part in parts)
-    if min(len(good), len(bad)) < 4:
-        share = (len(good) + 1) / (len(good) + len(bad) + 2)
+    sample = staged(labelled_sample(docs, labels, per_class), "labelled")
+    start = F.substring(F.col("text").cast("binary"), 1, BLOCK)
+    texts = sample.where("place % 2 = 1").select("label", "place", start.alias("start")).orderBy("place", "doc_id").collect()
+    good, bad = (b"\n".join(bytes(r["start"]) for r in texts if r["label"] == k)[:dictionary_bytes] for k in (1, 0))
+
+    @F.pandas_udf("array<double>")
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series(list(_features(iter(batch), good, bad)))
+
+    counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    rest = sample.where("place % 2 = 0").select("label", features("text").alias("x")).collect() if good and bad else []
+    if len({r["label"] for r in rest}) < 2:
+        share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
         return QualityModel(b"good text", b"bad text", (float(np.log(share / (1 - share))), 0.0, 0.0))
-    dictionaries = [b"\n".join(t.encode()[:BLOCK] for t in texts[::2])[:dictionary_bytes] for texts in (good, bad)]
-    x = _features(iter(good[1::2] + bad[1::2]), *dictionaries)
-    y = np.r_[np.ones(len(good[1::2])), np.zeros(len(bad[1::2]))]
-    return QualityModel(*dictionaries, tuple(_logistic(x, y)))
+    return QualityModel(good, bad, tuple(_logistic(np.array([r["x"] for r in rest]), np.array([float(r["label"]) for r in rest]))))
 
 
 def quality_score(text: str | Column, model: QualityModel) -> Column:
