@@ -107,6 +107,15 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float, width: int) -
     return left.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def with_classes(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups (band, id, ...) that links leave in several classes, with each member's class and the group's largest."""
+    roots = components(links).withColumnRenamed("node", "id")
+    placed = groups.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    sizes = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("classes"))
+    return placed.join(main.where("classes > 1").drop("classes"), "band")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 24, rows: int = 4) -> DataFrame:
     """doc_id, class_id: each document with the smallest doc_id of its class; alone, it is its own class.
 
@@ -114,9 +123,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int
     At 0.8, one link in about 300,000 shares none of 24 bands of 4 registers and is missed. Rows of one doc_id are one
     document; rows without a doc_id have a null class. Texts without words link only to equal texts.
 
-    In a band's group, all members are first compared with the smallest one. Members that this leaves in another class
-    than the smallest are then compared with all others of the group. So a group of copies costs a row per member, and no
-    link between classes is lost.
+    In a band's group, all members are first compared with the smallest one, then those outside the group's largest class so
+    far with a member of that class. Members that are still outside are compared with all of the group. So a group of
+    copies costs a few rows per member, and no link between classes is lost.
     """
     signed = staged(band_keys(docs, width, bands, rows), "signatures")
     equal = signed.where("doc_id is not null").groupBy("text_key").agg(F.min("doc_id").alias("first"))
@@ -126,14 +135,21 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int
     heads = posts.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").drop("last")
     groups = staged(posts.join(heads, "band"), "bands")
 
-    links = staged(verified(groups.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(), docs, similarity, width), "links")
-    roots = components(links)
-    placed = groups.join(roots.withColumnsRenamed({"node": "id", "root": "id_root"}), "id", "left")
-    placed = placed.join(roots.withColumnsRenamed({"node": "head", "root": "head_root"}), "head", "left")
-    placed = placed.select("band", "id", "head", F.coalesce("id_root", "id").alias("id_root"), F.coalesce("head_root", "head").alias("head_root"))
-    apart = placed.where("id_root <> head_root").select("band", F.col("id").alias("other"), F.col("id_root").alias("other_root"))
-    more = placed.where("id <> head").join(apart, "band").where("id_root <> other_root")
-    more = staged(more.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "pairs")
+    tested = groups.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    links = staged(verified(tested, docs, similarity, width), "links")
+    # One more member for each group with others outside its largest class; those are compared with it.
+    placed = with_classes(groups, links)
+    pivots = placed.where("root = main").groupBy("band").agg(F.min_by("id", F.xxhash64("id", "band")).alias("pivot"))
+    placed = staged(placed.join(pivots, "band"), "pivots")
+    more = placed.where("root <> main and id <> head and pivot <> head").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    links = staged(links.unionByName(verified(more, docs, similarity, width)), "links")
+    # What is outside now meets the rest of its groups, each pair in the first group that it shares.
+    placed = with_classes(placed.drop("root", "main"), links).where("id <> head and id <> pivot")
+    own = signed.where("doc_id is not null").select(F.col("doc_id").alias("id"), "bands").distinct()
+    placed = staged(placed.join(own, "id").select("band", "id", "root", "main", F.expr("slice(bands, 1, array_position(bands, band) - 1)").cast("array<bigint>").alias("before")), "outside")
+    apart = placed.where("root <> main").select("band", F.col("id").alias("other"), F.col("root").alias("other_root"), F.col("before").alias("other_before"))
+    new = (F.col("root") != F.col("other_root")) & ((F.col("root") == F.col("main")) | (F.col("id") < F.col("other"))) & ~F.arrays_overlap("before", "other_before")
+    more = staged(placed.join(apart, "band").where(new).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), "pairs")
     if not more.isEmpty():
         links = links.unionByName(verified(more, docs, similarity, width))
     classes = components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
