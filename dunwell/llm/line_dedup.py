@@ -2,8 +2,8 @@
 
 A line's distinct words are ordered by rarity. Two lines of the wanted Jaccard similarity share a word among the first
 few (their prefixes), so lines meet only in groups of such words. Filters on length, on the shared word's position and on a
-64-bit sketch of the word set leave few pairs. Lines that keep a partner send their whole word sets to the same groups
-again, where the similarity is computed.
+64-bit sketch of the word set leave few pairs. A pair that shares the word before too has met there already. Lines that
+keep a partner in a group send their whole word sets to it, where the similarity is computed.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ COUNTERS = 1 << 18
 #: A word's identity within a line: 6 bits of frequency class, so rare words sort first, then 43 bits of its hash.
 HASH_BITS, CLASS_BITS = np.uint64(43), np.uint64(6)
 LINES_AT_ONCE = 1 << 15
-#: In groups beyond this size, one similar pair makes all lines go on to the exact comparison.
+#: In groups beyond this size, a line that has found a partner is compared no more.
 SMALL_GROUP = 64
 
 
@@ -141,32 +141,44 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
             whole[full] = np.add.reduceat(hashing.mix(lines.words), lines.start[full])
             order = some[np.lexsort((lines.number[some], doc_id[lines.doc[some]], whole[some]))]
             copy = np.r_[False, whole[order[1:]] == whole[order[:-1]]]
-            kept, copies = order[~copy], order[copy]
+            kept, copies = np.sort(order[~copy]), order[copy]
             of, place = lines.prefixes(kept, similarity)
             line = np.r_[kept[of], copies]
-            word = np.r_[lines.words[lines.start[kept[of]] + place].view(np.int64), repeats.spread(key[lines.doc[copies]], lines.number[copies])]
-            columns = [word, key[lines.doc[line]], lines.number[line].astype(np.int32), lines.size[line].astype(np.int32), np.r_[place, np.full(len(copies), -1)].astype(np.int32), sketch[line].view(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "key", "line", "size", "place", "sketch"])
+            at = lines.start[kept[of]] + place
+            before = np.r_[lines.words[at - (place > 0)], np.zeros(len(copies), np.uint64)].astype(np.uint32).view(np.int32)
+            word = np.r_[lines.words[at].view(np.int64), repeats.spread(key[lines.doc[copies]], lines.number[copies])]
+            columns = [word, key[lines.doc[line]], lines.number[line].astype(np.int32), lines.size[line].astype(np.int32), np.r_[place, np.full(len(copies), -1)].astype(np.int32), sketch[line].view(np.int64), before]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "key", "line", "size", "place", "sketch", "before"])
 
     def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Lines that may have a similar one, and copies."""
+        """Prefix words at which a line may have a similar one that it hasn't met at the word before, and copies."""
         for group in whole_groups(batches, "word"):
-            rows = {c: np.asarray(group.column(c)) for c in ("size", "place", "sketch")}
+            rows = {c: np.asarray(group.column(c)) for c in ("size", "place", "sketch", "before")}
             first, size = group_starts(np.asarray(group.column("word")))
             rank = np.arange(len(first)) - first
             flagged = rows["place"] < 0
-            active, k = np.flatnonzero(rank > 0), 0
+            before = np.where(rows["place"] > 0, rows["before"], -1 - np.arange(len(first), dtype=np.int64) - 2**31)
+            large = size > SMALL_GROUP
+            # A large group in which all share the word before has been compared there.
+            mixed = np.isin(first, first[before != before[first]])
+            active, k = np.flatnonzero((rank > 0) & mixed), 0
             while len(active):
-                ok = may_match(rows, first[active] + k, active, similarity)
+                ok = may_match(rows, first[active] + k, active, similarity) & (large[active] | (before[first[active] + k] != before[active]))
                 flagged[active[ok]] = flagged[first[active[ok]] + k] = True
                 k += 1
-                active = active[(rank[active] > k) & ~(ok & (size[active] > SMALL_GROUP))]
-            large = size > SMALL_GROUP
-            flagged[large] = np.isin(first[large], first[large & flagged])
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(flagged)) for c in (group.column("key"), group.column("line"), pa.array(rows["place"] < 0))], ["key", "line", "copy"])
+                active = active[(rank[active] > k) & ~(ok & large[active])]
+            # Lines of large groups that found no earlier partner may have passed over a later one that had one already.
+            rest, k = size - 1 - rank, 0
+            active = np.flatnonzero(large & mixed & ~flagged & (rest > 0) & np.isin(first, first[flagged]))
+            while len(active):
+                ok = may_match(rows, active + rest[active] - k, active, similarity)
+                flagged[active[ok]] = True
+                k += 1
+                active = active[(rest[active] > k) & ~ok]
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array(flagged)) for c in (group.column("key"), group.column("line"), group.column("place"))], ["key", "line", "place"])
 
     def word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The prefix words of lines that may have a similar one, each with the line's whole word set."""
+        """The marked prefix words of lines, each with the line's whole word set."""
         for rows, data, offsets in hashing.text_slices(batches, "text"):
             lists = rows.column("marked")
             if lists.null_count == rows.num_rows:
@@ -176,14 +188,13 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
             doc = np.repeat(np.arange(rows.num_rows), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             marked = lists.flatten()
             line = np.searchsorted(lines.doc, doc) + np.asarray(marked.field("line"))
-            copy = np.asarray(marked.field("copy"))
-            kept, copies = line[~copy], line[copy]
-            of, place = lines.prefixes(kept, similarity)
+            place = np.asarray(marked.field("place"))
+            kept, copies, place = line[place >= 0], line[place < 0], place[place >= 0]
             raw, start, end = lines.words.tobytes(), 8 * lines.start, 8 * (lines.start + lines.size)
-            sets = [raw[start[i] : end[i]] for i in kept]
-            both = np.r_[kept[of], copies]
-            word = np.r_[lines.words[lines.start[kept[of]] + place].view(np.int64), repeats.spread(key[lines.doc[copies]], lines.number[copies])]
-            columns = [pa.array(word), pa.array(doc_id[lines.doc[both]]), pa.array(key[lines.doc[both]]), pa.array(lines.number[both].astype(np.int32)), pa.array([sets[i] for i in of] + [None] * len(copies), pa.binary())]
+            sets = {i: raw[start[i] : end[i]] for i in np.unique(kept)}
+            both = np.r_[kept, copies]
+            word = np.r_[lines.words[lines.start[kept] + place].view(np.int64), repeats.spread(key[lines.doc[copies]], lines.number[copies])]
+            columns = [pa.array(word), pa.array(doc_id[lines.doc[both]]), pa.array(key[lines.doc[both]]), pa.array(lines.number[both].astype(np.int32)), pa.array([sets[i] for i in kept] + [None] * len(copies), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["word", "doc_id", "key", "line", "words"])
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,9 +225,9 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
                 active = active[(rank[active] > k) & ~gone[active]]
             yield group.select(["key", "line"]).filter(pa.array(gone))
 
-    found = texts.select("doc_id", "key", "text").mapInArrow(postings, "word long, key long, line int, size int, place int, sketch long")
-    found = found.repartition("word").sortWithinPartitions("word").mapInArrow(partners, "key long, line int, copy boolean")
-    marked = found.groupBy("key", "line").agg(F.max("copy").alias("copy")).groupBy("key").agg(F.collect_list(F.struct("line", "copy")).alias("marked"))
+    found = texts.select("doc_id", "key", "text").mapInArrow(postings, "word long, key long, line int, size int, place int, sketch long, before int")
+    found = found.repartition("word").sortWithinPartitions("word").mapInArrow(partners, "key long, line int, place int")
+    marked = found.groupBy("key").agg(F.collect_set(F.struct("line", "place")).alias("marked"))
     sets = repeats.with_lists(texts, marked).mapInArrow(word_sets, "word long, doc_id long, key long, line int, words binary")
     gone = sets.repartition("word").sortWithinPartitions("word", "doc_id", "line", "key").mapInArrow(later, "key long, line int")
     gone = gone.groupBy("key").agg(F.collect_set("line").alias("gone"))
