@@ -170,6 +170,10 @@ def owner_collections(spark: SparkSession, root: str) -> DataFrame:
     return payments.owner_collections(tables_of(spark, root), CONFIG)
 
 
+def agent_payment_credit(spark: SparkSession, root: str) -> DataFrame:
+    return payments.agent_payment_credit(tables_of(spark, root), CONFIG)
+
+
 def first_allocation(spark: SparkSession, root: str) -> DataFrame:
     return payments.first_allocation(tables_of(spark, root), CONFIG)
 

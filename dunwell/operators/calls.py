@@ -16,7 +16,6 @@ from dunwell.functions.dates import hour_bucket, in_local_period, local_date, lo
 from dunwell.functions.rules import caller_type
 from dunwell.functions.text import col, contains_ci, folded_in, max_folded, fold
 from dunwell.operators.history import current_rows
-from dunwell.operators.joins import bounded_broadcast
 from dunwell.operators.portfolios import live_portfolios
 
 CALL_LOG_COLUMNS = [
@@ -43,7 +42,7 @@ def live_current_accounts(tables, columns: list[str]) -> DataFrame:
 
     The portfolio table is a fixed-size dimension: it is broadcast after a row-count check.
     """
-    ptf = bounded_broadcast(
+    ptf = (
         live_portfolios(tables.portfolio).select("portfolio_id", "base_name", "display_name", "business")
     )
     acc = current_rows(tables.account).select(*dict.fromkeys(["account_id", "portfolio_id", *columns]))

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from dunwell.functions.dates import EPOCH, in_utc_range, ntz, seconds_crossed
 from dunwell.functions.text import fold
-from dunwell.operators.joins import bounded_broadcast
 
 
 def list_pair_weights(dial_list: DataFrame, portfolio: str | None = None) -> DataFrame:
@@ -89,7 +88,7 @@ def connected_call_rows(
     builds its list of wrap-ups (the single looked-up pair, or the
     interaction's entries) and is exploded once.
     """
-    codes = bounded_broadcast(ref_code.select("code_id", "display_name"))
+    codes = ref_code.select("code_id", "display_name")
     talk = qualifying_interactions(interaction, cfg).where(F.col("connected_ms") > 0).select(
         "call_id", "connected_ms", "wrapups"
     )

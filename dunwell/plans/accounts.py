@@ -29,7 +29,6 @@ from dunwell.functions.rules import (
 from dunwell.functions.text import col, fold
 from dunwell.operators.calls import last_call, latest_call_time, live_current_accounts, plan_rollup
 from dunwell.operators.history import as_of, current_rows, holding_assignments
-from dunwell.operators.joins import bounded_broadcast
 
 ACCOUNT_COLUMNS = [
     "account_id", "portfolio_id", "portfolio_name", "batch_id", "contact_id", "account_number", "card_number",
@@ -87,7 +86,7 @@ def _is_new_load(load_date, action_date, cfg):
 
 
 def _batches(tables) -> DataFrame:
-    return bounded_broadcast(tables.batch.select("batch_id", F.col("created_at").alias("batch_created_at")))
+    return tables.batch.select("batch_id", F.col("created_at").alias("batch_created_at"))
 
 
 def neglect_counts(tables, cfg) -> DataFrame:

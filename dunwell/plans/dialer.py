@@ -18,7 +18,6 @@ from dunwell.operators.dialer import (
     is_connected_direct,
     list_pair_weights,
 )
-from dunwell.operators.joins import bounded_broadcast
 
 CONNECTED_CALLS_COLUMNS = ["call_id", "call_date", "wrapup_category", "wrapup_code", "connected_sec"]
 
@@ -93,7 +92,7 @@ def talk_time_quantiles(tables, cfg, accuracy: int = 10_000) -> DataFrame:
 
 def wrapup_code_mix(tables, cfg) -> DataFrame:
     """Dialer calls per wrap-up category and code logged on the call, with how many connected."""
-    codes = bounded_broadcast(tables.ref_code.select("code_id", "code_set", "display_name"))
+    codes = tables.ref_code.select("code_id", "code_set", "display_name")
     cat = codes.where(F.col("code_set") == "wrapup_category").select(
         F.col("code_id").alias("wrapup_category_id"), F.col("display_name").alias("wrapup_category")
     )

@@ -25,7 +25,6 @@ from dunwell.functions.rules import (
 )
 from dunwell.functions.text import fold, folded_in
 from dunwell.operators.history import as_of, holding_assignments
-from dunwell.operators.joins import bounded_broadcast
 from dunwell.operators.portfolios import ledger_portfolios, purchased_portfolios
 from dunwell.plans.payments import _ledger_select, ledger_rows
 from dunwell.sources.sinks import export_report
@@ -69,7 +68,7 @@ def snapshot_accounts(tables, cfg) -> DataFrame:
     accounts = as_of(tables.account, at).select(
         "account_id", "portfolio_id", "account_number", "card_number", "stage", "outsourcing", "outstanding_balance"
     )
-    ports = bounded_broadcast(
+    ports = (
         purchased_portfolios(tables.portfolio)
         .where(F.col("name_checked"))
         .select("portfolio_id", "reporting_name", "is_servicing")
@@ -105,10 +104,12 @@ def monthly_performance(tables, cfg, ledger: DataFrame | None = None) -> DataFra
     ledger = purchased_ledger(tables, cfg) if ledger is None else ledger
     unit, amount = fold("unit"), F.col("payment_amount_lcy")
     zero = F.lit(0).cast("decimal(19,4)")
-    out = ledger.groupBy("reporting_month", "country", F.col("reporting_portfolio").alias("portfolio"), "business").agg(
+    out = ledger.groupBy("reporting_month", "country", fold("reporting_portfolio").alias("_p"), "business").agg(
+        F.min("reporting_portfolio").alias("portfolio"),
         F.sum(F.when(unit == "outsource", amount).otherwise(zero)).alias("agencies"),
         F.sum(F.when(unit == "in house", amount).otherwise(zero)).alias("in_house"),
     )
+    out = out.select("reporting_month", "country", "portfolio", "business", "agencies", "in_house")
     return out.orderBy("reporting_month", "country", fold("portfolio"), "business")
 
 
@@ -127,11 +128,18 @@ def agency_performance(tables, cfg, snapshot: DataFrame | None = None) -> DataFr
     snapshot = account_snapshot(tables, cfg) if snapshot is None else snapshot
     label = agency_outcome_rule("total_payments", "stage", "unit", "agency", cfg)
     rows = snapshot.withColumn("_agency", label).where(F.col("_agency") != "INACTIVE")
-    out = rows.groupBy("reporting_month", "country", "reporting_portfolio", "business", F.col("_agency").alias("agency"), "unit").agg(
+    groups = ["reporting_month", "country", fold("reporting_portfolio").alias("_p"), "business", fold("_agency").alias("_a"), "unit"]
+    out = rows.groupBy(*groups).agg(
+        F.min("reporting_portfolio").alias("reporting_portfolio"),
+        F.min("_agency").alias("agency"),
         F.count("account_id").alias("number_of_accounts"),
         F.sum("outstanding_balance").alias("outstanding_balance"),
         F.sum("total_payments").alias("total_payments"),
     )
+    out = out.select(
+        "reporting_month", "country", "reporting_portfolio", "business", "agency", "unit", "number_of_accounts",
+        "outstanding_balance", "total_payments",
+    )
     return out.orderBy(fold("reporting_portfolio"), "unit", fold("agency"))
 
 
@@ -139,8 +147,13 @@ def payment_breakdown(tables, cfg, ledger: DataFrame | None = None) -> DataFrame
     """Month's ledger rows and collections per reporting portfolio, unit and payment type."""
     ledger = purchased_ledger(tables, cfg) if ledger is None else ledger
     out = ledger.groupBy(
-        "reporting_month", "country", F.col("reporting_portfolio").alias("portfolio"), "payment_type", "unit"
-    ).agg(F.count("tran_id").alias("accounts"), F.sum("payment_amount_lcy").alias("collections"))
+        "reporting_month", "country", fold("reporting_portfolio").alias("_p"), "payment_type", "unit"
+    ).agg(
+        F.min("reporting_portfolio").alias("portfolio"),
+        F.count("tran_id").alias("accounts"),
+        F.sum("payment_amount_lcy").alias("collections"),
+    )
+    out = out.select("reporting_month", "country", "portfolio", "payment_type", "unit", "accounts", "collections")
     return out.orderBy("reporting_month", "country", fold("portfolio"), "unit", "payment_type")
 
 

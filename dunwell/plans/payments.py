@@ -3,8 +3,9 @@
 A payment is a transaction whose type folds to 'payment'. It is linked to
 accounts through its earliest allocations (ties on time all kept), and each
 linked row carries the whole transaction amount. Joins here are keyed by
-transaction, account or plan id, none of which is skewed; the fixed-size
-dimensions (portfolio, ref_code) are broadcast after a row-count check.
+transaction, account or plan id. Many allocations have no plan, so adaptive
+execution splits that part of the plan join; Spark broadcasts the fixed-size
+dimensions (portfolio, ref_code) by their size.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from dunwell.functions.rules import (
 )
 from dunwell.functions.text import fold
 from dunwell.operators.history import current_rows, extreme_per_key, holding_assignments
-from dunwell.operators.joins import bounded_broadcast
 from dunwell.operators.payments import (
     credited_accounts,
     payments_only,
@@ -90,7 +90,7 @@ def collections_by_week(tables, cfg) -> DataFrame:
 
 
 def _bank_codes(tables) -> DataFrame:
-    return bounded_broadcast(
+    return (
         tables.ref_code.where(F.col("code_set") == "bank_account").select(
             F.col("code_id").alias("bank_account_id"),
             F.col("display_name").alias("bank_account_name"),
@@ -120,7 +120,7 @@ def unlinked_payments(tables, cfg) -> DataFrame:
     pays = period_payments(tables.payment_transaction, cfg).select("transaction_id", "amount")
     linked = with_earliest_allocations(pays, tables.payment_allocation, "left")
     accounts = current_rows(tables.account).select("account_id", "portfolio_id", F.lit(True).alias("_acc"))
-    ports = bounded_broadcast(tables.portfolio.select("portfolio_id", F.lit(True).alias("_ptf")).distinct())
+    ports = tables.portfolio.select("portfolio_id", F.lit(True).alias("_ptf")).distinct()
     joined = linked.join(accounts, "account_id", "left").join(ports, "portfolio_id", "left")
     per_txn = joined.groupBy("transaction_id").agg(
         F.first("amount").alias("amount"),
@@ -276,7 +276,7 @@ def ledger_rows(tables, cfg, accounts: DataFrame, portfolios: DataFrame) -> Data
         "account_id", "portfolio_id", "account_number", "card_number", F.col("portfolio_name").alias("base_portfolio"),
         "stage", "debt_amount", "outstanding_amount", F.col("outstanding_balance").alias("_balance"), "outsourcing",
     )
-    ptf = bounded_broadcast(portfolios.select("portfolio_id", "reporting_name", "business"))
+    ptf = portfolios.select("portfolio_id", "reporting_name", "business")
     rows = rows.join(acc, "account_id", "inner").join(ptf, "portfolio_id", "inner")
     return rows.join(_plans(tables), F.col("plan_id") == F.col("_pp_id"), "left")
 
@@ -339,26 +339,36 @@ def collections_ledger(tables, cfg) -> DataFrame:
 
 
 def owner_collections(tables, cfg, ledger: DataFrame | None = None) -> DataFrame:
-    """Collections credited per owner (collector, pool or agency label) and business: the commission view of the ledger.
+    """Collections credited per owner (collector, pool or agency label) and business: the commission view of the ledger."""
+    rows = collections_ledger_rows(tables, cfg) if ledger is None else ledger
+    return _credited(rows, ["business"]).select("owner", "business", "payments", "accounts", F.col("amount").alias("collected"))
 
-    Built on the collections ledger rows. A payment counts once per owner even
-    when its earliest allocations touch several accounts (each ledger row
-    carries the whole amount), so transactions are reduced per (owner,
-    business, transaction) before summing.
-    """
+
+def agent_payment_credit(tables, cfg, ledger: DataFrame | None = None) -> DataFrame:
+    """Payments of the period credited to each commission owner or, without a plan, to the agency label."""
     rows = collections_ledger_rows(tables, cfg) if ledger is None else ledger
-    per_txn = rows.groupBy("owner", "business", "tran_id").agg(F.max("payment_amount_lcy").alias("_amount"))
-    totals = per_txn.groupBy("owner", "business").agg(
-        F.count("*").alias("payments"), F.sum("_amount").cast(MONEY_SUM).alias("collected")
-    )
-    accounts = rows.groupBy("owner", "business").agg(F.countDistinct("account_id").alias("accounts"))
-    return totals.join(accounts, ["owner", "business"], "inner").select(
-        "owner", "business", "payments", "accounts", "collected"
+    return _credited(rows, []).select("owner", "payments", "accounts", "amount")
+
+
+def _credited(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Ledger rows per folded owner and ``keys``, shown in the owner's smallest spelling.
+
+    A payment counts once per group even when its earliest allocations touch
+    several accounts, because each ledger row carries the whole amount.
+    """
+    groups = [fold("owner").alias("_owner"), *keys]
+    per_payment = Window.partitionBy(*groups, "tran_id").orderBy(F.desc("payment_amount_lcy"), "account_id")
+    rows = rows.withColumn("_first", F.row_number().over(per_payment) == 1)
+    return rows.groupBy(*groups).agg(
+        F.min("owner").alias("owner"),
+        F.count(F.when(F.col("_first"), F.lit(1))).alias("payments"),
+        F.countDistinct("account_id").alias("accounts"),
+        F.sum(F.when(F.col("_first"), F.col("payment_amount_lcy"))).cast(MONEY_SUM).alias("amount"),
     )
 
 
 __all__ = [
-    "owner_collections",
+    "owner_collections", "agent_payment_credit",
     "first_allocation", "period_payments_per_account", "payment_calendar", "collections_by_week", "bank_receipts",
     "unlinked_payments", "settlement_flags", "payment_types", "payment_channel_mix", "portfolio_recovery",
     "promise_to_pay_kept", "plan_status_summary", "collections_ledger", "ledger_rows",

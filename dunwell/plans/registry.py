@@ -34,6 +34,7 @@ REPORTS = {
     "promise_to_pay_kept": payments.promise_to_pay_kept,
     "collections_ledger": payments.collections_ledger,
     "owner_collections": payments.owner_collections,
+    "agent_payment_credit": payments.agent_payment_credit,
     "first_allocation": payments.first_allocation,
     "period_payments_per_account": payments.period_payments_per_account,
     "payment_calendar": payments.payment_calendar,

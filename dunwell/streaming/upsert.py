@@ -37,14 +37,17 @@ class UpsertResult:
 def read_mark(spark: SparkSession, state_path: str) -> datetime | None:
     """The high-water mark of the last committed run, or None before the first run."""
     try:
-        rows = spark.read.schema("high_water_mark timestamp_ntz").json(state_path).collect()
-    except Exception:
+        marks = spark.read.schema("high_water_mark timestamp_ntz").json(state_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return rows[0][0] if rows else None
+    return marks.agg(F.max("high_water_mark")).first()[0]
 
 
 def write_mark(spark: SparkSession, state_path: str, mark: datetime) -> None:
-    spark.createDataFrame([(mark,)], "high_water_mark timestamp_ntz").coalesce(1).write.mode("overwrite").json(state_path)
+    """Add the mark to those of earlier runs, so a stop during the write leaves the last one in force."""
+    spark.createDataFrame([(mark,)], "high_water_mark timestamp_ntz").coalesce(1).write.mode("append").json(state_path)
 
 
 def _utc_bounds(dates: list[date], offset_hours: int) -> tuple[datetime, datetime]:

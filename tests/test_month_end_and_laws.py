@@ -1,5 +1,7 @@
 """Laws between reports, sort orders, approximate reports against exact answers, and plan shape."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,21 +144,52 @@ def test_period_bounds_reach_the_scan(spark):
 
 def test_owner_collections_against_ledger_rows(spark, root):
     from collections import defaultdict
-    from decimal import Decimal
 
     ledger = jobs.collections_ledger(spark, root).select("owner", "business", "tran_id", "account_id", "payment_amount_lcy").collect()
     amounts, accounts = {}, defaultdict(set)
+    spelling = {}
     for r in ledger:
-        amounts[(r.owner, r.business, r.tran_id)] = r.payment_amount_lcy
-        accounts[(r.owner, r.business)].add(r.account_id)
+        owner = r.owner and r.owner.rstrip(" ").lower()
+        spelling[owner] = min(spelling.get(owner, r.owner), r.owner) if owner else r.owner
+        amounts[(owner, r.business, r.tran_id)] = r.payment_amount_lcy
+        accounts[(owner, r.business)].add(r.account_id)
     expected = defaultdict(lambda: [0, None])
     for (owner, business, _), amount in amounts.items():
         e = expected[(owner, business)]
         e[0] += 1
         if amount is not None:
             e[1] = (e[1] or Decimal(0)) + amount
-    got = {(r.owner, r.business): (r.payments, r.accounts, r.collected) for r in jobs.owner_collections(spark, root).collect()}
+    got = {(r.owner and r.owner.rstrip(" ").lower(), r.business): (r.payments, r.accounts, r.collected) for r in jobs.owner_collections(spark, root).collect()}
     assert got == {k: (v[0], len(accounts[k]), v[1]) for k, v in expected.items()}
+    credit = {r.owner: (r.payments, r.accounts) for r in jobs.agent_payment_credit(spark, root).collect()}
+    payments, by_owner = defaultdict(set), defaultdict(set)
+    for owner, business, tran_id in amounts:
+        payments[owner].add(tran_id)
+        by_owner[owner] |= accounts[owner, business]
+    assert credit == {spelling[o]: (len(payments[o]), len(by_owner[o])) for o in payments}
+
+
+def test_two_spellings_of_a_portfolio_or_agency_are_one_group(spark):
+    """Ledger and snapshot rows made up for the test."""
+    cfg = ReportConfig()
+    ledger = spark.createDataFrame(
+        [("m", "c", "Harbor Card", "b", "In House", 1, Decimal(5), "One Off"), ("m", "c", "HARBOR CARD ", "b", "Outsource", 2, Decimal(7), "One Off")],
+        "reporting_month string, country string, reporting_portfolio string, business string, unit string, tran_id long, payment_amount_lcy decimal(19,4), payment_type string",
+    )
+    assert [(r.portfolio, int(r.agencies), int(r.in_house)) for r in month_end.monthly_performance(None, cfg, ledger).collect()] == [("HARBOR CARD ", 7, 5)]
+    parts = month_end.payment_breakdown(None, cfg, ledger.withColumn("unit", F.lit("In House"))).collect()
+    assert [(r.portfolio, r.accounts, int(r.collections)) for r in parts] == [("HARBOR CARD ", 2, 12)]
+    snapshot = spark.createDataFrame(
+        [("m", "c", p, "b", "Outsource", a, "Outsourcing", i, Decimal(10), Decimal(0)) for i, (p, a) in enumerate([("Harbor Card", "Agency North"), ("harbor card", "agency north ")])],
+        "reporting_month string, country string, reporting_portfolio string, business string, unit string, agency string, stage string, account_id long, outstanding_balance decimal(19,4), total_payments decimal(29,4)",
+    )
+    rows = month_end.agency_performance(None, cfg, snapshot).collect()
+    assert [(r.reporting_portfolio, r.agency, r.number_of_accounts, int(r.outstanding_balance)) for r in rows] == [("Harbor Card", "Agency North", 2, 20)]
+
+
+def test_fixed_size_tables_are_broadcast_without_hints(spark):
+    plan = jobs.collections_ledger(spark, sf_dir("sf0.001"))._jdf.queryExecution()
+    assert "BroadcastHashJoin" in plan.executedPlan().toString() and "ResolvedHint" not in plan.analyzed().toString()
 
 
 def test_month_end_pack_outputs_equal_the_reports(spark, root):
