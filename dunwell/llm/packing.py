@@ -12,21 +12,29 @@ import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from dunwell.llm.numbering import numbered
 from dunwell.llm.tables import staged
 
-#: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Distinct words whose ids a Python worker remembers, over all its tasks, before it starts afresh.
+REMEMBERED = 1_000_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
+    """The tokenizer and the ids of words that it has met in this process."""
+    return Tokenizer.from_file(path), {}
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, with_ids: bool = False) -> DataFrame:
     """Each text's ids and a final ``end_id``, cut every ``size`` ids: doc_id, start, length, ids_crc32, doc_tokens, ids.
 
@@ -36,10 +44,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, wi
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_file(tokenizer)
-        known: dict[bytes, bytes] = {}
+        model, known = _tokenizer(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
