@@ -2,8 +2,9 @@
 
 A line's distinct words are ordered by rarity. Two lines of the wanted Jaccard similarity share a word among the first
 few (their prefixes), so lines meet only in groups of such words. Filters on length, on the shared word's position and on a
-64-bit sketch of the word set leave few pairs. A pair that shares the word before too has met there already. Lines that
-keep a partner in a group send their whole word sets to it, where the similarity is computed.
+128-bit sketch of the word set leave few pairs. A pair that shares the word before too has met there already. Lines that
+keep a partner in a group send their whole word sets to it, where the similarity is computed. Lines of equal word sets share
+their rarest word; all but the first are found there by a hash of the set and go no further.
 """
 
 from __future__ import annotations
@@ -72,6 +73,20 @@ class Lines:
         return of, np.arange(len(of)) - np.repeat(np.cumsum(length) - length, length)
 
 
+def group_of(words: np.ndarray) -> np.ndarray:
+    """The group in which lines of a word meet. Words that share one only cost time."""
+    return words.astype(np.uint32).view(np.int32)
+
+
+def sketches(words: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per set of words, 128 bits in two halves, each telling whether the words that choose it are odd in number.
+
+    Two sets differ in at least as many words as their sketches differ in bits.
+    """
+    bit, upper = np.uint64(1) << (words & np.uint64(63)), (words & np.uint64(64)) > 0
+    return np.bitwise_xor.reduceat(bit * ~upper, start), np.bitwise_xor.reduceat(bit * upper, start)
+
+
 def least_common(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     """Words that lines of these sizes must share."""
     return np.ceil(similarity / (1 + similarity) * (a + b) - 1e-9)
@@ -82,8 +97,19 @@ def may_match(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, similar
     size_a, size_b = rows["size"][a], rows["size"][b]
     need = least_common(size_a, size_b, similarity)
     left = np.minimum(size_a - rows["place"][a], size_b - rows["place"][b])
-    apart = np.bitwise_count((rows["sketch"][a] ^ rows["sketch"][b]).view(np.uint64))
-    return (np.minimum(size_a, size_b) >= need) & (left >= need) & (apart <= size_a + size_b - 2 * need)
+    ok = (np.minimum(size_a, size_b) >= need) & (left >= need)
+    some = np.flatnonzero(ok)
+    apart = sum(np.bitwise_count((rows[half][a[some]] ^ rows[half][b[some]]).view(np.uint64)).astype(np.int64) for half in ("low", "high"))
+    ok[some] = apart <= (size_a + size_b - 2 * need)[some]
+    return ok
+
+
+def later_copies(group: pa.RecordBatch) -> np.ndarray:
+    """Rows of lines whose word set an earlier line has too, told at their rarest words."""
+    at = np.flatnonzero(np.asarray(group.column("place")) == 0)
+    whole, doc_id, line, key = (np.asarray(group.column(c))[at] for c in ("whole", "doc_id", "line", "key"))
+    order = np.lexsort((key, line, doc_id, whole))
+    return at[order[1:][whole[order[1:]] == whole[order[:-1]]]]
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -134,10 +160,9 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
             if not len(some):
                 continue
             key, doc_id = np.asarray(rows.column("key")), np.asarray(rows.column("doc_id").fill_null(-(2**63)))
-            one_bit = np.uint64(1) << (lines.words & np.uint64(63))
             full = np.flatnonzero(lines.size)
-            sketch, whole = np.zeros(len(lines.size), np.uint64), np.zeros(len(lines.size), np.uint64)
-            sketch[full] = np.bitwise_xor.reduceat(one_bit, lines.start[full])
+            low, high, whole = np.zeros((3, len(lines.size)), np.uint64)
+            low[full], high[full] = sketches(lines.words, lines.start[full])
             whole[full] = np.add.reduceat(hashing.mix(lines.words), lines.start[full])
             order = some[np.lexsort((lines.number[some], doc_id[lines.doc[some]], whole[some]))]
             copy = np.r_[False, whole[order[1:]] == whole[order[:-1]]]
@@ -145,15 +170,30 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
             of, place = lines.prefixes(kept, similarity)
             line = np.r_[kept[of], copies]
             at = lines.start[kept[of]] + place
-            before = np.r_[lines.words[at - (place > 0)], np.zeros(len(copies), np.uint64)].astype(np.uint32).view(np.int32)
-            word = np.r_[lines.words[at].view(np.int64), repeats.spread(key[lines.doc[copies]], lines.number[copies])]
-            columns = [word, key[lines.doc[line]], lines.number[line].astype(np.int32), lines.size[line].astype(np.int32), np.r_[place, np.full(len(copies), -1)].astype(np.int32), sketch[line].view(np.int64), before]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "key", "line", "size", "place", "sketch", "before"])
+            place = np.r_[place, np.full(len(copies), -1)]
+            columns = {
+                "word": group_of(np.r_[lines.words[at], repeats.spread(key[lines.doc[copies]], lines.number[copies]).view(np.uint64)]),
+                "before": group_of(np.r_[lines.words[at - (place[: len(at)] > 0)], np.zeros(len(copies), np.uint64)]),
+                "key": key[lines.doc[line]],
+                "low": low[line].view(np.int64),
+                "high": high[line].view(np.int64),
+                "line": lines.number[line].astype(np.int32),
+                "size": lines.size[line].astype(np.int32),
+                "place": place.astype(np.int32),
+                "whole": np.where(place == 0, whole[line].view(np.int64), 0),
+                "doc_id": np.where(place == 0, doc_id[lines.doc[line]], 0),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
     def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Prefix words at which a line may have a similar one that it hasn't met at the word before, and copies."""
         for group in whole_groups(batches, "word"):
-            rows = {c: np.asarray(group.column(c)) for c in ("size", "place", "sketch", "before")}
+            copies = later_copies(group)
+            yield pa.RecordBatch.from_arrays([group.column("key").take(pa.array(copies)), group.column("line").take(pa.array(copies)), pa.array(np.full(len(copies), -1, np.int32))], ["key", "line", "place"])
+            others = np.ones(group.num_rows, bool)
+            others[copies] = False
+            group = group.filter(pa.array(others))
+            rows = {c: np.asarray(group.column(c)) for c in ("size", "place", "low", "high", "before")}
             first, size = group_starts(np.asarray(group.column("word")))
             rank = np.arange(len(first)) - first
             flagged = rows["place"] < 0
@@ -189,11 +229,13 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
             marked = lists.flatten()
             line = np.searchsorted(lines.doc, doc) + np.asarray(marked.field("line"))
             place = np.asarray(marked.field("place"))
-            kept, copies, place = line[place >= 0], line[place < 0], place[place >= 0]
+            copies = line[place < 0]
+            compared = (place >= 0) & ~np.isin(line, copies)
+            kept, place = line[compared], place[compared]
             raw, start, end = lines.words.tobytes(), 8 * lines.start, 8 * (lines.start + lines.size)
             sets = {i: raw[start[i] : end[i]] for i in np.unique(kept)}
             both = np.r_[kept, copies]
-            word = np.r_[lines.words[lines.start[kept] + place].view(np.int64), repeats.spread(key[lines.doc[copies]], lines.number[copies])]
+            word = group_of(np.r_[lines.words[lines.start[kept] + place], repeats.spread(key[lines.doc[copies]], lines.number[copies]).view(np.uint64)])
             columns = [pa.array(word), pa.array(doc_id[lines.doc[both]]), pa.array(key[lines.doc[both]]), pa.array(lines.number[both].astype(np.int32)), pa.array([sets[i] for i in kept] + [None] * len(copies), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["word", "doc_id", "key", "line", "words"])
 
@@ -225,10 +267,10 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
                 active = active[(rank[active] > k) & ~gone[active]]
             yield group.select(["key", "line"]).filter(pa.array(gone))
 
-    found = texts.select("doc_id", "key", "text").mapInArrow(postings, "word long, key long, line int, size int, place int, sketch long, before int")
+    found = texts.select("doc_id", "key", "text").mapInArrow(postings, "word int, before int, key long, low long, high long, line int, size int, place int, whole long, doc_id long")
     found = found.repartition("word").sortWithinPartitions("word").mapInArrow(partners, "key long, line int, place int")
     marked = found.groupBy("key").agg(F.collect_set(F.struct("line", "place")).alias("marked"))
-    sets = repeats.with_lists(texts, marked).mapInArrow(word_sets, "word long, doc_id long, key long, line int, words binary")
+    sets = repeats.with_lists(texts, marked).mapInArrow(word_sets, "word int, doc_id long, key long, line int, words binary")
     gone = sets.repartition("word").sortWithinPartitions("word", "doc_id", "line", "key").mapInArrow(later, "key long, line int")
     gone = gone.groupBy("key").agg(F.collect_set("line").alias("gone"))
 
