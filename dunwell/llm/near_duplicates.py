@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunwell.llm import hashing
@@ -116,6 +116,32 @@ def with_classes(groups: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(main.where("classes > 1").drop("classes"), "band")
 
 
+def rare_shingle_pairs(ids: DataFrame, docs: DataFrame, similarity: float, width: int) -> DataFrame:
+    """Pairs (a, b) of different roots that may be similar, one of them apart; ``ids`` has id, root and apart.
+
+    Similar texts share a shingle among their rarest ones, early enough in both to leave room for all they must have in
+    common. Changed copies of one text differ in just these, so copies that aren't similar hardly meet.
+    """
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, offsets in hashing.text_slices(batches, "text"):
+            doc, value, count = shingle_counts(data, offsets, width)
+            total = np.bincount(doc, count, part.num_rows).astype(np.int64)
+            columns = [part.column(c).take(pa.array(doc)) for c in ("id", "root", "apart")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(value.view(np.int64)), pa.array(count), pa.array(total[doc])], ["id", "root", "apart", "shingle", "n", "size"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text")).dropDuplicates(["id"])
+    found = staged(ids.join(texts, "id").mapInArrow(shingles, "id long, root long, apart boolean, shingle long, n long, size long"), "shingles")
+    known = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"))
+    before = Window.partitionBy("id").orderBy("texts", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    placed = found.join(known, "shingle").withColumn("left", F.col("size") - F.coalesce(F.sum("n").over(before), F.lit(0)))
+    rare = staged(placed.where((F.col("texts") > 1) & (F.col("left") >= F.col("size") * similarity - 1e-6)).select("shingle", "id", "root", "apart", "size", "left"), "rare")
+    other = rare.where("apart").select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "root", "size", "left")))
+    room = F.least("left", "other_left") >= (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
+    pairs = rare.join(other, (rare["shingle"] == other["shingle"]) & (F.col("root") != F.col("other_root")) & room)
+    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 24, rows: int = 4) -> DataFrame:
     """doc_id, class_id: each document with the smallest doc_id of its class; alone, it is its own class.
 
@@ -123,34 +149,26 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int
     At 0.8, one link in about 300,000 shares none of 24 bands of 4 registers and is missed. Rows of one doc_id are one
     document; rows without a doc_id have a null class. Texts without words link only to equal texts.
 
-    In a band's group, all members are first compared with the smallest one, then those outside the group's largest class so
-    far with a member of that class. Members that are still outside are compared with all of the group. So a group of
-    copies costs a few rows per member, and no link between classes is lost.
+    In a band's group, all members are first compared with its head, the one that shares most bands with other texts: among
+    changed copies that is the least changed. Where this leaves members outside the group's largest class, they are compared
+    with all texts of such groups that share a rare shingle with them. So a group of copies costs a few rows per member, and
+    no link between classes is lost.
     """
     signed = staged(band_keys(docs, width, bands, rows), "signatures")
     equal = signed.where("doc_id is not null").groupBy("text_key").agg(F.min("doc_id").alias("first"))
     members = signed.join(equal, "text_key")
     copies = members.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     posts = members.where("doc_id = first").select(F.explode("bands").alias("band"), F.col("doc_id").alias("id"))
-    heads = posts.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").drop("last")
-    groups = staged(posts.join(heads, "band"), "bands")
+    sizes = posts.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("least"), F.max("id").alias("most"))
+    groups = staged(posts.join(sizes.where("least < most"), "band").select("band", "id", "size"), "bands")
+    shared = groups.join(groups.groupBy("id").agg(F.sum("size").alias("shared")), "id")
+    heads = shared.groupBy("band").agg(F.max_by("id", F.struct("shared", -F.col("id"))).alias("head"))
 
-    tested = groups.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    tested = groups.join(heads, "band").where("id <> head").select(F.least("head", "id").alias("a"), F.greatest("head", "id").alias("b")).distinct()
     links = staged(verified(tested, docs, similarity, width), "links")
-    # One more member for each group with others outside its largest class; those are compared with it.
-    placed = with_classes(groups, links)
-    pivots = placed.where("root = main").groupBy("band").agg(F.min_by("id", F.xxhash64("id", "band")).alias("pivot"))
-    placed = staged(placed.join(pivots, "band"), "pivots")
-    more = placed.where("root <> main and id <> head and pivot <> head").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-    links = staged(links.unionByName(verified(more, docs, similarity, width)), "links")
-    # What is outside now meets the rest of its groups, each pair in the first group that it shares.
-    placed = with_classes(placed.drop("root", "main"), links).where("id <> head and id <> pivot")
-    own = signed.where("doc_id is not null").select(F.col("doc_id").alias("id"), "bands").distinct()
-    placed = staged(placed.join(own, "id").select("band", "id", "root", "main", F.expr("slice(bands, 1, array_position(bands, band) - 1)").cast("array<bigint>").alias("before")), "outside")
-    apart = placed.where("root <> main").select("band", F.col("id").alias("other"), F.col("root").alias("other_root"), F.col("before").alias("other_before"))
-    new = (F.col("root") != F.col("other_root")) & ((F.col("root") == F.col("main")) | (F.col("id") < F.col("other"))) & ~F.arrays_overlap("before", "other_before")
-    more = staged(placed.join(apart, "band").where(new).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), "pairs")
-    if not more.isEmpty():
-        links = links.unionByName(verified(more, docs, similarity, width))
+    placed = with_classes(groups.select("band", "id"), links)
+    ids = staged(placed.groupBy("id").agg(F.first("root").alias("root"), F.max(F.col("root") != F.col("main")).alias("apart")), "outside")
+    more = staged(rare_shingle_pairs(ids, docs, similarity, width), "pairs")
+    links = links.unionByName(verified(more, docs, similarity, width))
     classes = components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
     return signed.select("doc_id").distinct().join(classes, "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))
