@@ -130,8 +130,8 @@ def rare_shingle_pairs(ids: DataFrame, docs: DataFrame, similarity: float, width
             columns = [part.column(c).take(pa.array(doc)) for c in ("id", "root", "apart")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(value.view(np.int64)), pa.array(count), pa.array(total[doc])], ["id", "root", "apart", "shingle", "n", "size"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text")).dropDuplicates(["id"])
-    found = staged(ids.join(texts, "id").mapInArrow(shingles, "id long, root long, apart boolean, shingle long, n long, size long"), "shingles")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
+    found = staged(ids.join(texts, "id").dropDuplicates(["id"]).mapInArrow(shingles, "id long, root long, apart boolean, shingle long, n long, size long"), "shingles")
     known = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"))
     before = Window.partitionBy("id").orderBy("texts", "shingle").rowsBetween(Window.unboundedPreceding, -1)
     placed = found.join(known, "shingle").withColumn("left", F.col("size") - F.coalesce(F.sum("n").over(before), F.lit(0)))
