@@ -10,6 +10,8 @@ what they wrote, read back from the files.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dunwell.config import ReportConfig
@@ -20,6 +22,7 @@ from dunwell.streaming.upsert import read_call_log_table, upsert_call_log
 from dunwell.sources.tables import Tables
 
 CONFIG = ReportConfig()
+log = logging.getLogger(__name__)
 
 
 def tables_of(spark: SparkSession, root: str) -> Tables:
@@ -134,8 +137,9 @@ def call_log_late_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phone_call_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Write phone_call without repeated rows to a new folder; returns the written table."""
+    """Write phone_call without repeated rows to a new folder, log how many were removed; returns the written table."""
     written = calls.write_clean_calls(spark, tables_of(spark, root), work_folder(spark, "phone-call-clean"))
+    log.info("phone_call: %(removed_rows)d of %(input_rows)d rows removed as repeats, clean table in %(path)s", written)
     return spark.read.parquet(written["path"])
 
 

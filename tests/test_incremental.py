@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from dunwell import jobs
 from dunwell.config import ReportConfig
 from dunwell.plans.calls import write_clean_calls
 from dunwell.plans import report_sql
@@ -100,3 +101,11 @@ def test_clean_calls_reports_removed_rows(spark, dataset):
     assert written["output_rows"] == distinct
     assert written["removed_rows"] == total - distinct
     assert diff(spark.read.parquet(out), con, report_sql("phone_call_dedup")) == ""
+
+
+def test_clean_call_job_logs_removed_rows(spark, dataset, caplog):
+    root, con = dataset
+    with caplog.at_level("INFO", logger="dunwell.jobs"):
+        kept = jobs.phone_call_dedup(spark, root).count()
+    total = con.execute("SELECT count(*) FROM phone_call").fetchone()[0]
+    assert f"{total - kept} of {total} rows removed" in caplog.text
