@@ -138,12 +138,12 @@ def group_starts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(first, sizes), np.repeat(sizes, sizes)
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 1) -> DataFrame:
     """The documents without lines that are similar to an earlier line, with n_lines and n_removed.
 
     Lines are similar if the Jaccard similarity of their sets of words (runs of letters and digits, in lower case) is at
     least ``similarity``. Earlier means in a document of smaller doc_id, or further up in the same one; a line that is
-    removed itself still counts. Lines of fewer than ``least_words`` distinct words stay. A null text counts as empty,
+    removed itself still counts. Lines without words stay, as do those of fewer than ``least_words`` distinct ones. A null text counts as empty,
     which is one line; null doc_ids come first; rows equal in doc_id and text are one document. Other
     columns are kept, but for columns named n_lines and n_removed, which are replaced.
     """
@@ -156,7 +156,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
         """A row per prefix word of each distinct line of a slice; one row for each later copy."""
         for rows, data, offsets in hashing.text_slices(batches, "text"):
             lines = Lines(data, offsets, classes)
-            some = np.flatnonzero(lines.size >= least_words)
+            some = np.flatnonzero(lines.size >= max(least_words, 1))
             if not len(some):
                 continue
             key, doc_id = np.asarray(rows.column("key")), np.asarray(rows.column("doc_id").fill_null(-(2**63)))

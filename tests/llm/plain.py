@@ -49,7 +49,7 @@ def repeated_bytes(docs: list[tuple[int, str | None]], window: int = 200) -> dic
     return out
 
 
-def without_repeated_lines(docs: list[tuple[int, str | None]], similarity: float = 0.8, least_words: int = 5) -> dict[int, str]:
+def without_repeated_lines(docs: list[tuple[int, str | None]], similarity: float = 0.8, least_words: int = 1) -> dict[int, str]:
     """doc_id -> text without lines that are similar to any earlier line."""
     earlier: list[set[str]] = []
     holders = defaultdict(list)

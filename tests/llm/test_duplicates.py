@@ -31,6 +31,14 @@ def test_lines(documents, corpus):
     assert all(r.key == r.doc_id and r.band == "kept" for r in rows)
 
 
+def test_short_lines(spark):
+    """Lines of few words go too where they repeat; lines without words stay."""
+    rows = [(1, "All rights reserved\nfirst\n--\n"), (2, "all rights reserved.\nsecond\n--\n"), (3, "rights reserved\nFirst!\none two three four"), (4, "one two three four five\n--")]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "second\n--\n", 3: "rights reserved\none two three four", 4: "--"}
+    assert found == plain.without_repeated_lines(rows)
+
+
 def test_near_duplicates(documents, corpus):
     found = near_duplicates.near_duplicate_classes(documents).collect()
     assert {r.doc_id: r.class_id for r in found} == plain.near_duplicate_classes(corpus)
