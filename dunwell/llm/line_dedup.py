@@ -5,6 +5,10 @@ few (their prefixes), so lines meet only in groups of such words. Filters on len
 128-bit sketch of the word set leave few pairs. A pair that shares the word before too has met there already. Lines that
 keep a partner in a group send their whole word sets to it, where the similarity is computed. Lines of equal word sets share
 their rarest word; all but the first are found there by a hash of the set and go no further.
+
+Lines of one template share words that are among the rarest of each, so a group can hold a large part of all lines. Such
+groups are dealt out in blocks of bounded size. Each line is compared with its own block first, then in rounds with more and
+more of the others, until a similar earlier line is found.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from dunwell.llm import hashing, repeats
+from dunwell.llm.tables import staged
 
 #: Word counts are kept in so many counters. Words that share one look more frequent than they are, which costs
 #: time but no matches.
@@ -27,6 +32,12 @@ HASH_BITS, CLASS_BITS = np.uint64(43), np.uint64(6)
 LINES_AT_ONCE = 1 << 15
 #: In groups beyond this size, a line that has found a partner is compared no more.
 SMALL_GROUP = 64
+#: A task holds lines of about so many words of a group at once; larger groups are cut into blocks of this size.
+BLOCK_WORDS = 1 << 21
+#: What a line takes in a block besides its words, counted in words.
+LINE_WORDS = 8
+#: After each round, lines have been compared with so many times the blocks they had been before.
+REACH = 16
 
 
 def word_counts(texts: DataFrame) -> np.ndarray:
@@ -66,6 +77,16 @@ class Lines:
         self.words, self.size = np.concatenate(parts), np.concatenate(sizes)
         self.start = np.cumsum(self.size) - self.size
 
+    def distinct(self, least_words: int, doc_id: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A hash of each line's word set, the first line of each set of ``least_words`` or more, and the later copies."""
+        full, some = np.flatnonzero(self.size), np.flatnonzero(self.size >= max(least_words, 1))
+        whole = np.zeros(len(self.size), np.uint64)
+        if len(full):
+            whole[full] = np.add.reduceat(hashing.mix(self.words), self.start[full])
+        order = some[np.lexsort((key[self.doc[some]], self.number[some], doc_id[self.doc[some]], whole[some]))]
+        copy = np.r_[False, whole[order[1:]] == whole[order[:-1]]][: len(order)]
+        return whole, np.sort(order[~copy]), order[copy]
+
     def prefixes(self, lines: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
         """For each prefix word of these lines: which of them it is of, and its place in the line."""
         length = self.size[lines] - np.ceil(similarity * self.size[lines] - 1e-9).astype(np.int64) + 1
@@ -78,6 +99,11 @@ def group_of(words: np.ndarray) -> np.ndarray:
     return words.astype(np.uint32).view(np.int32)
 
 
+def counter_of(words: np.ndarray) -> np.ndarray:
+    """The counter that tells how large a word's group is; all words of a group share it."""
+    return (words % np.uint64(COUNTERS)).astype(np.int64)
+
+
 def sketches(words: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per set of words, 128 bits in two halves, each telling whether the words that choose it are odd in number.
 
@@ -104,6 +130,45 @@ def may_match(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, similar
     return ok
 
 
+def similar(words: np.ndarray, start: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Which of the pairs (a, b) of word sets are similar; the sets lie end to end in ``words``."""
+    out = np.zeros(len(a), bool)
+    piece = np.cumsum(size[a] + size[b]) // BLOCK_WORDS + np.arange(len(a)) // 20_000
+    for part in np.split(np.arange(len(a)), np.flatnonzero(np.diff(piece)) + 1):
+        ends = np.stack([a[part], b[part]], axis=1).ravel()
+        length = size[ends]
+        pair = np.repeat(np.arange(len(ends)) // 2, length)
+        at = np.arange(len(pair)) - np.repeat(np.cumsum(length) - length, length) + np.repeat(start[ends], length)
+        value = np.sort((pair.astype(np.uint64) << np.uint64(49)) | words[at])
+        twice = value[1:][value[1:] == value[:-1]] >> np.uint64(49)
+        out[part] = np.bincount(twice.astype(np.int64), minlength=len(part)) >= least_common(size[a[part]], size[b[part]], similarity)
+    return out
+
+
+def have_earlier(rows: pa.RecordBatch, held: int, looked_up: int, similarity: float) -> np.ndarray:
+    """Which rows from ``looked_up`` on are lines with a similar earlier one among the first ``held`` rows."""
+    data, offsets = hashing.binary_parts(rows.column("words"))
+    words, start, size = data[offsets[0] : offsets[-1]].view(np.uint64), (offsets[:-1] - offsets[0]) // 8, np.diff(offsets) // 8
+    low, high = sketches(words, start)
+    place = [np.asarray(rows.column(c)) for c in ("key", "line", "doc_id")]
+    order = np.lexsort(place)
+    rank = np.zeros(len(order), np.int64)
+    rank[order[1:]] = np.cumsum(np.any([p[order[1:]] != p[order[:-1]] for p in place], axis=0))
+    heads = np.argsort(rank[:held], kind="stable")
+    found = np.zeros(len(order), bool)
+    active, k, step = np.arange(looked_up, len(order)), 0, 1
+    while k < held and len(active):
+        a, b = heads[k : k + step, None], active[None, :]
+        need = least_common(size[a], size[b], similarity)
+        apart = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
+        i, j = np.nonzero((rank[a] < rank[b]) & (np.minimum(size[a], size[b]) >= need) & (apart <= size[a] + size[b] - 2 * need))
+        found[active[j[similar(words, start, size, heads[k + i], active[j], similarity)]]] = True
+        k += step
+        active = active[~found[active] & (rank[active] > rank[heads[min(k, held) - 1]])]
+        step = max(1, min(2 * step, (1 << 20) // max(len(active), 1)))
+    return found[looked_up:]
+
+
 def later_copies(group: pa.RecordBatch) -> np.ndarray:
     """Rows of lines whose word set an earlier line has too, told at their rarest words."""
     at = np.flatnonzero(np.asarray(group.column("place")) == 0)
@@ -138,6 +203,96 @@ def group_starts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(first, sizes), np.repeat(sizes, sizes)
 
 
+def group_blocks(texts: DataFrame, classes: np.ndarray, similarity: float, least_words: int) -> np.ndarray:
+    """By counter, how many blocks the groups of its words are cut into."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for rows, data, offsets in hashing.text_slices(batches, "text"):
+            lines = Lines(data, offsets, classes)
+            _, kept, _ = lines.distinct(least_words, np.asarray(rows.column("doc_id").fill_null(-(2**63))), np.asarray(rows.column("key")))
+            of, place = lines.prefixes(kept, similarity)
+            line = kept[of]
+            total += np.bincount(counter_of(lines.words[lines.start[line] + place]), lines.size[line] + LINE_WORDS, COUNTERS).astype(np.int64)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["counter", "n"])
+
+    sizes = texts.select("doc_id", "key", "text").mapInArrow(weigh, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    large = sizes.where(F.col("n") > BLOCK_WORDS).toArrow()
+    blocks = np.ones(COUNTERS, np.int32)
+    blocks[np.asarray(large["counter"])] = -(-np.asarray(large["n"]) // BLOCK_WORDS)
+    return blocks
+
+
+def lines_in_blocks(texts: DataFrame, classes: np.ndarray, blocks: np.ndarray, similarity: float, least_words: int) -> DataFrame:
+    """The lines of groups that are cut into blocks, with their word sets, once for each such group."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in hashing.text_slices(batches, "text"):
+            lines = Lines(data, offsets, classes)
+            key, doc_id = np.asarray(rows.column("key")), np.asarray(rows.column("doc_id").fill_null(-(2**63)))
+            _, kept, _ = lines.distinct(least_words, doc_id, key)
+            of, place = lines.prefixes(kept, similarity)
+            line = kept[of]
+            group = counter_of(lines.words[lines.start[line] + place])
+            line, group = line[blocks[group] > 1], group[blocks[group] > 1]
+            raw, start, end = lines.words.tobytes(), 8 * lines.start, 8 * (lines.start + lines.size)
+            piece = np.cumsum(lines.size[line]) // BLOCK_WORDS
+            for part in np.split(np.arange(len(line)), np.flatnonzero(np.diff(piece)) + 1):
+                i, n = line[part], blocks[group[part]]
+                block = repeats.spread(key[lines.doc[i]], lines.number[i]).view(np.uint64) % n.astype(np.uint64)
+                columns = [group[part].astype(np.int32), block.astype(np.int32), n, doc_id[lines.doc[i]], key[lines.doc[i]], lines.number[i].astype(np.int32)]
+                words = pa.array([raw[start[x] : end[x]] for x in i], pa.binary())
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), words], ["group", "block", "blocks", "doc_id", "key", "line", "words"])
+
+    return texts.select("doc_id", "key", "text").mapInArrow(deal, "group int, block int, blocks int, doc_id long, key long, line int, words binary")
+
+
+def repeated_in_blocks(lines: DataFrame, most: int, similarity: float) -> DataFrame:
+    """key, line of lines with a similar earlier line in their group, which has up to ``most`` blocks.
+
+    A line that has been found is looked up no more, but others are still compared with it.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hold each block, which comes first, while the lines looked up in it pass."""
+        held: list[pa.RecordBatch] = []
+        name = None
+        for batch in batches:
+            parts = [np.asarray(batch.column(c).cast(pa.int32())) for c in ("group", "block", "ahead")]
+            cuts = np.flatnonzero(np.r_[True, np.any([p[1:] != p[:-1] for p in parts], axis=0), True]) if batch.num_rows else []
+            for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+                group, block, ahead = (int(p[low]) for p in parts)
+                if name != (group, block):
+                    held, name = [], (group, block)
+                rows = batch.slice(low, high - low).select(["doc_id", "key", "line", "words"])
+                if not ahead:
+                    held.append(rows)
+                elif held:
+                    held = [pa.concat_batches(held)]
+                    found = have_earlier(pa.concat_batches([*held, rows]), held[0].num_rows, held[0].num_rows, similarity)
+                    yield rows.select(["key", "line"]).filter(pa.array(found))
+
+    def compare_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in whole_groups(batches, "name"):
+            first = np.flatnonzero(np.r_[True, np.diff(np.asarray(some.column("name"))) != 0, True])
+            for low, high in zip(first[:-1], first[1:], strict=True):
+                rows = some.slice(low, high - low)
+                yield rows.select(["key", "line"]).filter(pa.array(have_earlier(rows, rows.num_rows, 0, similarity)))
+
+    named = lines.withColumn("name", F.col("group").cast("long") * 2**32 + F.col("block")).drop("group", "block", "blocks")
+    found = named.repartition("name").sortWithinPartitions("name").mapInArrow(compare_own, "key long, line int")
+    gone, seen = staged(found.distinct(), "repeated"), 1
+    while seen < most:
+        cut = lines.where(F.col("blocks") > seen)
+        ahead = F.explode(F.sequence(F.lit(seen), F.least(F.col("blocks"), F.lit(REACH * seen)) - 1))
+        left = cut.join(gone, ["key", "line"], "left_anti").withColumn("ahead", ahead).withColumn("block", ((F.col("block") + F.col("ahead")) % F.col("blocks")).cast("int"))
+        both = cut.withColumn("ahead", F.lit(0)).unionByName(left.withColumn("ahead", F.lit(1))).drop("blocks")
+        found = both.repartition("group", "block").sortWithinPartitions("group", "block", "ahead").mapInArrow(compare, "key long, line int")
+        gone, seen = gone.unionByName(staged(found.distinct(), "repeated")), REACH * seen
+    return gone
+
+
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 1) -> DataFrame:
     """The documents without lines that are similar to an earlier line, with n_lines and n_removed.
 
@@ -151,23 +306,22 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
     texts = repeats.keyed(docs, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("rest"))
     counts = word_counts(texts)
     classes = np.minimum(2 * np.log2(np.maximum(counts, 1)), 63).astype(np.uint64)
+    blocks = group_blocks(texts, classes, similarity, least_words)
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per prefix word of each distinct line of a slice; one row for each later copy."""
+        """A row per prefix word of each distinct line of a slice, but for groups cut into blocks; one row for each later copy."""
         for rows, data, offsets in hashing.text_slices(batches, "text"):
             lines = Lines(data, offsets, classes)
-            some = np.flatnonzero(lines.size >= max(least_words, 1))
-            if not len(some):
-                continue
             key, doc_id = np.asarray(rows.column("key")), np.asarray(rows.column("doc_id").fill_null(-(2**63)))
+            whole, kept, copies = lines.distinct(least_words, doc_id, key)
+            if not len(kept):
+                continue
             full = np.flatnonzero(lines.size)
-            low, high, whole = np.zeros((3, len(lines.size)), np.uint64)
+            low, high = np.zeros((2, len(lines.size)), np.uint64)
             low[full], high[full] = sketches(lines.words, lines.start[full])
-            whole[full] = np.add.reduceat(hashing.mix(lines.words), lines.start[full])
-            order = some[np.lexsort((lines.number[some], doc_id[lines.doc[some]], whole[some]))]
-            copy = np.r_[False, whole[order[1:]] == whole[order[:-1]]]
-            kept, copies = np.sort(order[~copy]), order[copy]
             of, place = lines.prefixes(kept, similarity)
+            small = blocks[counter_of(lines.words[lines.start[kept[of]] + place])] == 1
+            of, place = of[small], place[small]
             line = np.r_[kept[of], copies]
             at = lines.start[kept[of]] + place
             place = np.r_[place, np.full(len(copies), -1)]
@@ -253,16 +407,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
                 head = first[active] + k
                 need = least_common(size[head], size[active], similarity)
                 try_ = np.flatnonzero(np.minimum(size[head], size[active]) >= need)
-                for low in range(0, len(try_), 20_000):
-                    part = try_[low : low + 20_000]
-                    ends = np.stack([head[part], active[part]], axis=1).ravel()
-                    length = size[ends]
-                    pair = np.repeat(np.arange(len(ends)) // 2, length)
-                    at = np.arange(len(pair)) - np.repeat(np.cumsum(length) - length, length) + np.repeat(offsets[ends], length)
-                    value = np.sort((pair.astype(np.uint64) << np.uint64(49)) | words[at])
-                    twice = value[1:][value[1:] == value[:-1]] >> np.uint64(49)
-                    common = np.bincount(twice.astype(np.int64), minlength=len(part))
-                    gone[active[part[common >= need[part]]]] = True
+                gone[active[try_[similar(words, offsets[:-1], size, head[try_], active[try_], similarity)]]] = True
                 k += 1
                 active = active[(rank[active] > k) & ~gone[active]]
             yield group.select(["key", "line"]).filter(pa.array(gone))
@@ -272,6 +417,9 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
     marked = found.groupBy("key").agg(F.collect_set(F.struct("line", "place")).alias("marked"))
     sets = repeats.with_lists(texts, marked).mapInArrow(word_sets, "word int, doc_id long, key long, line int, words binary")
     gone = sets.repartition("word").sortWithinPartitions("word", "doc_id", "line", "key").mapInArrow(later, "key long, line int")
+    if blocks.max() > 1:
+        lines = staged(lines_in_blocks(texts, classes, blocks, similarity, least_words), "lines")
+        gone = gone.unionByName(repeated_in_blocks(lines, int(blocks.max()), similarity))
     gone = gone.groupBy("key").agg(F.collect_set("line").alias("gone"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

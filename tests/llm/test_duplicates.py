@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 import plain
 import pytest
+from pyspark.sql import functions as F
 
 from dunwell.llm import byte_repeats, decontamination, line_dedup, near_duplicates, passages
 
@@ -39,6 +40,24 @@ def test_short_lines(spark):
     assert found == plain.without_repeated_lines(rows)
 
 
+def test_lines_of_one_template(spark, documents, corpus, monkeypatch):
+    """Groups too large for a task are compared in blocks of bounded size, with the same result."""
+    monkeypatch.setattr(line_dedup, "BLOCK_WORDS", 600)
+    monkeypatch.setattr(line_dedup, "REACH", 3)
+    rng = np.random.default_rng(4)
+    # Made-up notes of calls: one template with changing numbers, some of them changed in more places.
+    notes = [f"call {i} to the holder of this account was made at noon and ended {rng.choice(['well', 'badly', 'soon after that with no further word'])}" for i in range(600)]
+    rows = [*corpus, *((1000 + i, "\n".join(notes[i::100])) for i in range(100))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == plain.without_repeated_lines(rows)
+
+    texts, classes = line_dedup.repeats.keyed(docs), np.zeros(line_dedup.COUNTERS, np.uint64)
+    blocks = line_dedup.group_blocks(texts, classes, 0.8, 1)
+    lines = line_dedup.lines_in_blocks(texts.where("doc_id >= 1000"), classes, blocks, 0.8, 1)
+    held = lines.groupBy("group", "block").agg(F.sum(F.length("words") / 8).alias("n")).agg(F.max("n")).first()[0]
+    assert blocks.max() > 9 and 0 < held < 2 * 600
+
+
 def test_near_duplicates(documents, corpus):
     found = near_duplicates.near_duplicate_classes(documents).collect()
     assert {r.doc_id: r.class_id for r in found} == plain.near_duplicate_classes(corpus)
