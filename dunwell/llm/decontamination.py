@@ -9,6 +9,7 @@ long the document. What it finds is verified on the items' whole shingle sets.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +18,28 @@ from pyspark.sql import functions as F
 BLOCK_SHINGLES = 2_000_000
 
 
-def with_shingles(rows: DataFrame, width: int) -> DataFrame:
+def words_of(text: str) -> Column:
+    """Runs of letters and digits, in lower case."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def with_shingles(rows: DataFrame, width: int, shorter: Iterable[int] = ()) -> DataFrame:
     """``rows`` with the hashes of their text's distinct shingles of ``width`` words, in place of the text.
 
-    Words are runs of letters and digits, in lower case. A text of fewer words has one shingle of them all, or none.
+    A text of fewer words has one shingle of them all, or none. Shingles of the widths ``shorter`` are added.
     """
-    words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
     def shingles(words: Column) -> Column:
-        def shingle(at: Column) -> Column:
-            return F.xxhash64(*(F.get(words, at + k) for k in range(width)))
+        def of_width(n: int, otherwise: Column) -> Column:
+            every = F.transform(F.sequence(F.lit(0), F.size(words) - n), lambda at: F.xxhash64(*(F.get(words, at + k) for k in range(n))))
+            return F.when(F.size(words) >= n, every).otherwise(otherwise)
 
-        few = F.when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(F.array().cast("array<bigint>"))
-        return F.when(F.size(words) >= width, F.transform(F.sequence(F.lit(0), F.size(words) - width), shingle)).otherwise(few)
+        none = F.array().cast("array<bigint>")
+        few = F.when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(none)
+        return F.concat(of_width(width, few), *(of_width(n, none) for n in shorter))
 
     # The words are bound as a lambda's variable, so a text is split once and not for each of its shingles.
-    return rows.withColumn("shingles", F.array_distinct(F.transform(F.array(words), shingles)[0])).drop("text")
+    return rows.withColumn("shingles", F.array_distinct(F.transform(F.array(words_of("text")), shingles)[0])).drop("text")
 
 
 def signature(shingles: Column, threshold: float) -> Column:
@@ -45,14 +52,16 @@ def signature(shingles: Column, threshold: float) -> Column:
 def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """doc_id, item_id, containment: documents that hold at least ``threshold`` of an item's shingles.
 
+    An item of fewer than ``width`` words is contained where all its words follow each other.
     Repeated items or documents give one row; null ids are kept as null, null and empty texts match nothing. Other
     columns are ignored.
     """
-    items = with_shingles(items.select("item_id", "text").where("text is not null").distinct(), width).where(F.size("shingles") > 0)
+    items = items.select("item_id", "text", F.least(F.size(words_of("text")), F.lit(width)).alias("words")).where("text is not null").distinct()
+    items = with_shingles(items, width).where(F.size("shingles") > 0)
+    total, widths = items.agg(F.sum(F.size("shingles")), F.collect_set("words")).first()
     items = items.select("item_id", F.col("shingles").alias("item"), F.xxhash64("item_id", "shingles").alias("item_key"))
-    total = items.agg(F.sum(F.size("item"))).first()[0] or 0
-    blocks = max(1, math.ceil(total / BLOCK_SHINGLES))
-    texts = with_shingles(docs.select("doc_id", "text").where("text is not null"), width)
+    blocks = max(1, math.ceil((total or 0) / BLOCK_SHINGLES))
+    texts = with_shingles(docs.select("doc_id", "text").where("text is not null"), width, sorted({*widths} - {width}))
     found = None
     for block in range(blocks):
         part = items.where(F.pmod("item_key", F.lit(blocks)) == block)

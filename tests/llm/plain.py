@@ -101,12 +101,16 @@ def near_duplicate_classes(docs: list[tuple[int, str | None]], similarity: float
 
 
 def contained_items(docs: list[tuple[int, str | None]], items: list[tuple[int, str | None]], threshold: float = 0.8) -> dict[tuple[int, int], float]:
-    """(doc_id, item_id) -> share of the item's shingles that the document has, from ``threshold`` on."""
-    wanted = [(i, set(shingles(t))) for i, t in items]
+    """(doc_id, item_id) -> share of the item's shingles that the document has, from ``threshold`` on.
+
+    Items of fewer than 5 words have one shingle, of their own length.
+    """
+    wanted = [(i, set(shingles(t)), min(5, len(words(t)))) for i, t in items]
     out = {}
     for doc_id, text in docs:
-        own = set(shingles(text))
-        for item_id, item in wanted:
+        by_width = {width: set(shingles(text, width)) for width in {w for _, _, w in wanted if w}}
+        for item_id, item, width in wanted:
+            own = by_width.get(width, set())
             if item and len(item & own) >= threshold * len(item) - 1e-12:
                 out[doc_id, item_id] = max(out.get((doc_id, item_id), 0), len(item & own) / len(item))
     return out

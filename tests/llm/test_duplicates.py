@@ -95,6 +95,15 @@ def test_benchmark_items(spark, documents, corpus):
     assert len(found) == len({(r.doc_id, r.item_id) for r in found})
 
 
+def test_short_benchmark_items(spark):
+    """Items shorter than a shingle are found inside longer documents."""
+    docs = [(1, "they asked what is it and left without an answer"), (2, "What is it?"), (3, "it is what"), (4, "forty-two"), (5, "what is")]
+    items = [(1, "what is it"), (2, "Left"), (3, "forty two"), (4, "is it and left"), (5, "asked what is it and left")]
+    frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.containment for r in decontamination.contained_items(*frames).collect()}
+    assert found == {(1, 1): 1, (2, 1): 1, (1, 2): 1, (4, 3): 1, (1, 4): 1, (1, 5): 1} == plain.contained_items(docs, items)
+
+
 def test_benchmark_search_runs_no_python(spark, documents):
     items = spark.createDataFrame([(1, "some text to look for")], "item_id long, text string")
     plan = decontamination.contained_items(documents, items)._jdf.queryExecution().executedPlan().toString()
