@@ -72,17 +72,28 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
     return found.groupBy("doc_id", "label", "place").agg(F.min("text").alias("text"))
 
 
+def dictionary(sample: DataFrame, label: int, size: int, texts: int) -> bytes:
+    """Up to ``size`` bytes of blocks from all over at most ``texts`` texts of a class, picked by a hash."""
+    # The bytes are bound as a lambda's variable, so a text is converted once and not for each of its blocks.
+    cut = F.transform(
+        F.array(F.col("text").cast("binary")),
+        lambda data: F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.octet_length(data) - 1, F.lit(0)) / BLOCK).cast("int")), lambda i: F.struct(i.alias("at"), F.substring(data, i * BLOCK + 1, F.lit(BLOCK)).alias("data"))),
+    )[0]
+    blocks = sample.where(F.col("label") == label).select("doc_id", F.explode(cut).alias("block")).select("doc_id", "block.*")
+    # Only the last block of a text is short, so these are enough.
+    picked = blocks.orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at").limit(size // BLOCK + 1 + texts)
+    return b"\n".join(bytes(r["data"]) for r in picked.collect())[:size]
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1200, dictionary_bytes: int = 400_000) -> QualityModel:
     """Fit on the texts (doc_id, text) of at most ``per_class`` labelled ids (doc_id, label 0 or 1) of each class.
 
-    Half of them fill the dictionaries, each text with at most its first ``BLOCK`` bytes there; the rest, whole, set the
-    curve. Only the dictionaries' texts and the rest's features reach the driver. Rows with a null text or label are left
+    Half of them fill the dictionaries, with blocks from all over the texts; the rest, whole, set the curve. Only the
+    dictionaries' blocks and the rest's features reach the driver. Rows with a null text or label are left
     out. Where a class has no text for the dictionary or for the curve, the score is constant.
     """
     sample = staged(labelled_sample(docs, labels, per_class), "labelled")
-    start = F.substring(F.col("text").cast("binary"), 1, BLOCK)
-    texts = sample.where("place % 2 = 1").select("label", "place", start.alias("start")).orderBy("place", "doc_id").collect()
-    good, bad = (b"\n".join(bytes(r["start"]) for r in texts if r["label"] == k)[:dictionary_bytes] for k in (1, 0))
+    good, bad = (dictionary(sample.where("place % 2 = 1"), k, dictionary_bytes, per_class) for k in (1, 0))
 
     @F.pandas_udf("array<double>")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -119,6 +119,17 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert all(r.right >= 0.85 for r in right.collect())
 
 
+def test_quality_learns_from_whole_texts(spark):
+    """Made-up texts whose bad part starts late: it must be known as bad all the same."""
+    rng = np.random.default_rng(6)
+    clean, junk = ([f"{kind}{i}" for i in range(300)] for kind in ("plain", "win"))
+    rows = [(i, " ".join([*rng.choice(clean, 500), *rng.choice(clean if i % 2 else junk, 1500)]), i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = quality.fit_quality(docs, docs.select("doc_id", "label"), dictionary_bytes=50_000)
+    assert model.bad.count(b"win") > model.bad.count(b"plain") and b"win" not in model.good
+    assert max(len(model.good), len(model.bad)) <= 50_000
+
+
 def test_quality_of_odd_texts_and_without_labels(spark, documents):
     labels = spark.createDataFrame([(1, 1), (2, None), (None, 0), (1, 1)], "doc_id long, label int")
     scores = [r.score for r in documents.select(quality.quality_score("text", quality.fit_quality(documents, labels)).alias("score")).collect()]
