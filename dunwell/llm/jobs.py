@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunwell.llm import byte_repeats, decontamination, line_dedup, near_duplicates, packing, passages, quality, sharding, vector_search, warc
+from dunwell.llm import byte_repeats, centroids, decontamination, exact_duplicates, line_dedup, near_duplicates, packing, passages, quality, sharding, vector_search, warc
 from dunwell.session import work_folder
 
 SHARDS = 24
@@ -99,3 +99,13 @@ def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFram
     """Per document: its bytes, those removed as strings that occur elsewhere too, and a digest of what is left."""
     kept = byte_repeats.remove_repeated_bytes(_table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the smallest doc_id of those with the same text, blanks aside."""
+    return exact_duplicates.find_copies(_table(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The vectors of 64 components in eight clusters."""
+    return centroids.cluster_vectors(_table(spark, root, "embeddings"))
