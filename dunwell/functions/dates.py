@@ -60,6 +60,12 @@ def in_local_period(ts: str | Column, cfg) -> Column:
     return in_utc_range(ts, cfg.period_start_utc, cfg.period_end_utc)
 
 
+def floor_minutes(ts: str | Column, minutes: int) -> Column:
+    """The time rounded down to a multiple of so many minutes since the epoch."""
+    us = F.timestamp_diff("MICROSECOND", ntz(EPOCH), col(ts))
+    return F.timestamp_add("MICROSECOND", us - F.pmod(us, F.lit(minutes * 60_000_000)), ntz(EPOCH))
+
+
 def hour_bucket(local: str | Column) -> Column:
     """'hh:00 to hh+1:00' for the local hour; a NULL time falls into '23:00 to 24:00'."""
     h = F.coalesce(F.hour(col(local)), F.lit(23))

@@ -11,14 +11,15 @@ what they wrote, read back from the files.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dunwell.config import ReportConfig
-from dunwell.plans import accounts, calls, dialer, month_end, payments, warehouse
+from dunwell.plans import accounts, calls, debtors, dialer, month_end, payments, recovery, warehouse
 from dunwell.plans.registry import run_reports
 from dunwell.session import tune_for_reports, work_folder
-from dunwell.streaming.upsert import read_call_log_table, upsert_call_log
+from dunwell.streaming.upsert import call_log_runs, read_call_log_table, upsert_call_log
 from dunwell.sources.tables import Tables
 
 CONFIG = ReportConfig()
@@ -101,7 +102,8 @@ def call_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def agent_calls(spark: SparkSession, root: str) -> DataFrame:
-    return calls.agent_calls(tables_of(spark, root), CONFIG)
+    """Write the agents' calls of the period as files to a new folder and return them in order."""
+    return calls.write_agent_calls(spark, tables_of(spark, root), CONFIG, work_folder(spark, "agent-calls"), "parquet")
 
 
 def hourly_call_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -150,13 +152,23 @@ def call_log_daily_upsert(spark: SparkSession, root: str) -> DataFrame:
     picks up the later loads and replaces only the dates they touch; a third
     run finds nothing new. Returns the table.
     """
-    tables = tables_of(spark, root)
-    base = work_folder(spark, "call-log-table")
-    table, state = f"{base}/table", f"{base}/state"
-    upsert_call_log(spark, tables, CONFIG, table, state, loaded_until=CONFIG.late_cutoff)
-    upsert_call_log(spark, tables, CONFIG, table, state)
-    upsert_call_log(spark, tables, CONFIG, table, state)
-    return read_call_log_table(spark, table)
+    tables, folder = tables_of(spark, root), work_folder(spark, "call-log")
+    upsert_call_log(spark, tables, CONFIG, folder, loaded_before=CONFIG.late_cutoff + timedelta(microseconds=1))
+    upsert_call_log(spark, tables, CONFIG, folder)
+    upsert_call_log(spark, tables, CONFIG, folder)
+    return read_call_log_table(spark, folder)
+
+
+def call_log_day_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the call log day after day: a first run over all loads up to a week ago, one run for each day since, and a last one.
+
+    Returns the log of the runs. ``python -m dunwell.maintain call-log`` starts a single run on a lasting table.
+    """
+    tables, folder = tables_of(spark, root), work_folder(spark, "call-log")
+    today = datetime.combine(CONFIG.today, time())
+    for before in (*(today - timedelta(days=days) for days in range(7, -1, -1)), None):
+        upsert_call_log(spark, tables, CONFIG, folder, loaded_before=before)
+    return call_log_runs(spark, folder)
 
 
 def promise_to_pay_kept(spark: SparkSession, root: str) -> DataFrame:
@@ -222,6 +234,39 @@ def plan_status_summary(spark: SparkSession, root: str) -> DataFrame:
     return payments.plan_status_summary(tables_of(spark, root), CONFIG)
 
 
+def agency_collections(spark: SparkSession, root: str) -> DataFrame:
+    return recovery.agency_collections(tables_of(spark, root), CONFIG)
+
+
+def recovery_by_vintage(spark: SparkSession, root: str) -> DataFrame:
+    return recovery.recovery_by_vintage(tables_of(spark, root), CONFIG)
+
+
+def remaining_collections(spark: SparkSession, root: str) -> DataFrame:
+    return recovery.remaining_collections(tables_of(spark, root), CONFIG)
+
+
+def month_end_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return recovery.month_end_restatement(tables_of(spark, root), CONFIG)
+
+
+def plan_arrears(spark: SparkSession, root: str) -> DataFrame:
+    return recovery.plan_arrears(tables_of(spark, root), CONFIG)
+
+
+def dialer_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    return dialer.dialer_peak_load(tables_of(spark, root), CONFIG)
+
+
+def debtor_groups(spark: SparkSession, root: str) -> DataFrame:
+    return debtors.debtor_groups(tables_of(spark, root), CONFIG)
+
+
+def daily_call_list(spark: SparkSession, root: str) -> DataFrame:
+    """Write today's call list and the accounts without a usable number to a new folder; returns the list, sorted for dialling."""
+    return debtors.write_call_list(spark, tables_of(spark, root), CONFIG, work_folder(spark, "call-list"))
+
+
 # Month-end pack
 
 

@@ -54,21 +54,10 @@ def extreme_per_key(df: DataFrame, keys: list[str], ts: str, latest: bool = True
     return base.withColumn("__bound", bound).where(F.col(ts) == F.col("__bound")).drop("__bound")
 
 
-def earliest_allocations(allocations: DataFrame) -> DataFrame:
-    """Allocation rows at their transaction's earliest non-NULL created_at (ties kept)."""
-    return extreme_per_key(allocations, ["transaction_id"], "created_at", latest=False)
-
-
-def first_allocation(transactions: DataFrame, allocations: DataFrame) -> DataFrame:
-    """Each transaction with its earliest allocations; a transaction without one keeps one row of NULLs.
-
-    ``transactions`` needs only transaction_id; allocations are first cut down
-    to those transactions (the minimum is over all of a transaction's
-    allocations, and the semi join keeps all of them).
-    """
-    ids = transactions.select("transaction_id")
-    relevant = allocations.join(ids, "transaction_id", "left_semi")
-    return ids.join(earliest_allocations(relevant), "transaction_id", "left")
+def latest_version(versions: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """One row per key: ``columns`` of its version with the largest effective_start, found by a partial aggregate."""
+    newest = F.max(F.struct("effective_start", *columns)).alias("_newest")
+    return versions.where(F.col(key).isNotNull()).groupBy(key).agg(newest).select(key, *(F.col(f"_newest.`{c}`").alias(c) for c in columns))
 
 
 def holding_assignments(assignments: DataFrame) -> DataFrame:

@@ -2,19 +2,16 @@
 
 A payment transaction is booked to accounts through its allocations, and the
 reports use only the allocations made first (ties on time all kept). All
-steps are joins and partial aggregates keyed by transaction or account id;
-the earliest allocations are an aggregate joined back on (transaction, time),
-so even a transaction with very many allocations is spread over tasks.
+steps are keyed by transaction or account id, and read each table once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunwell.functions.dates import in_local_period
 from dunwell.functions.text import fold
-from dunwell.operators.history import earliest_allocations
 
 
 def payments_only(transactions: DataFrame) -> DataFrame:
@@ -31,30 +28,28 @@ def with_earliest_allocations(payments: DataFrame, allocations: DataFrame, how:
     """Each payment with its earliest allocations (ties kept).
 
     ``how='left'`` keeps a payment without a dated allocation as one row of
-    NULL allocation columns; ``'inner'`` drops it. Allocations are first cut
-    down to the payments' transactions with a semi join, so the minimum per
-    transaction is taken only where it is needed.
+    NULL allocation columns; ``'inner'`` drops it. Both tables are read once:
+    the earliest time is a window over the joined rows of a payment, which is
+    split into few shares.
     """
-    alloc = allocations.select(
+    alloc = allocations.where(F.col("created_at").isNotNull()).select(
         "transaction_id", "allocation_id", "account_id", "plan_id", "bank_account_id", "allocated_amount",
         F.col("created_at").alias("allocation_created_at"),
     )
-    relevant = alloc.join(payments.select("transaction_id"), "transaction_id", "left_semi")
-    first = earliest_allocations(relevant.withColumnRenamed("allocation_created_at", "created_at"))
-    first = first.withColumnRenamed("created_at", "allocation_created_at")
-    return payments.join(first, "transaction_id", how)
+    earliest = F.min("allocation_created_at").over(Window.partitionBy("transaction_id"))
+    rows = payments.join(alloc, "transaction_id", how).withColumn("_earliest", earliest)
+    return rows.where(F.col("allocation_created_at").eqNullSafe(F.col("_earliest"))).drop("_earliest")
 
 
 def credited_accounts(payments: DataFrame, allocations: DataFrame) -> DataFrame:
-    """(transaction, account) pairs: each payment credited once to each distinct account of its earliest allocations."""
-    pairs = with_earliest_allocations(payments.select("transaction_id"), allocations, "inner")
-    return pairs.where(F.col("account_id").isNotNull()).select("transaction_id", "account_id").distinct()
+    """The payments once for each distinct account of their earliest allocations, with its account_id."""
+    pairs = with_earliest_allocations(payments, allocations, "inner")
+    return pairs.where(F.col("account_id").isNotNull()).select(*payments.columns, "account_id").distinct()
 
 
 def payments_per_account(payments: DataFrame, allocations: DataFrame) -> DataFrame:
     """account_id -> payments (distinct transactions) and total_amount (each transaction once)."""
-    credited = credited_accounts(payments, allocations)
-    amounts = credited.join(payments.select("transaction_id", "amount"), "transaction_id", "inner")
-    return amounts.groupBy("account_id").agg(
+    credited = credited_accounts(payments.select("transaction_id", "amount"), allocations)
+    return credited.groupBy("account_id").agg(
         F.count("*").alias("payments"), F.sum("amount").alias("total_amount")
     )

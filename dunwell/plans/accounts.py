@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunwell.functions.dates import date_lit, local_date, local_ts, ntz, previous_business_day
@@ -48,11 +48,11 @@ def latest_plan_time(plans: DataFrame) -> DataFrame:
     )
 
 
-def _ageing_base(tables, cfg, columns: list[str]) -> DataFrame:
+def actioned_accounts(tables, cfg, columns: list[str]) -> DataFrame:
     """Live current accounts with the local dates of their latest call and plan and the last-action fields."""
     accounts = live_current_accounts(tables, ["stage", *columns])
     off = cfg.utc_offset_hours
-    calls = latest_call_time(tables.phone_call)
+    calls = tables.shared("latest_calls", lambda: latest_call_time(tables.phone_call))
     plans = latest_plan_time(tables.payment_plan)
     base = accounts.join(calls, "account_id", "left").join(plans, "account_id", "left")
     base = base.withColumn("_call_date", local_date("last_call_at", off)).withColumn(
@@ -66,35 +66,36 @@ def _ageing_base(tables, cfg, columns: list[str]) -> DataFrame:
 
 def account_ageing(tables, cfg) -> DataFrame:
     """Days since each live account was last called or given a plan, and its ageing bucket, as of cfg.today."""
-    return _ageing_base(tables, cfg, []).select(
+    return actioned_accounts(tables, cfg, []).select(
         "account_id", "stage", "last_action_date", "days_last_actioned", "last_action_date_bucket"
     )
 
 
 def ageing_bucket_counts(tables, cfg) -> DataFrame:
     """Live accounts per folded portfolio display name and last-action ageing bucket."""
-    base = _ageing_base(tables, cfg, [])
+    base = actioned_accounts(tables, cfg, [])
     return base.groupBy(fold("display_name").alias("_name"), "last_action_date_bucket").agg(
         F.min("display_name").alias("portfolio"), F.count("*").alias("accounts")
     ).select("portfolio", "last_action_date_bucket", "accounts")
 
 
-def _is_new_load(load_date, action_date, cfg):
+def is_new_load(load_date, action_date, cfg) -> Column:
     """Loaded on or after cfg.today - new_load_days with no action yet; a missing load date is not new."""
     threshold = date_lit(cfg.today - timedelta(days=cfg.new_load_days))
     return F.coalesce(F.to_date(col(load_date)) >= threshold, F.lit(False)) & col(action_date).isNull()
 
 
-def _batches(tables) -> DataFrame:
-    return tables.batch.select("batch_id", F.col("created_at").alias("batch_created_at"))
+def with_load_dates(accounts: DataFrame, tables, how: str = "left") -> DataFrame:
+    """The accounts with the time their batch was created, as batch_created_at."""
+    return accounts.join(tables.batch.select("batch_id", F.col("created_at").alias("batch_created_at")), "batch_id", how)
 
 
 def neglect_counts(tables, cfg) -> DataFrame:
     """Per live portfolio: accounts not called or not actioned recently, and new loads still untouched."""
-    base = _ageing_base(tables, cfg, ["batch_id"]).join(_batches(tables), "batch_id", "left")
+    base = with_load_dates(actioned_accounts(tables, cfg, ["batch_id"]), tables)
     called_days = days_or_never("_call_date", cfg)
     acted = F.col("days_last_actioned")
-    new_load = _is_new_load("batch_created_at", "last_action_date", cfg)
+    new_load = is_new_load("batch_created_at", "last_action_date", cfg)
     return base.groupBy(fold("display_name").alias("_name")).agg(
         F.min("display_name").alias("portfolio"),
         F.count("*").alias("accounts"),
@@ -108,7 +109,7 @@ def neglect_counts(tables, cfg) -> DataFrame:
 def call_recency(tables, cfg) -> DataFrame:
     """Per live account: last call in local time, its time of day, days since and the ageing bucket of that call."""
     accounts = live_current_accounts(tables, ["stage"])
-    base = accounts.join(latest_call_time(tables.phone_call), "account_id", "left")
+    base = accounts.join(tables.shared("latest_calls", lambda: latest_call_time(tables.phone_call)), "account_id", "left")
     local = local_ts("last_call_at", cfg.utc_offset_hours)
     return base.select(
         "account_id",
@@ -310,7 +311,7 @@ def account_breakdown(tables, cfg) -> DataFrame:
         "batch_id", "contact_id", "account_number", "card_number", "customer_name", "seller", "debt_amount",
         "principal", "outstanding_balance", "outstanding_principal", "stage", "written_off_at", "outsourcing",
     ]
-    accounts = live_current_accounts(tables, columns).join(_batches(tables), "batch_id", "inner")
+    accounts = with_load_dates(live_current_accounts(tables, columns), tables, "inner")
     calls = last_call(tables.phone_call)
     plans = plan_rollup(tables.payment_plan, current_rows(tables.account).select("account_id"))
     agency = holding_assignments(current_rows(tables.agency_assignment)).select(
@@ -355,7 +356,7 @@ def account_breakdown(tables, cfg) -> DataFrame:
         recency_bucket(action, "stage", cfg).alias("last_action_date_bucket"),
         yes_no(days_called > cfg.idle_short_days).alias("not_called_3_days"),
         yes_no(days_action > cfg.idle_short_days).alias("not_actioned_3_days"),
-        yes_no(_is_new_load("batch_created_at", action, cfg)).alias("new_load_not_called"),
+        yes_no(is_new_load("batch_created_at", action, cfg)).alias("new_load_not_called"),
         yes_no(days_action > cfg.idle_long_days).alias("not_actioned_30_days"),
         with_country_code(label, cfg).alias("agency_country_specific"),
         label.alias("agency"),

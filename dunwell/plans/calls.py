@@ -20,6 +20,7 @@ from dunwell.functions.rules import caller_type
 from dunwell.operators.calls import call_log as _call_log
 from dunwell.operators.calls import caller_filter, last_call, live_current_accounts
 
+AGENT_CALL_ORDER = ("call_made_date", "account_id", "call_made_time_bucket", "mediator")
 CALLS_FROM = datetime(2000, 1, 1)
 
 
@@ -37,7 +38,16 @@ def agent_calls(tables, cfg) -> DataFrame:
     """
     log = _call_log(tables, cfg)
     agents = log.where((F.col("business") == "Debt Purchase") & (F.col("called_by_flag") == "Agent"))
-    return agents.orderBy("call_made_date", "account_id", "call_made_time_bucket", "mediator")
+    return agents.orderBy(*AGENT_CALL_ORDER)
+
+
+def write_agent_calls(spark, tables, cfg, out_path: str, fmt: str = "csv") -> DataFrame:
+    """Write the agents' calls to a new folder, earlier dates in earlier files; returns them as written, in order."""
+    from dunwell.sources.sinks import export_report, read_report
+
+    report = agent_calls(tables, cfg)
+    export_report(report, out_path, fmt)
+    return read_report(spark, out_path, fmt, report.schema).orderBy(*AGENT_CALL_ORDER)
 
 
 def _labelled_period_calls(tables, cfg) -> DataFrame:
@@ -198,11 +208,14 @@ def clean_calls(calls: DataFrame) -> DataFrame:
 def write_clean_calls(spark, tables, out_path: str) -> dict:
     """Write the cleaned call table to a new folder and report input, output and removed row counts.
 
-    The counts come from Spark over the source and the written files.
+    The counts come from Spark over the source and the written files. They are also written beside the table, to a
+    folder of its name with ``-counts``.
     """
     from dunwell.sources.sinks import export_report
 
     export_report(clean_calls(tables.phone_call), out_path)
     rows_in = tables.phone_call.count()
     rows_out = spark.read.parquet(out_path).count()
-    return {"path": out_path, "input_rows": rows_in, "output_rows": rows_out, "removed_rows": rows_in - rows_out}
+    counts = {"path": out_path, "input_rows": rows_in, "output_rows": rows_out, "removed_rows": rows_in - rows_out}
+    spark.createDataFrame([counts]).coalesce(1).write.json(f"{out_path}-counts")
+    return counts

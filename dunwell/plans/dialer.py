@@ -7,9 +7,10 @@ membership becomes a per-call weight instead of a pair-producing join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dunwell.functions.dates import floor_minutes
 from dunwell.functions.text import fold
 from dunwell.operators.dialer import (
     connected_call_rows,
@@ -126,7 +127,39 @@ def dial_list_overlap(tables, cfg) -> DataFrame:
     )
 
 
+# Calls are counted in slices of an hour, so a busy hour is worked on by several tasks.
+SLICE_MINUTES = 10
+
+
+def dialer_peak_load(tables, cfg) -> DataFrame:
+    """Per UTC hour: the most lines occupied at once, the first instant with that many, and the average number.
+
+    A call occupies its line from placed_at until just before disconnected_at. Each call is cut at the borders of the slices
+    it touches; within a slice, lines taken and freed are summed per instant and added up in order.
+    """
+    width = F.expr(f"INTERVAL {SLICE_MINUTES} MINUTES")
+    placed, freed = F.col("placed_at"), F.col("disconnected_at")
+    last = F.timestamp_add("MICROSECOND", F.lit(-1), freed)
+    slices = F.sequence(floor_minutes(placed, SLICE_MINUTES), floor_minutes(last, SLICE_MINUTES), width)
+    parts = tables.dialer_call.where(freed > placed).select(placed, freed, F.explode(slices).alias("slice"))
+    parts = parts.select("slice", F.greatest("placed_at", "slice").alias("start"), F.least("disconnected_at", F.col("slice") + width).alias("end"))
+    time = F.timestamp_diff("MICROSECOND", F.col("start"), F.col("end"))
+    taken = F.struct(F.col("start").alias("at"), F.lit(1).alias("lines"), time.alias("time"))
+    given_back = F.struct(F.col("end").alias("at"), F.lit(-1).alias("lines"), F.lit(0).cast("long").alias("time"))
+    changes = parts.select("slice", F.explode(F.array(taken, given_back)).alias("c")).groupBy("slice", F.col("c.at").alias("at")).agg(
+        F.sum("c.lines").alias("lines"), F.sum("c.time").alias("time")
+    )
+    busy = changes.withColumn("busy", F.sum("lines").over(Window.partitionBy("slice").orderBy("at")))
+    per_slice = busy.groupBy("slice").agg(F.max("busy").alias("peak"), F.min_by("at", F.struct(-F.col("busy"), "at")).alias("at"), F.sum("time").alias("time"))
+    return per_slice.groupBy(floor_minutes("slice", 60).alias("hour")).agg(
+        F.max("peak").alias("peak_calls"),
+        F.min_by("at", F.struct(-F.col("peak"), "at")).alias("peak_at"),
+        (F.sum("time") / F.lit(3_600_000_000)).alias("average_calls"),
+    )
+
+
 __all__ = [
+    "dialer_peak_load",
     "connected_calls", "talk_time", "talk_time_all_portfolios", "dialer_connect_rate", "talk_time_quantiles",
     "wrapup_code_mix", "dial_list_overlap", "is_connected_direct",
 ]

@@ -46,6 +46,10 @@ def purchased_ledger(tables, cfg) -> DataFrame:
     (servicing names and missing reporting names stay). Whole-row duplicates
     of this narrower projection are removed.
     """
+    return tables.shared("purchased_ledger", lambda: _purchased_rows(tables, cfg))
+
+
+def _purchased_rows(tables, cfg) -> DataFrame:
     accounts = as_of(tables.account, cfg.snapshot_instant)
     ports = ledger_portfolios(tables.portfolio).join(
         purchased_portfolios(tables.portfolio).select("portfolio_id"), "portfolio_id", "left_semi"
@@ -79,7 +83,8 @@ def snapshot_accounts(tables, cfg) -> DataFrame:
 
 def account_snapshot(tables, cfg, ledger: DataFrame | None = None) -> DataFrame:
     """Purchased-portfolio accounts at month end with the agency then holding them and the month's payments."""
-    ledger = purchased_ledger(tables, cfg) if ledger is None else ledger
+    if ledger is None:
+        return tables.shared("account_snapshot", lambda: account_snapshot(tables, cfg, purchased_ledger(tables, cfg)))
     totals = payments_by_account(ledger).withColumn("_paid", F.lit(True))
     rows = snapshot_accounts(tables, cfg).join(totals, "account_id", "left")
     return rows.select(

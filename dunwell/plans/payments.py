@@ -142,7 +142,7 @@ def unlinked_payments(tables, cfg) -> DataFrame:
 def settlement_flags(tables, cfg) -> DataFrame:
     """Per period payment and current version of each credited account: does it settle the account."""
     pays = period_payments(tables.payment_transaction, cfg).select("transaction_id", "amount")
-    credited = credited_accounts(pays, tables.payment_allocation).join(pays, "transaction_id")
+    credited = credited_accounts(pays, tables.payment_allocation)
     accounts = current_rows(tables.account).select("account_id", "outstanding_balance")
     rows = credited.join(accounts, "account_id", "inner")
     return rows.select(
@@ -217,7 +217,7 @@ def promise_to_pay_kept(tables, cfg) -> DataFrame:
         tables.payment_transaction.where(in_utc_range("posted_at", cfg.period_start_utc, cfg.period_end_utc + window))
     )
     pays = pays.select("transaction_id", "amount", local_date("posted_at", off).alias("posting_date"))
-    credited = credited_accounts(pays, tables.payment_allocation).join(pays, "transaction_id")
+    credited = credited_accounts(pays, tables.payment_allocation)
     # Each promise is expanded to the posting dates that would keep it (a fixed number per
     # promise), and matched on (account, date): no promise is paired with an account's other payments.
     candidates = promises.select(
@@ -310,6 +310,10 @@ def collections_ledger_rows(tables, cfg) -> DataFrame:
     Accounts are the current versions; portfolios those the ledgers keep. The
     agency is the current holding placement. Whole-row duplicates are removed.
     """
+    return tables.shared("collections_ledger", lambda: _collections_rows(tables, cfg))
+
+
+def _collections_rows(tables, cfg) -> DataFrame:
     rows = ledger_rows(tables, cfg, current_rows(tables.account), ledger_portfolios(tables.portfolio))
     rows = rows.join(_bank_codes(tables), "bank_account_id", "left")
     agency = holding_assignments(current_rows(tables.agency_assignment)).select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dunwell.plans import accounts, calls, dialer, month_end, payments, warehouse
+from dunwell.plans import accounts, calls, debtors, dialer, month_end, payments, recovery, warehouse
 
 # name -> plan function of (tables, config); the stream and upsert jobs are not listed.
 REPORTS = {
@@ -46,6 +46,14 @@ REPORTS = {
     "payment_channel_mix": payments.payment_channel_mix,
     "portfolio_recovery": payments.portfolio_recovery,
     "plan_status_summary": payments.plan_status_summary,
+    "agency_collections": recovery.agency_collections,
+    "recovery_by_vintage": recovery.recovery_by_vintage,
+    "remaining_collections": recovery.remaining_collections,
+    "month_end_restatement": recovery.month_end_restatement,
+    "plan_arrears": recovery.plan_arrears,
+    "debtor_groups": debtors.debtor_groups,
+    "daily_call_list": debtors.daily_call_list,
+    "accounts_without_number": debtors.accounts_without_number,
     "purchased_ledger": month_end.purchased_ledger,
     "account_snapshot": month_end.account_snapshot,
     "monthly_performance": month_end.monthly_performance,
@@ -59,6 +67,7 @@ REPORTS = {
     "dialer_connect_rate": dialer.dialer_connect_rate,
     "talk_time_quantiles": dialer.talk_time_quantiles,
     "wrapup_code_mix": dialer.wrapup_code_mix,
+    "dialer_peak_load": dialer.dialer_peak_load,
     "dial_list_overlap": dialer.dial_list_overlap,
     "table_freshness": warehouse.table_freshness,
     "input_quality_report": warehouse.input_quality_report,
@@ -75,7 +84,8 @@ def run_reports(spark, tables, cfg, out_root: str, names=None, fmt: str = "parqu
     Reports are independent Spark jobs; ``parallel`` of them are submitted at
     once from a thread pool, so small reports fill executors that one large
     report leaves idle. The input tables are loaded and schema-checked once,
-    before any report starts. Returns one row per report with its folder and
+    before any report starts, and what several reports build on (both ledgers,
+    the account snapshot, the latest calls) is computed once. Returns one row per report with its folder and
     row count, counted by Spark over the written files.
     """
     from concurrent.futures import ThreadPoolExecutor
@@ -90,6 +100,8 @@ def run_reports(spark, tables, cfg, out_root: str, names=None, fmt: str = "parqu
         for table in SCHEMAS:
             tables[table]
 
+    tables = tables.sharing()
+
     def write(name: str) -> str:
         return export_report(REPORTS[name](tables, cfg), f"{root}/{name}", fmt)
 

@@ -13,3 +13,11 @@ UNION ALL
 SELECT 'phone_call' AS table_name, max(effective_start) AS last_loaded_at FROM phone_call
 UNION ALL
 SELECT 'portfolio' AS table_name, max(effective_start) AS last_loaded_at FROM portfolio
+UNION ALL
+SELECT 'contact' AS table_name, max(effective_start) AS last_loaded_at FROM contact
+UNION ALL
+SELECT 'email' AS table_name, max(effective_start) AS last_loaded_at FROM email
+UNION ALL
+SELECT 'phone' AS table_name, max(effective_start) AS last_loaded_at FROM phone
+UNION ALL
+SELECT 'task' AS table_name, max(effective_start) AS last_loaded_at FROM task

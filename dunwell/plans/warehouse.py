@@ -18,15 +18,20 @@ from dunwell.operators.portfolios import (
     live_portfolios as _live,
     purchased_portfolios as _purchased,
 )
-from dunwell.sources.schemas import SCHEMAS
 
 # Tables whose load times the freshness check reports; the first two are versioned.
 FRESHNESS_TABLES = (
-    "account", "agency_assignment", "batch", "payment_allocation", "payment_plan", "payment_transaction",
-    "phone_call", "portfolio",
+    "account", "agency_assignment", "batch", "contact", "email", "payment_allocation", "payment_plan",
+    "payment_transaction", "phone", "phone_call", "portfolio", "task",
 )
 VERSIONED = ("account", "agency_assignment")
 
+# Tables that the call, payment and dialer reports read, in the order of the quality report.
+CHECKED_TABLES = (
+    "portfolio", "ref_code", "batch", "account", "phone_call", "payment_plan", "agency_assignment",
+    "payment_transaction", "payment_allocation", "dialer_call", "dial_list", "interaction",
+)
+
 # Foreign keys checked by dangling_references: (child, column, parent, column, parent code_set or None).
 RELATIONS = (
     ("phone_call", "account_id", "account", "account_id", None),
@@ -94,7 +99,7 @@ def quality_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def input_quality_report(tables, cfg, names=tuple(SCHEMAS)) -> DataFrame:
+def input_quality_report(tables, cfg, names=CHECKED_TABLES) -> DataFrame:
     """Per input table: rows, rows with a NULL first column, and rows repeating an earlier one exactly.
 
     Tables are loaded through the checked loader, so a stored schema that

@@ -70,6 +70,16 @@ SCHEMAS: dict[str, StructType] = {
         ("call_id", _L), ("site_id", _I), ("direction", _I), ("connected_ms", _I),
         ("wrapups", ArrayType(_struct(("wrapup_category", _S), ("wrapup_code", _S)), True)),
     ),
+    "contact": _struct(("contact_id", _L), ("city", _S), ("language", _S), ("created_at", _T), ("effective_start", _T)),
+    "phone": _struct(
+        ("phone_id", _L), ("contact_id", _L), ("phone_number", _S), ("phone_type", _S), ("is_valid", _S),
+        ("effective_start", _T),
+    ),
+    "email": _struct(("email_id", _L), ("contact_id", _L), ("address", _S), ("effective_start", _T)),
+    "task": _struct(
+        ("task_id", _L), ("account_id", _L), ("subject", _S), ("status", _S), ("owner", _S), ("due_at", _T),
+        ("completed_at", _T), ("effective_start", _T),
+    ),
 }
 
 # Row-count growth: these two are fixed-size dimensions, every other table grows with the business.

@@ -4,6 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dunwell.session import work_folder
+
+
+def staged(rows: DataFrame, name: str) -> DataFrame:
+    """Write the rows to a new folder that every executor can reach and read them back.
+
+    Later jobs then neither repeat the work nor lose it with an executor.
+    """
+    folder = work_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
 
 def export_report(
     df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None, mode: str = "errorifexists"

@@ -8,10 +8,13 @@ a missing column or a changed type fails loudly instead of giving wrong rows.
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from dunwell.sources.schemas import SCHEMAS
+from dunwell.sources.sinks import staged
 
 
 class SchemaMismatch(ValueError):
@@ -71,6 +74,8 @@ class Tables:
         self.root = root
         self.check = check
         self._frames: dict[str, DataFrame] = {}
+        self._shared: dict[str, DataFrame] | None = None
+        self._lock = Lock()
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -87,6 +92,26 @@ class Tables:
             self._frames[name] = load_table(self.spark, self.root, name, self.check)
         return self._frames[name]
 
+    def sharing(self) -> "Tables":
+        """The same tables, for a run of several reports: each result they share is then written once and read back."""
+        t = Tables(self.spark, self.root, self.check)
+        t._frames.update(self._frames)
+        t._shared = {}
+        return t
+
+    def shared(self, name: str, build) -> DataFrame:
+        """The result of ``build()``, kept under ``name`` if these tables are ``sharing``; else just planned."""
+        if self._shared is None:
+            return build()
+        with self._lock:
+            wait = self._shared.setdefault(name, Lock())
+        if isinstance(wait, DataFrame):
+            return wait
+        with wait:
+            if self._shared[name] is wait:
+                self._shared[name] = staged(build(), f"shared-{name}")
+            return self._shared[name]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

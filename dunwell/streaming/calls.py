@@ -12,7 +12,7 @@ Both keep their de-duplication state in the checkpoint, so a call loaded
 again in a later batch, or a restart after a failure, counts nothing twice.
 Each aggregate is small (one row per local hour of the calendar, bounded by
 the time span, not by the data), so it is written in complete mode: every
-batch replaces the result folder with the whole current table.
+batch publishes the whole current table.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dunwell.functions.dates import hour_bucket, local_ts
 from dunwell.sources.schemas import SCHEMAS
-from dunwell.streaming.runner import file_stream, replace_each_batch, run_until_caught_up, use_scalable_state_store
+from dunwell.streaming.runner import file_stream, latest_result, publish_each_batch, run_until_caught_up, use_scalable_state_store
 
 KEYS = ["call_date", "time_bucket"]
 
@@ -60,11 +60,11 @@ def call_activity_stream(
     queries = [
         call_counts(stream, offset_hours)
         .writeStream.outputMode("complete")
-        .foreachBatch(replace_each_batch(f"{root}/calls"))
+        .foreachBatch(publish_each_batch(f"{root}/calls"))
         .option("checkpointLocation", f"{root}/checkpoints/calls"),
         account_counts(stream, offset_hours)
         .writeStream.outputMode("complete")
-        .foreachBatch(replace_each_batch(f"{root}/accounts"))
+        .foreachBatch(publish_each_batch(f"{root}/accounts"))
         .option("checkpointLocation", f"{root}/checkpoints/accounts"),
     ]
     run_until_caught_up(queries)
@@ -74,8 +74,8 @@ def call_activity_stream(
 def current_call_activity(spark: SparkSession, work_dir: str) -> DataFrame:
     """The live table as last written: calls joined with accounts (0 where no call had an account)."""
     root = work_dir.rstrip("/")
-    calls = spark.read.parquet(f"{root}/calls")
-    accounts = spark.read.parquet(f"{root}/accounts")
+    calls = latest_result(spark, f"{root}/calls")
+    accounts = latest_result(spark, f"{root}/accounts")
     return calls.join(accounts, KEYS, "left").select(
         *KEYS, "calls", F.coalesce("accounts", F.lit(0)).cast("long").alias("accounts")
     )

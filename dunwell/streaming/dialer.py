@@ -21,7 +21,7 @@ from dunwell.functions.text import fold
 from dunwell.operators.dialer import connected_call_rows, list_pair_weights, qualifying_interactions
 from dunwell.sources.sinks import export_report
 from dunwell.sources.schemas import SCHEMAS
-from dunwell.streaming.runner import file_stream, replace_each_batch, run_until_caught_up
+from dunwell.streaming.runner import file_stream, latest_result, publish_each_batch, run_until_caught_up
 
 
 def talk_time_aggregate(rows: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def talk_time_stream(
     rows = connected_call_rows(stream.join(weights, "list_key", "inner"), talk, tables.ref_code, cfg, ("weight",))
     writer = (
         talk_time_aggregate(rows).writeStream.outputMode("complete")
-        .foreachBatch(replace_each_batch(f"{root}/talk_time"))
+        .foreachBatch(publish_each_batch(f"{root}/talk_time"))
         .option("checkpointLocation", f"{root}/checkpoints/talk_time")
     )
     run_until_caught_up([writer])
@@ -71,6 +71,6 @@ def talk_time_stream(
 
 
 def current_talk_time(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir.rstrip('/')}/talk_time").select(
+    return latest_result(spark, f"{work_dir.rstrip('/')}/talk_time").select(
         "call_date", "wrapup_code", "cnt_connected_all", "talk_sec"
     )

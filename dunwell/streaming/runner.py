@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,22 +22,26 @@ def use_scalable_state_store(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
 
 
-def replace_each_batch(path: str, partition_by: list[str] | None = None):
-    """foreachBatch writer for complete mode: each batch replaces ``path`` with the whole current result.
+def publish_each_batch(path: str):
+    """foreachBatch writer for complete mode: each batch adds the whole current result to ``path`` as a folder of its own.
 
-    Replaying a batch after a failure writes the same rows again, so the
-    result is exactly-once although foreachBatch itself is at-least-once.
+    The result is bounded by the calendar and written as one file, which appears at once, so a reader finds either
+    the whole result or the one before. Replaying a batch after a failure adds the same result again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        writer = batch.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        batch.coalesce(1).write.parquet(f"{path}/version={batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     return write
 
 
+def latest_result(spark: SparkSession, path: str) -> DataFrame:
+    """What the last finished batch published under ``path``."""
+    versions = spark.read.parquet(path)
+    last = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == last).drop("version")
+
+
 def file_stream(spark: SparkSession, schema, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file stream over a landing folder, read with the declared schema.
 

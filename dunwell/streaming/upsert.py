@@ -1,13 +1,10 @@
-"""The call log kept as a table partitioned by local call date, maintained incrementally.
+"""The call log kept as a lasting table, partitioned by local call date and brought up to date by separate runs.
 
-Each run reads only the call rows loaded after the previous run's high-water
-mark, finds the local call dates they touch, recomputes the call log of those
-dates from all call rows of the date, and replaces exactly those partitions
-(dynamic partition overwrite). A touched date whose recomputed log is empty
-(its accounts or portfolio stopped qualifying) is overwritten with an empty
-partition, so no stale rows survive. The mark is written after the data, so a
-run stopped in between is simply redone by the next run: replacing a partition
-twice gives the same table. A run with no new loads changes nothing.
+Each run reads only the call rows loaded since the previous run, finds the local call dates they touch, recomputes the call
+log of those dates from all call rows of the date, and publishes the new files together with the dates they replace. A touched
+date whose recomputed log is empty is left without rows. Files of earlier runs stay as they are, so readers always see the
+table as the last finished run left it, and a run stopped on the way is simply started again. The log of runs tells
+what each one loaded and changed.
 
 The set of touched dates is taken to the driver: it is bounded by the
 calendar (one entry per day of the time span), not by the data.
@@ -15,39 +12,21 @@ calendar (one entry per day of the time span), not by the data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dunwell.functions.dates import local_date, ntz
 from dunwell.operators.calls import CALL_LOG_COLUMNS, call_log
+from dunwell.sources.run_log import RunLog
 from dunwell.sources.tables import Tables
 
+CALL_LOG_SCHEMA = ", ".join(f"{c} {'bigint' if c == 'account_id' else 'date' if c in ('call_made_date', 'call_made_month') else 'string'}" for c in CALL_LOG_COLUMNS)
 
-@dataclass(frozen=True)
-class UpsertResult:
-    touched_dates: tuple[date, ...]
-    new_rows: int
-    high_water_mark: datetime | None
-
-
-def read_mark(spark: SparkSession, state_path: str) -> datetime | None:
-    """The high-water mark of the last committed run, or None before the first run."""
-    try:
-        marks = spark.read.schema("high_water_mark timestamp_ntz").json(state_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return marks.agg(F.max("high_water_mark")).first()[0]
-
-
-def write_mark(spark: SparkSession, state_path: str, mark: datetime) -> None:
-    """Add the mark to those of earlier runs, so a stop during the write leaves the last one in force."""
-    spark.createDataFrame([(mark,)], "high_water_mark timestamp_ntz").coalesce(1).write.mode("append").json(state_path)
+# What a run records: it covers loads before this instant; loaded_rows and the dates they touch; the rows that each
+# date has now (dates without rows are left out); and the rows of the whole table after the run.
+RUN_FIELDS = "loaded_before timestamp_ntz, loaded_rows long, dates array<date>, filled map<date, long>, table_rows long"
 
 
 def _utc_bounds(dates: list[date], offset_hours: int) -> tuple[datetime, datetime]:
@@ -56,62 +35,65 @@ def _utc_bounds(dates: list[date], offset_hours: int) -> tuple[datetime, datetim
     return lo, hi
 
 
-def upsert_call_log(
-    spark: SparkSession, tables: Tables, cfg, table_path: str, state_path: str, loaded_until: datetime | None = None
-) -> UpsertResult:
-    """Bring the partitioned call-log table at table_path up to date.
+def _partitions(runs: list[Row]) -> dict[date, tuple[str, int]]:
+    """date -> files and rows of the last run that wrote it."""
+    current = {}
+    for run in runs:
+        for day in run.dates:
+            current.pop(day, None)
+            if day in run.filled:
+                current[day] = (f"{run.data}/call_made_date={day.isoformat()}", run.filled[day])
+    return current
+
+
+def upsert_call_log(spark: SparkSession, tables: Tables, cfg, folder: str, loaded_before: datetime | None = None) -> Row:
+    """Bring the call-log table in ``folder`` up to date with the calls loaded before an instant, and return the run's record.
 
-    ``loaded_until`` replays the source as it stood at that load time (rows
-    with a later effective_start are not yet visible); None means everything.
+    Without ``loaded_before`` the run takes everything there is. One that is already covered changes nothing and returns
+    the record of the run that covered it; a run without new calls is recorded too.
     """
+    log = RunLog(spark, folder, RUN_FIELDS)
+    runs = log.runs()
+    since = max((run.loaded_before for run in runs if run.loaded_before), default=None)
+    if loaded_before and since and loaded_before <= since:
+        return next(run for run in runs if run.loaded_before and run.loaded_before >= loaded_before)
     calls = tables.phone_call
-    if loaded_until is not None:
-        calls = calls.where(F.col("effective_start") <= ntz(loaded_until))
-    mark = read_mark(spark, state_path)
-    new = calls if mark is None else calls.where(F.col("effective_start") > ntz(mark))
+    if loaded_before:
+        calls = calls.where(F.col("effective_start") < ntz(loaded_before))
+    new = calls if since is None else calls.where(F.col("effective_start") >= ntz(since))
     off = cfg.utc_offset_hours
-    summary = new.agg(
-        F.count("*").alias("rows"),
-        F.max("effective_start").alias("mark"),
-        F.collect_set(local_date("created_at", off)).alias("dates"),
-    ).collect()[0]
-    if summary["rows"] == 0:
-        return UpsertResult((), 0, mark)
-    dates = sorted(summary["dates"])
-    lo, hi = _utc_bounds(dates, off)
-    touched = calls.where((F.col("created_at") >= ntz(lo)) & (F.col("created_at") < ntz(hi))).where(
-        local_date("created_at", off).isin(dates)
-    )
-    log = call_log(tables, cfg, calls=touched, period=False)
-    # Range partitioning on (date, account) gives each task a run of whole dates, or a slice of a
-    # busy date, so files per date stay few without sending any date to a single task.
-    log = log.repartitionByRange("call_made_date", "account_id")
-    # The dates actually written are observed during the write itself, so no second pass over the log.
-    written = Observation("written_dates")
-    log = log.observe(written, F.collect_set("call_made_date").alias("dates"))
-    log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("call_made_date").parquet(
-        table_path
-    )
-    _empty_stale_dates(spark, table_path, sorted(set(dates) - set(written.get["dates"] or [])), log.schema)
-    write_mark(spark, state_path, summary["mark"])
-    return UpsertResult(tuple(dates), summary["rows"], summary["mark"])
-
-
-def _empty_stale_dates(spark: SparkSession, table_path: str, emptied: list[date], schema) -> None:
-    """Overwrite the partitions of touched dates that no longer hold any call-log row with an empty partition."""
-    if not emptied:
-        return
-    try:
-        table = spark.read.parquet(table_path)
-    except AnalysisException:
-        return  # no partition was ever written, so none can be stale
-    # Partition pruning: only the listed dates' folders are read, and no data columns.
-    present = [r[0] for r in table.where(F.col("call_made_date").isin(emptied)).select("call_made_date").distinct().collect()]
-    empty = spark.createDataFrame([], schema).drop("call_made_date")
-    for d in sorted(present):
-        empty.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/call_made_date={d.isoformat()}")
-
-
-def read_call_log_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The maintained call log with its columns in report order."""
-    return spark.read.parquet(table_path).select(*CALL_LOG_COLUMNS)
+    rows, last, dates = new.agg(
+        F.count("*"), F.max("effective_start"), F.collect_set(local_date("created_at", off))
+    ).first()
+    loaded_before = loaded_before or (last + timedelta(microseconds=1) if last else since)
+    data, filled = None, {}
+    if dates:
+        lo, hi = _utc_bounds(dates, off)
+        touched = calls.where((F.col("created_at") >= ntz(lo)) & (F.col("created_at") < ntz(hi))).where(
+            local_date("created_at", off).isin(dates)
+        )
+        # Range partitioning on (date, account) gives each task a run of whole dates, or a slice of a
+        # busy date, so files per date stay few without sending any date to a single task.
+        rewritten = call_log(tables, cfg, calls=touched, period=False).repartitionByRange("call_made_date", "account_id")
+        data = log.new_data()
+        rewritten.write.partitionBy("call_made_date").parquet(f"{log.folder}/data/{data}")
+        written = spark.read.schema(CALL_LOG_SCHEMA).parquet(f"{log.folder}/data/{data}")
+        filled = {r[0]: r[1] for r in written.groupBy("call_made_date").count().collect()}
+    kept = {day: n for day, (_, n) in _partitions(runs).items() if day not in dates}
+    return log.publish(data, loaded_before, rows, sorted(dates), filled, sum(kept.values()) + sum(filled.values()))
+
+
+def read_call_log_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The maintained call log as its last finished run left it, with its columns in report order."""
+    log = RunLog(spark, folder, RUN_FIELDS)
+    paths = [f"{log.folder}/data/{path}" for path, _ in _partitions(log.runs()).values()]
+    if not paths:
+        return spark.createDataFrame([], CALL_LOG_SCHEMA)
+    table = spark.read.option("basePath", f"{log.folder}/data").schema(f"{CALL_LOG_SCHEMA}, run string").parquet(*paths)
+    return table.select(*CALL_LOG_COLUMNS)
+
+
+def call_log_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per finished run: rows loaded since the run before, call dates they touch, and rows in the table after it."""
+    runs = [(r.run_no, r.loaded_rows, len(r.dates), r.table_rows) for r in RunLog(spark, folder, RUN_FIELDS).runs()]
+    return spark.createDataFrame(runs, "run_no int, loaded_rows long, touched_dates long, table_rows long")

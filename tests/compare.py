@@ -18,6 +18,7 @@ def sf_dir(name: str) -> str:
 TABLES = (
     "portfolio", "ref_code", "batch", "account", "phone_call", "payment_plan", "agency_assignment",
     "payment_transaction", "payment_allocation", "dialer_call", "dial_list", "interaction",
+    "contact", "phone", "email", "task",
 )
 
 

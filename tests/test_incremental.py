@@ -2,7 +2,7 @@
 
 import os
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -10,12 +10,15 @@ from dunwell import jobs
 from dunwell.config import ReportConfig
 from dunwell.plans.calls import write_clean_calls
 from dunwell.plans import report_sql
+from dunwell.sources.run_log import RunLog
 from dunwell.sources.tables import Tables
-from dunwell.streaming.upsert import read_call_log_table, upsert_call_log
+from dunwell.streaming.account_history import apply_extract, read_history
+from dunwell.streaming.upsert import call_log_runs, read_call_log_table, upsert_call_log
 
 from compare import diff, duck, sf_dir
 
 CUTOFF = datetime(2026, 2, 1, 6, 0, 0)
+AFTER_CUTOFF = CUTOFF + timedelta(microseconds=1)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -28,43 +31,45 @@ def test_upsert_runs_converge_to_full_call_log(spark, dataset):
     root, con = dataset
     tables = Tables(spark, root)
     cfg = ReportConfig()
-    base = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
-    table, state = os.path.join(base, "table"), os.path.join(base, "state")
+    table = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
     full_sql = report_sql("call_log_daily_upsert")
 
-    first = upsert_call_log(spark, tables, cfg, table, state, loaded_until=CUTOFF)
-    assert first.new_rows > 0
+    first = upsert_call_log(spark, tables, cfg, table, AFTER_CUTOFF)
+    assert first.loaded_rows > 0
     early_sql = full_sql.replace("FROM phone_call pc", f"FROM (SELECT * FROM phone_call WHERE effective_start <= TIMESTAMP '{CUTOFF}') pc")
     assert diff(read_call_log_table(spark, table), con, early_sql) == ""
 
-    second = upsert_call_log(spark, tables, cfg, table, state)
-    assert second.new_rows > 0
-    assert second.high_water_mark > first.high_water_mark
+    second = upsert_call_log(spark, tables, cfg, table)
+    assert second.loaded_rows > 0
+    assert second.loaded_before > first.loaded_before
     assert diff(read_call_log_table(spark, table), con, full_sql) == ""
 
     # Only dates holding late loads are rewritten.
     late_dates = con.execute(
         f"SELECT count(DISTINCT CAST(created_at + INTERVAL 8 HOUR AS DATE)) FROM phone_call WHERE effective_start > TIMESTAMP '{CUTOFF}'"
     ).fetchone()[0]
-    assert len(second.touched_dates) == late_dates
+    assert len(second.dates) == late_dates
 
-    third = upsert_call_log(spark, tables, cfg, table, state)
-    assert third.new_rows == 0 and third.touched_dates == ()
+    third = upsert_call_log(spark, tables, cfg, table)
+    assert third.loaded_rows == 0 and third.dates == []
     assert diff(read_call_log_table(spark, table), con, full_sql) == ""
 
 
-def test_upsert_redone_after_stop_before_mark(spark, dataset):
-    """A run whose data was written but whose mark was not is redone by the next run with the same result."""
+def test_upsert_redone_after_stop_before_publishing(spark, dataset, monkeypatch):
+    """A run that stops after writing its files leaves the table as it was, and is redone by the next run."""
     root, con = dataset
     tables = Tables(spark, root)
     cfg = ReportConfig()
-    base = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
-    table, state = os.path.join(base, "table"), os.path.join(base, "state")
-    upsert_call_log(spark, tables, cfg, table, state, loaded_until=CUTOFF)
-    # Run the second step against a scratch mark folder, leaving the real mark at the first run.
-    upsert_call_log(spark, tables, cfg, table, os.path.join(base, "lost-state"))
-    redo = upsert_call_log(spark, tables, cfg, table, state)
-    assert redo.new_rows > 0
+    table = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
+    upsert_call_log(spark, tables, cfg, table, AFTER_CUTOFF)
+    before = read_call_log_table(spark, table).count()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(RunLog, "publish", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upsert_call_log(spark, tables, cfg, table)
+    assert read_call_log_table(spark, table).count() == before
+    redo = upsert_call_log(spark, tables, cfg, table)
+    assert redo.loaded_rows > 0
     assert diff(read_call_log_table(spark, table), con, report_sql("call_log_daily_upsert")) == ""
 
 
@@ -73,17 +78,16 @@ def test_upsert_empties_a_touched_date_that_no_longer_qualifies(spark, dataset):
     root, con = dataset
     tables = Tables(spark, root)
     cfg = ReportConfig()
-    base = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
-    table, state = os.path.join(base, "table"), os.path.join(base, "state")
-    upsert_call_log(spark, tables, cfg, table, state, loaded_until=CUTOFF)
+    table = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
+    upsert_call_log(spark, tables, cfg, table, AFTER_CUTOFF)
     before = read_call_log_table(spark, table).collect()
 
     no_live = Tables.of(
         spark, phone_call=tables.phone_call, account=tables.account, portfolio=tables.portfolio.limit(0)
     )
-    second = upsert_call_log(spark, no_live, cfg, table, state)
-    assert second.new_rows > 0 and second.touched_dates
-    touched = set(second.touched_dates)
+    second = upsert_call_log(spark, no_live, cfg, table)
+    assert second.loaded_rows > 0 and second.dates
+    touched = set(second.dates)
     assert any(r["call_made_date"] in touched for r in before)
     after = read_call_log_table(spark, table).collect()
     kept = [r for r in before if r["call_made_date"] not in touched]
@@ -109,3 +113,54 @@ def test_clean_call_job_logs_removed_rows(spark, dataset, caplog):
         kept = jobs.phone_call_dedup(spark, root).count()
     total = con.execute("SELECT count(*) FROM phone_call").fetchone()[0]
     assert f"{total - kept} of {total} rows removed" in caplog.text
+
+
+def test_repeating_a_finished_run_changes_nothing(spark, dataset):
+    root, _ = dataset
+    tables, cfg = Tables(spark, root), ReportConfig()
+    table = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
+    days = [datetime(2026, 6, day) for day in (28, 29)]
+    runs = [upsert_call_log(spark, tables, cfg, table, day) for day in days]
+    rows, log = (sorted(map(tuple, f(spark, table).collect()), key=repr) for f in (read_call_log_table, call_log_runs))
+    assert [upsert_call_log(spark, tables, cfg, table, day).run_no for day in days] == [run.run_no for run in runs] == [1, 2]
+    assert sorted(map(tuple, read_call_log_table(spark, table).collect()), key=repr) == rows
+    assert sorted(map(tuple, call_log_runs(spark, table).collect()), key=repr) == log
+    assert runs[1].table_rows == len(rows)
+
+
+def test_clean_call_counts_are_written_beside_the_table(spark, dataset):
+    root, _ = dataset
+    out = os.path.join(tempfile.mkdtemp(prefix="clean-", dir="/tmp"), "phone_call")
+    written = write_clean_calls(spark, Tables(spark, root), out)
+    assert spark.read.json(f"{out}-counts").first().asDict() == written
+
+
+EXTRACT = "account_id long, stage string, balance decimal(19,4)"
+
+
+def history(spark, folder):
+    return {(r.account_id, r.stage, r.effective_start.month, r.effective_end and r.effective_end.month) for r in read_history(spark, folder, EXTRACT).collect()}
+
+
+def test_account_history_from_extracts(spark):
+    """Values that change and change back, nulls, an account that leaves and returns, and one that has no id."""
+    extracts = {
+        1: [(1, "New", None), (2, None, None), (3, "Legal", None), (None, "New", None)],
+        2: [(1, "new", None), (2, None, None)],
+        3: [(1, "New", None), (2, None, None), (3, "Legal", None)],
+        4: [],
+        5: [(2, "Closed", None)],
+    }
+    folder = tempfile.mkdtemp(prefix="history-", dir="/tmp")
+    assert history(spark, folder) == set()
+    for month, rows in extracts.items():
+        apply_extract(spark, folder, spark.createDataFrame(rows, EXTRACT), datetime(2026, month, 28))
+        for earlier in range(1, month + 1):
+            valid = {(i, s) for i, s, start, end in history(spark, folder) if start <= earlier and (end is None or end > earlier)}
+            assert valid == {(i, s) for i, s, _ in extracts[earlier] if i}
+    final = {(1, "New", 1, 2), (1, "new", 2, 3), (1, "New", 3, 4), (2, None, 1, 4), (3, "Legal", 1, 2), (3, "Legal", 3, 4), (2, "Closed", 5, None)}
+    assert history(spark, folder) == final
+    apply_extract(spark, folder, spark.createDataFrame(extracts[5], EXTRACT), datetime(2026, 5, 28))
+    assert history(spark, folder) == final
+    with pytest.raises(ValueError, match="too late"):
+        apply_extract(spark, folder, spark.createDataFrame(extracts[4], EXTRACT), datetime(2026, 4, 28))

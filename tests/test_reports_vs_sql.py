@@ -29,9 +29,24 @@ def dataset(request):
     return root, duck(root)
 
 
-@pytest.mark.parametrize("name", [n for n in report_sql_names() if n not in NOT_ROWS])
+# Sums of floating point numbers, whose last digits depend on the order of the rows.
+ROUNDED = {"remaining_collections"}
+
+
+@pytest.mark.parametrize("name", [n for n in report_sql_names() if n not in NOT_ROWS | ROUNDED])
 def test_report_matches_sql(spark, dataset, name):
     root, con = dataset
     df = getattr(jobs, name)(spark, root)
     problems = diff(df, con, report_sql(name), FOLDED.get(name, ()))
     assert problems == "", f"{name}: {problems}"
+
+
+@pytest.mark.parametrize("name", sorted(ROUNDED))
+def test_rounded_report_matches_sql(spark, dataset, name):
+    root, con = dataset
+    keys = lambda row: tuple((v is None, v) for v in row[:2])
+    found = sorted(map(tuple, getattr(jobs, name)(spark, root).collect()), key=keys)
+    wanted = sorted(con.execute(report_sql(name)).fetchall(), key=keys)
+    assert [row[:2] for row in found] == [row[:2] for row in wanted]
+    for column in range(2, len(wanted[0])):
+        assert [row[column] for row in found] == pytest.approx([row[column] for row in wanted], rel=1e-12)
