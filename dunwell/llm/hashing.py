@@ -29,7 +29,7 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
 #: Byte -> byte tables; 0 marks a separator. Plain words are split at ASCII white space and left unchanged;
 #: folded words are runs of letters and digits (any non-ASCII byte counts as one), in lower case for ASCII.
 PLAIN_WORDS = np.arange(256, dtype=np.uint8)
-PLAIN_WORDS[0] = 1
+PLAIN_WORDS[0] = 9  # a tab is in no word, so its value is free for the zero byte
 PLAIN_WORDS[[9, 10, 11, 12, 13, 32]] = 0
 FOLDED_WORDS = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b * (b > 127) for b in range(256)], dtype=np.uint8)
 

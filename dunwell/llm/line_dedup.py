@@ -78,14 +78,19 @@ class Lines:
         self.start = np.cumsum(self.size) - self.size
 
     def distinct(self, least_words: int, doc_id: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A hash of each line's word set, the first line of each set of ``least_words`` or more, and the later copies."""
+        """A hash of each line's word set, the first line of each set of ``least_words`` or more, and the later copies.
+
+        A repeated row has the first line again, which is neither.
+        """
         full, some = np.flatnonzero(self.size), np.flatnonzero(self.size >= max(least_words, 1))
         whole = np.zeros(len(self.size), np.uint64)
         if len(full):
             whole[full] = np.add.reduceat(hashing.mix(self.words), self.start[full])
         order = some[np.lexsort((key[self.doc[some]], self.number[some], doc_id[self.doc[some]], whole[some]))]
-        copy = np.r_[False, whole[order[1:]] == whole[order[:-1]]][: len(order)]
-        return whole, np.sort(order[~copy]), order[copy]
+        first, _ = group_starts(whole[order])
+        head = order[first]
+        again = (key[self.doc[order]] == key[self.doc[head]]) & (self.number[order] == self.number[head])
+        return whole, np.sort(order[first == np.arange(len(order))]), order[~again]
 
     def prefixes(self, lines: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
         """For each prefix word of these lines: which of them it is of, and its place in the line."""
@@ -125,6 +130,8 @@ def may_match(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, similar
     left = np.minimum(size_a - rows["place"][a], size_b - rows["place"][b])
     ok = (np.minimum(size_a, size_b) >= need) & (left >= need)
     some = np.flatnonzero(ok)
+    some = some[(rows["key"][a[some]] != rows["key"][b[some]]) | (rows["line"][a[some]] != rows["line"][b[some]])]
+    ok[:] = False
     apart = sum(np.bitwise_count((rows[half][a[some]] ^ rows[half][b[some]]).view(np.uint64)).astype(np.int64) for half in ("low", "high"))
     ok[some] = apart <= (size_a + size_b - 2 * need)[some]
     return ok
@@ -170,11 +177,12 @@ def have_earlier(rows: pa.RecordBatch, held: int, looked_up: int, similarity: fl
 
 
 def later_copies(group: pa.RecordBatch) -> np.ndarray:
-    """Rows of lines whose word set an earlier line has too, told at their rarest words."""
+    """Rows of lines whose word set another line has that comes earlier, told at their rarest words."""
     at = np.flatnonzero(np.asarray(group.column("place")) == 0)
     whole, doc_id, line, key = (np.asarray(group.column(c))[at] for c in ("whole", "doc_id", "line", "key"))
     order = np.lexsort((key, line, doc_id, whole))
-    return at[order[1:][whole[order[1:]] == whole[order[:-1]]]]
+    head = order[group_starts(whole[order])[0]]
+    return at[order[(key[order] != key[head]) | (line[order] != line[head])]]
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -347,7 +355,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
             others = np.ones(group.num_rows, bool)
             others[copies] = False
             group = group.filter(pa.array(others))
-            rows = {c: np.asarray(group.column(c)) for c in ("size", "place", "low", "high", "before")}
+            rows = {c: np.asarray(group.column(c)) for c in ("size", "place", "low", "high", "before", "key", "line")}
             first, size = group_starts(np.asarray(group.column("word")))
             rank = np.arange(len(first)) - first
             flagged = rows["place"] < 0
@@ -401,12 +409,14 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
             data, offsets = hashing.binary_parts(group.column("words"))
             words, offsets = data[offsets[0] : offsets[-1]].view(np.uint64), (offsets - offsets[0]) // 8
             size = np.diff(offsets)
+            key, line = np.asarray(group.column("key")), np.asarray(group.column("line"))
             gone = size == 0
             active, k = np.flatnonzero(rank > 0), 0
             while len(active):
                 head = first[active] + k
                 need = least_common(size[head], size[active], similarity)
-                try_ = np.flatnonzero(np.minimum(size[head], size[active]) >= need)
+                other = (key[head] != key[active]) | (line[head] != line[active])
+                try_ = np.flatnonzero((np.minimum(size[head], size[active]) >= need) & other)
                 gone[active[try_[similar(words, offsets[:-1], size, head[try_], active[try_], similarity)]]] = True
                 k += 1
                 active = active[(rank[active] > k) & ~gone[active]]

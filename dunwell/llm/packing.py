@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dunwell.llm import hashing
 from dunwell.llm.numbering import numbered
 from dunwell.llm.tables import staged
 
@@ -35,6 +36,19 @@ def _tokenizer(path: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
     return Tokenizer.from_file(path), {}
 
 
+def word_ids(model: Tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Each word with its ids. All are encoded as one text, which takes half the time, and told apart by the ids' places in it."""
+    if not words:
+        return iter(())
+    texts = [word.decode() for word in words]
+    coded = model.encode_batch([" ".join(texts)], add_special_tokens=False)[0]
+    starts = np.cumsum([0, *(len(text) + 1 for text in texts)])[:-1]
+    places = np.fromiter((place for place, _ in coded.offsets), np.int64, len(coded.ids))
+    cuts = 4 * np.searchsorted(places, starts)
+    ids = np.array(coded.ids, "<u4").tobytes()
+    return ((word, ids[low:high]) for word, low, high in zip(words, cuts, [*cuts[1:], len(ids)], strict=True))
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, with_ids: bool = False) -> DataFrame:
     """Each text's ids and a final ``end_id``, cut every ``size`` ids: doc_id, start, length, ids_crc32, doc_tokens, ids.
 
@@ -45,15 +59,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, wi
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model, known = _tokenizer(tokenizer)
-        for batch in batches:
+        for batch, _, _ in hashing.text_slices(batches, "text"):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                parts = (text.as_py() or b"").split()
-                if len(known) > REMEMBERED:
-                    known.clear()
-                new = [w for w in dict.fromkeys(parts) if w not in known]
-                for word, coded in zip(new, model.encode_batch([w.decode() for w in new], add_special_tokens=False), strict=True):
-                    known[word] = np.array(coded.ids, "<u4").tobytes()
+            words = [(text or b"").split() for text in batch.column("text").to_pylist()]
+            if len(known) > REMEMBERED:
+                known.clear()
+            known.update(word_ids(model, [*set().union(*words).difference(known)]))
+            for doc_id, parts in zip(batch.column("doc_id").to_pylist(), words, strict=True):
                 ids = b"".join(map(known.__getitem__, parts)) + np.array([end_id], "<u4").tobytes()
                 total = len(ids) // 4
                 for start in range(0, total, size):
@@ -63,7 +75,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, wi
             columns = list(zip(*rows, strict=True)) or [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(cut, PIECES)
 
 
 def pack_histogram(histogram: dict[int, int], size: int) -> list[tuple[tuple[tuple[int, int], ...], int]]:

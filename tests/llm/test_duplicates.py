@@ -126,3 +126,13 @@ def test_rows_without_an_id_and_repeated_rows(spark):
     assert removed == [(0, False), (0, False), (1, True), (1, True), (2, True)]
     assert sorted((r.doc_id or 0, r.n_spans) for r in byte_repeats.remove_repeated_bytes(docs).collect()) == [(0, 0), (0, 1), (1, 1), (1, 1), (2, 1)]
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == {None: None, 1: 1, 2: 1}
+
+
+def test_repeated_rows_keep_one_text(spark):
+    """A row that is there twice doesn't remove its own lines, neither in one slice of the table nor in several."""
+    lines = ["the quick brown fox jumps over the lazy dog in an old park", "all rights reserved", "short", "the quick brown fox jumps over the lazy cat in an old park"]
+    text = "\n".join(lines)
+    rows = [(1, text)] * 3 + [(1, "another text of the same number"), (2, "nothing in common here"), (3, f"{lines[1]}\nnew words only"), (3, f"{lines[1]}\nnew words only")]
+    for parts in (1, 7):
+        found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)).collect()
+        assert sorted((r.doc_id, r.text) for r in found) == [(1, "another text of the same number"), *[(1, "\n".join(lines[:3]))] * 3, (2, "nothing in common here"), *[(3, "new words only")] * 2]
