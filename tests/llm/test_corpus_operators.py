@@ -137,3 +137,23 @@ def test_quality_of_odd_texts_and_without_labels(spark, documents):
     labels = documents.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label"))
     scores = [r.score for r in documents.select(quality.quality_score("text", quality.fit_quality(documents, labels)).alias("score")).collect()]
     assert all(0 <= s <= 1 for s in scores)
+
+
+def test_repeated_vectors_fill_one_rank(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(40)] * 2 + [(100, [1.0] * 3), (None, [1.0, 1.0]), (101, [0.0, 0.0]), (102, None)]
+    vectors = spark.createDataFrame([(i, v, "x", True) for i, v in rows], "vec_id long, embedding array<double>, segment string, asks boolean").repartition(5)
+    found = vector_search.nearest_neighbours(vectors, vectors.where("vec_id = 3"), k=4).collect()
+    assert [(r.rank, r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank)] == [(1, 2, 1), (2, 4, 1), (3, 1, 2), (4, 5, 2)]
+
+
+def test_recall_on_embeddings(spark, data_root):
+    """Against brute force, over every query of the given table."""
+    root = f"{data_root}/sf0.1"
+    rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{root}/embeddings.parquet").collect()]
+    ids, vectors = np.array([i for i, _ in rows]), np.array([v for _, v in rows], float)
+    found = {(r.query_id, r.vec_id) for r in jobs.nearest_vectors(spark, root).collect()}
+    hits = []
+    for q in np.flatnonzero(ids % 100 == 0):
+        distance = np.where(ids == ids[q], np.inf, ((vectors - vectors[q]) ** 2).sum(1))
+        hits += [(ids[q], i) in found for i in ids[np.lexsort((ids, distance))[:10]]]
+    assert np.mean(hits) > 0.94
