@@ -40,3 +40,25 @@ def test_each_stage_leaves_clean_documents(stages, spark, data_root):
 def test_sequences(stages):
     full = stages["packing"].groupBy("sequence_id").agg(F.sum("length").alias("n"))
     assert full.agg(F.max("n")).first()[0] <= 2048
+
+
+def test_odd_documents(spark, data_root, tmp_path):
+    """Nulls in every column, repeated rows and empty texts: nothing is lost but what a stage decides, nothing is packed twice."""
+    root = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    some = docs.where("text is not null").orderBy("doc_id").limit(20)
+    unknown = spark.createDataFrame([(None,) * 5, (900_001, None, None, None, None), (900_002, "", None, None, 0)], docs.schema)
+    docs.unionByName(some).unionByName(some).unionByName(unknown).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.groupBy("doc_id", "start").count().where("doc_id is not null and count > 1").count() == 0
+    assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).agg(F.max("n")).first()[0] <= 2048
+    before = {r.doc_id for r in corpus_pipeline.run(spark, root).select("doc_id").collect()}
+    assert before <= {r.doc_id for r in packed.select("doc_id").collect()} | {r.doc_id for r in some.collect()}
+
+
+def test_no_documents(spark, data_root, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").where("false").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
