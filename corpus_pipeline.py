@@ -30,7 +30,10 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of smallest doc_id of each class of near duplicates."""
     classes = near_duplicates.near_duplicate_classes(docs)
-    return docs.join(classes.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(classes.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Rows that are there several times share their doc_id with the one that stays.
+    several = docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
+    return kept.join(several, "doc_id", "left_anti").select(docs.columns).unionByName(kept.join(several, "doc_id", "left_semi").distinct())
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
