@@ -16,7 +16,7 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from dunwell.config import ReportConfig
-from dunwell.plans import accounts, calls, debtors, dialer, month_end, payments, recovery, warehouse
+from dunwell.plans import accounts, calls, debtors, dialer, month_end, payments, propensity, recovery, warehouse
 from dunwell.plans.registry import run_reports
 from dunwell.session import tune_for_reports, work_folder
 from dunwell.streaming.upsert import call_log_runs, read_call_log_table, upsert_call_log
@@ -258,6 +258,10 @@ def dialer_peak_load(spark: SparkSession, root: str) -> DataFrame:
     return dialer.dialer_peak_load(tables_of(spark, root), CONFIG)
 
 
+def payment_propensity(spark: SparkSession, root: str) -> DataFrame:
+    return propensity.payment_propensity(tables_of(spark, root), CONFIG)
+
+
 def debtor_groups(spark: SparkSession, root: str) -> DataFrame:
     return debtors.debtor_groups(tables_of(spark, root), CONFIG)
 

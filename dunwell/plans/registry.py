@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dunwell.plans import accounts, calls, debtors, dialer, month_end, payments, recovery, warehouse
+from dunwell.plans import accounts, calls, debtors, dialer, month_end, payments, propensity, recovery, warehouse
 
 # name -> plan function of (tables, config); the stream and upsert jobs are not listed.
 REPORTS = {
@@ -51,6 +51,7 @@ REPORTS = {
     "remaining_collections": recovery.remaining_collections,
     "month_end_restatement": recovery.month_end_restatement,
     "plan_arrears": recovery.plan_arrears,
+    "payment_propensity": propensity.payment_propensity,
     "debtor_groups": debtors.debtor_groups,
     "daily_call_list": debtors.daily_call_list,
     "accounts_without_number": debtors.accounts_without_number,
