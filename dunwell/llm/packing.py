@@ -27,6 +27,7 @@ from dunwell.llm.tables import staged
 
 #: Distinct words whose ids a Python worker remembers, over all its tasks, before it starts afresh.
 REMEMBERED = 500_000
+ENCODED_AT_ONCE = 2_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 
 
@@ -37,16 +38,16 @@ def _tokenizer(path: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
 
 
 def word_ids(model: Tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-    """Each word with its ids. All are encoded as one text, which takes half the time, and told apart by the ids' places in it."""
-    if not words:
-        return iter(())
-    texts = [word.decode() for word in words]
-    coded = model.encode_batch([" ".join(texts)], add_special_tokens=False)[0]
-    starts = np.cumsum([0, *(len(text) + 1 for text in texts)])[:-1]
-    places = np.fromiter((place for place, _ in coded.offsets), np.int64, len(coded.ids))
-    cuts = 4 * np.searchsorted(places, starts)
-    ids = np.array(coded.ids, "<u4").tobytes()
-    return ((word, ids[low:high]) for word, low, high in zip(words, cuts, [*cuts[1:], len(ids)], strict=True))
+    """Each word with its ids. Many are encoded as one text, which takes half the time, and told apart by the ids' places in it."""
+    for first in range(0, len(words), ENCODED_AT_ONCE):
+        part = words[first : first + ENCODED_AT_ONCE]
+        texts = [word.decode() for word in part]
+        coded = model.encode_batch([" ".join(texts)], add_special_tokens=False)[0]
+        starts = np.cumsum([0, *(len(text) + 1 for text in texts)])[:-1]
+        places = np.fromiter((place for place, _ in coded.offsets), np.int64, len(coded.ids))
+        cuts = (4 * np.searchsorted(places, starts)).tolist()
+        ids = np.array(coded.ids, "<u4").tobytes()
+        yield from ((word, ids[low:high]) for word, low, high in zip(part, cuts, [*cuts[1:], len(ids)], strict=True))
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, with_ids: bool = False) -> DataFrame:
