@@ -26,7 +26,7 @@ from dunwell.llm.numbering import numbered
 from dunwell.llm.tables import staged
 
 #: Distinct words whose ids a Python worker remembers, over all its tasks, before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 ENCODED_AT_ONCE = 2_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 
