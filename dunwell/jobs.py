@@ -307,6 +307,11 @@ def month_end_pack(spark: SparkSession, root: str) -> DataFrame:
     return month_end.month_end_pack(spark, tables_of(spark, root), CONFIG, work_folder(spark, "month-end"))
 
 
+def month_end_pack_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Write the month-end outputs to a new folder; returns the ledger, the snapshot and the payment summaries in one table."""
+    return month_end.month_end_outputs(spark, tables_of(spark, root), CONFIG, work_folder(spark, "month-end"))
+
+
 def report_run(spark: SparkSession, root: str) -> DataFrame:
     """Run every batch report for the default config, each written to its own folder; one row per report."""
     return run_reports(spark, tables_of(spark, root), CONFIG, work_folder(spark, "report-run"))

@@ -3,18 +3,21 @@
 One account can hold a large share of all calls. Both operators keep that
 account from landing in one task: the call log joins calls to accounts on
 account_id, where adaptive execution splits the hot key's partition; the
-last-call operator reduces calls per (account, owner) with a partial aggregate
-before any shuffle, so the hot account becomes one row per owner.
+last-call operator reduces calls per account, owner, outcome and disposition
+with a partial aggregate before any shuffle, so the hot account becomes one row
+per combination.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunwell.functions.dates import hour_bucket, in_local_period, local_date, local_ts, month_start
+from dunwell.functions.dates import hour_bucket, in_local_period, local_date, local_ts, month_start, ntz
 from dunwell.functions.rules import caller_type
-from dunwell.functions.text import col, contains_ci, folded_in, max_folded, fold
+from dunwell.functions.text import col, contains_ci, fold, folded_in
 from dunwell.operators.history import current_rows
 from dunwell.operators.portfolios import live_portfolios
 
@@ -95,62 +98,73 @@ def last_call(calls: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
 
     Owners, outcomes and dispositions are compared after folding, NULL text
     counting as ''; outcome and disposition are the largest folded values
-    among that owner's calls at T, taken separately. Repeated call rows
-    change nothing.
-
-    One partial aggregate keyed by (account, folded owner) keeps, per owner,
-    its latest time with the largest outcome and disposition there (maxima of
-    structs led by the time), so phone_call is scanned once and the hot
-    account is spread over its owners. A window over each account's owner
-    rows then finds T, and owners whose latest time is T are kept. ``accounts`` (an
-    account_id column) restricts the result when given.
+    among that owner's calls at T, taken separately. Each text is shown in its
+    smallest spelling at T. Repeated call rows change nothing.
+
+    One partial aggregate keyed by account and the three folded texts keeps
+    the latest time of each combination with the spellings there (minima of
+    structs led by the age), so phone_call is scanned once and the hot account
+    shrinks to its combinations before the shuffle. Windows over what is left
+    of an account find T and the largest texts. ``accounts`` (an account_id
+    column) restricts the result when given.
     """
-    blank = F.lit("")
-    owner, outcome, disposition = (F.coalesce(col(c), blank) for c in ("owner", "outcome", "disposition"))
-    ts = F.col("created_at")
-    per_owner = (
+    ts, texts = F.col("created_at"), ("owner", "outcome", "disposition")
+    shown = {c: F.coalesce(F.col(c), F.lit("")) for c in texts}
+    age = ntz(datetime(9999, 1, 1)) - ts
+    kinds = (
         calls.where(F.col("account_id").isNotNull() & ts.isNotNull())
-        .groupBy("account_id", fold(owner).alias("_owner"))
-        .agg(
-            F.max(F.struct(ts.alias("t"), owner.alias("v"))).alias("_by"),
-            F.max(F.struct(ts.alias("t"), fold(outcome).alias("k"), outcome.alias("v"))).alias("_out"),
-            F.max(F.struct(ts.alias("t"), fold(disposition).alias("k"), disposition.alias("v"))).alias("_disp"),
-        )
-        .select("account_id", F.col("_by.t").alias("last_call_made_date"), "_by", "_out", "_disp")
+        .groupBy("account_id", *(fold(shown[c]).alias(f"_{c}") for c in texts))
+        .agg(F.max(ts).alias("last_call_made_date"), *(F.min(F.struct(age.alias("age"), shown[c].alias("v")))["v"].alias(c) for c in texts))
     )
     if accounts is not None:
-        per_owner = per_owner.join(accounts.select("account_id").distinct(), "account_id", "left_semi")
-    # The owners of one account are few rows after the aggregate, so a window over them is cheap
-    # and, unlike a join back to a second aggregate, reuses the same scan.
+        kinds = kinds.join(accounts.select("account_id").distinct(), "account_id", "left_semi")
+    # All windows and the last aggregate reuse the shuffle by account.
     latest = F.max("last_call_made_date").over(Window.partitionBy("account_id"))
-    kept = per_owner.withColumn("_latest", latest).where(F.col("last_call_made_date") == F.col("_latest"))
-    return kept.select(
-        "account_id",
-        "last_call_made_date",
-        F.col("_by.v").alias("last_called_by"),
-        F.col("_out.v").alias("last_call_outcome"),
-        F.col("_disp.v").alias("last_call_disposition"),
-        F.lit("").alias("call_type"),
+    last = kinds.withColumn("_latest", latest).where(F.col("last_call_made_date") == F.col("_latest"))
+    return (
+        with_largest(last, ["account_id", "_owner"], ["_outcome", "_disposition"])
+        .groupBy("account_id", "_owner", "last_call_made_date")
+        .agg(
+            F.min("owner").alias("last_called_by"),
+            F.min(F.when(F.col("_outcome_is_largest"), F.col("outcome"))).alias("last_call_outcome"),
+            F.min(F.when(F.col("_disposition_is_largest"), F.col("disposition"))).alias("last_call_disposition"),
+        )
+        .drop("_owner")
+        .withColumn("call_type", F.lit(""))
     )
 
 
+def with_largest(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """The rows with ``<column>_is_largest`` for each column: whether it holds the largest value of the row's key."""
+    flags = {f"{c}_is_largest": F.col(c) == F.max(c).over(Window.partitionBy(*keys)) for c in columns}
+    return rows.withColumns(flags)
+
+
 def plan_rollup(plans: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account, over all its plans whatever their status: latest creation, sums, largest owner and status.
 
     ``accounts`` are the account versions to match (each plan counts once per
-    matching version). The owner and status may come from different plans.
+    matching version). The owner and status may come from different plans;
+    they are compared after folding and shown in their smallest spelling.
+    Plans are first added up per account, owner and status, so an account with
+    very many plans is a few rows when its largest texts are looked up.
     """
     from dunwell.functions.rules import installment_amount
 
     matched = plans.join(accounts.select("account_id"), "account_id", "inner")
-    return matched.groupBy("account_id").agg(
+    kinds = matched.groupBy("account_id", fold("commission_owner").alias("_owner"), fold("status").alias("_status")).agg(
         F.max("created_at").alias("last_pp_date"),
-        F.sum(installment_amount("installment_count", "single_amount", "regular_amount")).alias(
-            "installment_amount"
-        ),
+        F.sum(installment_amount("installment_count", "single_amount", "regular_amount")).alias("installment_amount"),
         F.sum("plan_balance").alias("plan_balance"),
-        max_folded("commission_owner").alias("commission_owner"),
-        max_folded("status").alias("plan_status"),
+        F.min("commission_owner").alias("commission_owner"),
+        F.min("status").alias("status"),
+    )
+    return with_largest(kinds, ["account_id"], ["_owner", "_status"]).groupBy("account_id").agg(
+        F.max("last_pp_date").alias("last_pp_date"),
+        F.sum("installment_amount").cast("decimal(29,4)").alias("installment_amount"),
+        F.sum("plan_balance").cast("decimal(29,4)").alias("plan_balance"),
+        F.min(F.when(F.col("_owner_is_largest"), F.col("commission_owner"))).alias("commission_owner"),
+        F.min(F.when(F.col("_status_is_largest"), F.col("status"))).alias("plan_status"),
     )
 
 

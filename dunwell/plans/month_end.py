@@ -11,6 +11,7 @@ the written files rather than from the source tables.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,6 +216,52 @@ def month_end_pack(spark: SparkSession, tables, cfg, out_root: str) -> DataFrame
     return written_summary(spark, paths)
 
 
+OUTPUT_COLUMNS = {
+    "portfolio": "string", "business": "string", "agency": "string", "unit": "string", "payment_type": "string",
+    "stage": "string", "account_id": "bigint", "transaction_id": "bigint", "accounts": "bigint",
+    "outstanding_balance": "decimal(29,4)", "payments": "decimal(29,4)", "agencies": "decimal(29,4)",
+    "in_house": "decimal(29,4)",
+}
+
+# Of each output of the pack: its files, and which of their columns the common table shows under which name.
+COMMON_OUTPUTS = {
+    "ledger": ("purchased_ledger", {
+        "portfolio": "reporting_portfolio", "business": "business", "unit": "unit", "payment_type": "payment_type",
+        "account_id": "account_id", "transaction_id": "tran_id", "payments": "payment_amount_lcy",
+    }),
+    "snapshot": ("account_snapshot", {
+        "portfolio": "reporting_portfolio", "agency": "agency", "unit": "unit", "stage": "stage",
+        "account_id": "account_id", "outstanding_balance": "outstanding_balance", "payments": "total_payments",
+    }),
+    "monthly": ("monthly_performance", {
+        "portfolio": "portfolio", "business": "business", "agencies": "agencies", "in_house": "in_house",
+    }),
+    "agency": ("agency_performance", {
+        "portfolio": "reporting_portfolio", "agency": "agency", "unit": "unit", "accounts": "number_of_accounts",
+        "outstanding_balance": "outstanding_balance", "payments": "total_payments",
+    }),
+    "payment_type": ("payment_breakdown", {
+        "portfolio": "portfolio", "unit": "unit", "payment_type": "payment_type", "accounts": "accounts",
+        "payments": "collections",
+    }),
+}
+
+
+def month_end_outputs(spark: SparkSession, tables, cfg, out_root: str) -> DataFrame:
+    """Run the month-end job and return its ledger, snapshot and three payment summaries as one table.
+
+    Each output is written to its own folder under ``out_root`` first. The
+    column ``output`` tells the rows apart; columns an output doesn't have are NULL.
+    """
+    paths = {row["output"]: row["path"] for row in month_end_pack(spark, tables, cfg, out_root).select("output", "path").collect()}
+
+    def common(name: str, source: str, shown: dict[str, str]) -> DataFrame:
+        columns = [(F.col(shown[c]) if c in shown else F.lit(None)).cast(kind).alias(c) for c, kind in OUTPUT_COLUMNS.items()]
+        return spark.read.parquet(paths[source]).select(F.lit(name).alias("output"), *columns)
+
+    return reduce(DataFrame.unionByName, [common(name, *what) for name, what in COMMON_OUTPUTS.items()])
+
+
 def written_summary(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """One row per written output: name, folder and row count (counted by Spark over the files)."""
     parts = [
