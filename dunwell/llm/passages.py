@@ -65,7 +65,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                 [pa.array(group), pa.array(doc_id[of]), pa.array(key[of]), pa.array((start - starts[of]).astype(np.int32)),
                  pa.array(np.concatenate([np.ones(len(start) - len(begin), np.int32), length.astype(np.int32)])), pa.array(np.arange(len(start)) >= len(start) - len(begin))],
                 ["prefix", "doc_id", "key", "start", "n", "known"],
-            )
+            )
 
     candidates = repeats.with_lists(texts, repeats.repeated_anchors(texts, plain_words, window, GRAM))
     leaves = candidates.mapInArrow(suffixes, "prefix long, doc_id long, key long, start int, n int, known boolean")

@@ -69,7 +69,7 @@ def write_archive(captures: DataFrame, folder: str, least_bytes: int = 1000) ->
                 "application/http; msgtype=response", http), F.lit(BREAK),
         _record([("WARC-Type", "metadata"), ("WARC-Record-ID", _urn(id, "metadata")), at, ("WARC-Target-URI", url), ("WARC-Concurrent-To", response)],
                 "application/warc-fields", fields),
-    )
+    )
     rows.select(line.alias("value")).write.option("lineSep", BREAK).option("compression", "gzip").text(folder)
 
 
