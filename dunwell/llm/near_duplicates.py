@@ -18,6 +18,8 @@ from dunwell.llm import hashing
 from dunwell.llm.components import components
 from dunwell.llm.tables import staged
 
+#: The documents of one text are dealt over so many parts.
+COPY_PARTS = 1024
 
 def shingle_counts(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, shingle hash and count of each distinct shingle; texts of fewer words have one shingle of them all."""
@@ -142,6 +144,19 @@ def rare_shingle_pairs(ids: DataFrame, docs: DataFrame, similarity: float, width
     return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
+def equal_texts(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of each text's smallest doc_id with its others, and each text's smallest doc_id with its text_key.
+
+    The documents of a text are dealt over COPY_PARTS parts by doc_id, so no task gets all copies of a frequent one.
+    """
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).cast("int")
+    dealt = signed.where("doc_id is not null").select("doc_id", "text_key", part.alias("part"))
+    heads = dealt.groupBy("text_key", "part").agg(F.min("doc_id").alias("head"))
+    heads = heads.withColumn("first", F.min("head").over(Window.partitionBy("text_key")))
+    copies = dealt.join(heads, ["text_key", "part"]).where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    return copies, heads.where("head = first").select(F.col("first").alias("doc_id"), "text_key")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 24, rows: int = 4) -> DataFrame:
     """doc_id, class_id: each document with the smallest doc_id of its class; alone, it is its own class.
 
@@ -155,10 +170,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int
     no link between classes is lost.
     """
     signed = staged(band_keys(docs, width, bands, rows), "signatures")
-    equal = signed.where("doc_id is not null").groupBy("text_key").agg(F.min("doc_id").alias("first"))
-    members = signed.join(equal, "text_key")
-    copies = members.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    posts = members.where("doc_id = first").select(F.explode("bands").alias("band"), F.col("doc_id").alias("id"))
+    copies, firsts = equal_texts(signed)
+    posts = signed.join(firsts, ["doc_id", "text_key"], "left_semi").select(F.explode("bands").alias("band"), F.col("doc_id").alias("id"))
     sizes = posts.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("least"), F.max("id").alias("most"))
     groups = staged(posts.join(sizes.where("least < most"), "band").select("band", "id", "size"), "bands")
     shared = groups.join(groups.groupBy("id").agg(F.sum("size").alias("shared")), "id")
