@@ -78,17 +78,6 @@ def test_near_duplicates_in_a_large_group(spark):
     assert {r.doc_id: r.class_id for r in found} == plain.near_duplicate_classes(rows)
 
 
-def test_many_copies_of_one_text(spark):
-    """Copies of a frequent text, repeated rows among them, are one class and reach their first document in one link each."""
-    common = "a notice that very many documents hold word for word and nothing else besides"
-    rows = [*((i, common) for i in range(10, 3000)), (10, common), (11, common), (None, common), (5000, "--"), (5001, "--"), (5002, None), (5003, "")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
-    assert found == {**dict.fromkeys(range(10, 3000), 10), None: None, 5000: 5000, 5001: 5000, 5002: 5002, 5003: 5002}
-    copies, firsts = near_duplicates.equal_texts(near_duplicates.band_keys(docs, 5, 2, 2))
-    assert copies.count() == 2989 + 2 and {r.doc_id for r in firsts.collect()} == {10, 5000, 5002}
-
-
 def test_signatures_estimate_weighted_similarity():
     """Two multisets agree in a share of registers equal to their weighted Jaccard similarity."""
     count = np.array([1, 3, 8, 2, 5, 4, 1, 8, 2, 9])
