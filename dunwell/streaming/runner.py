@@ -26,11 +26,13 @@ def publish_each_batch(path: str):
     """foreachBatch writer for complete mode: each batch adds the whole current result to ``path`` as a folder of its own.
 
     The result is bounded by the calendar and written as one file, which appears at once, so a reader finds either
-    the whole result or the one before. Replaying a batch after a failure adds the same result again.
+    the whole result or the one before. Only the finished rows come together in the task that writes it; the
+    aggregates keep a task for each partition of their state. Replaying a batch after a failure adds the same
+    result again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.parquet(f"{path}/version={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        batch.repartition(1).write.parquet(f"{path}/version={batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     return write
 

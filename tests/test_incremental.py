@@ -5,6 +5,7 @@ import tempfile
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from dunwell import jobs
 from dunwell.config import ReportConfig
@@ -13,6 +14,7 @@ from dunwell.plans import report_sql
 from dunwell.sources.run_log import RunLog
 from dunwell.sources.tables import Tables
 from dunwell.streaming.account_history import apply_extract, read_history
+from dunwell.streaming.runner import latest_result, publish_each_batch
 from dunwell.streaming.upsert import call_log_runs, read_call_log_table, upsert_call_log
 
 from compare import diff, duck, sf_dir
@@ -164,3 +166,18 @@ def test_account_history_from_extracts(spark):
     assert history(spark, folder) == final
     with pytest.raises(ValueError, match="too late"):
         apply_extract(spark, folder, spark.createDataFrame(extracts[4], EXTRACT), datetime(2026, 4, 28))
+
+
+def test_a_published_batch_is_one_file_that_many_tasks_computed(spark):
+    folder = f"{tempfile.mkdtemp(prefix='published-', dir='/tmp')}/result"
+
+    def with_task(batches):
+        for rows in batches:
+            yield rows.assign(task=TaskContext.get().taskAttemptId())
+
+    batch = spark.range(0, 40, 1, 8).mapInPandas(with_task, "id long, task long")
+    publish_each_batch(folder)(batch, 0)
+    result = latest_result(spark, folder)
+    assert sorted(r.id for r in result.collect()) == list(range(40))
+    assert result.select("task").distinct().count() == 8
+    assert len(result.inputFiles()) == 1
