@@ -85,19 +85,24 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
             i = j
 
 
-def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word, and where each text's words start among them; words end with their text."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    folded = table[data]
+def word_spans(folded: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends, in bytes that a table has folded; words end with their text."""
     inside = folded != 0
     first, last = inside.copy(), inside.copy()
-    cuts = offsets[(offsets > 0) & (offsets < len(data))]
+    cuts = offsets[(offsets > 0) & (offsets < len(folded))]
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, and where each text's words start among them; words end with their text."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    folded = table[data]
+    starts, ends = word_spans(folded, offsets)
     return Spans(BYTE_VALUES[folded]).of(starts, ends), np.searchsorted(starts, offsets)
 
 

@@ -25,29 +25,64 @@ from dunwell.llm import hashing
 from dunwell.llm.numbering import numbered
 from dunwell.llm.tables import staged
 
-#: Distinct words whose ids a Python worker remembers, over all its tasks, before it starts afresh.
-REMEMBERED = 250_000
+#: Distinct words whose ids a Python worker remembers, over all its tasks, before it starts afresh: about 30 bytes each.
+REMEMBERED = 1_500_000
 ENCODED_AT_ONCE = 2_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    """The tokenizer and the ids of words that it has met in this process."""
-    return Tokenizer.from_file(path), {}
-
-
-def word_ids(model: Tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-    """Each word with its ids. Many are encoded as one text, which takes half the time, and told apart by the ids' places in it."""
+def word_ids(model: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The words' ids end to end, and how many each has. Many are encoded as one text, which takes half the time, and told apart by the ids' places in it."""
+    ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
     for first in range(0, len(words), ENCODED_AT_ONCE):
         part = words[first : first + ENCODED_AT_ONCE]
-        texts = [word.decode() for word in part]
-        coded = model.encode_batch([" ".join(texts)], add_special_tokens=False)[0]
-        starts = np.cumsum([0, *(len(text) + 1 for text in texts)])[:-1]
+        coded = model.encode_batch([" ".join(part)], add_special_tokens=False)[0]
+        starts = np.cumsum([0, *(len(word) + 1 for word in part)])[:-1]
         places = np.fromiter((place for place, _ in coded.offsets), np.int64, len(coded.ids))
-        cuts = (4 * np.searchsorted(places, starts)).tolist()
-        ids = np.array(coded.ids, "<u4").tobytes()
-        yield from ((word, ids[low:high]) for word, low, high in zip(part, cuts, [*cuts[1:], len(ids)], strict=True))
+        ids.append(np.array(coded.ids, np.uint32))
+        counts.append(np.diff(np.searchsorted(places, starts), append=len(places)))
+    return np.concatenate(ids), np.concatenate(counts)
+
+
+class Vocabulary:
+    """A tokenizer and the ids of words that it has met, kept in arrays by the words' 64-bit hashes."""
+
+    def __init__(self, path: str):
+        self.model = Tokenizer.from_file(path)
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.start, self.count = np.zeros((2, 0), np.int32)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts that lie end to end, and where each text's ids start and end among them."""
+        hashes, text_starts = hashing.words(data, offsets, hashing.PLAIN_WORDS)
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > REMEMBERED:
+            self.forget()
+        at = np.searchsorted(self.hashes, distinct)
+        new = np.ones(len(distinct), bool)
+        inner = at < len(self.hashes)
+        new[inner] = self.hashes[at[inner]] != distinct[inner]
+        if new.any():
+            begin, end = (side[first[new]].tolist() for side in hashing.word_spans(hashing.PLAIN_WORDS[data], offsets))
+            raw = data.tobytes()
+            ids, count = word_ids(self.model, [raw[i:j].decode() for i, j in zip(begin, end, strict=True)])
+            self.start = np.insert(self.start, at[new], len(self.ids) + np.cumsum(count) - count)
+            self.count = np.insert(self.count, at[new], count)
+            self.hashes = np.insert(self.hashes, at[new], distinct[new])
+            self.ids = np.concatenate([self.ids, ids])
+            at = np.searchsorted(self.hashes, distinct)
+        count = self.count[at][which].astype(np.int64)
+        ends = np.r_[0, np.cumsum(count)]
+        return self.ids[np.repeat(self.start[at][which] - ends[:-1], count) + np.arange(ends[-1])], ends[text_starts]
+
+
+@lru_cache(maxsize=1)
+def _vocabulary(path: str) -> Vocabulary:
+    """The vocabulary that this Python worker keeps over all its tasks."""
+    return Vocabulary(path)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, with_ids: bool = False) -> DataFrame:
@@ -59,15 +94,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, wi
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model, known = _tokenizer(tokenizer)
-        for batch, _, _ in hashing.text_slices(batches, "text"):
+        vocabulary = _vocabulary(tokenizer)
+        for batch, data, offsets in hashing.text_slices(batches, "text"):
             rows = []
-            words = [(text or b"").split() for text in batch.column("text").to_pylist()]
-            if len(known) > REMEMBERED:
-                known.clear()
-            known.update(word_ids(model, [*set().union(*words).difference(known)]))
-            for doc_id, parts in zip(batch.column("doc_id").to_pylist(), words, strict=True):
-                ids = b"".join(map(known.__getitem__, parts)) + np.array([end_id], "<u4").tobytes()
+            coded, bounds = vocabulary.encode(data, offsets)
+            for doc_id, low, high in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
+                ids = np.append(coded[low:high], np.uint32(end_id)).astype("<u4").tobytes()
                 total = len(ids) // 4
                 for start in range(0, total, size):
                     piece = ids[4 * start : 4 * (start + size)]

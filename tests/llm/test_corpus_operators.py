@@ -74,6 +74,18 @@ def test_packing(documents, corpus):
     assert len(sequences) <= sum(p.length for p in pieces) / 2048 + 2
 
 
+def test_words_are_encoded_once(monkeypatch):
+    """A worker still knows the words of a large vocabulary when it meets them again."""
+    vocabulary = packing.Vocabulary(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    # Made-up words, more than the texts of one slice hold.
+    texts = [" ".join(f"w{i}" for i in range(start, start + 100_000)).encode() for start in range(0, 400_000, 100_000)]
+    slices = [(np.frombuffer(text, np.uint8), np.array([0, len(text)])) for text in texts]
+    first = [vocabulary.encode(*part)[0].tolist() for part in slices]
+    monkeypatch.setattr(packing, "word_ids", None)
+    assert [vocabulary.encode(*part)[0].tolist() for part in slices] == first
+    assert first[1] == vocabulary.model.encode(texts[1].decode(), add_special_tokens=False).ids
+
+
 def test_packing_leaves_little_room():
     rng = np.random.default_rng(1)
     lengths, counts = np.unique(np.r_[rng.integers(1, 2049, 3000), rng.integers(1, 300, 5000)], return_counts=True)
