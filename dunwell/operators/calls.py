@@ -10,12 +10,10 @@ per combination.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunwell.functions.dates import hour_bucket, in_local_period, local_date, local_ts, month_start, ntz
+from dunwell.functions.dates import hour_bucket, in_local_period, local_date, local_ts, month_start
 from dunwell.functions.rules import caller_type
 from dunwell.functions.text import col, contains_ci, fold, folded_in
 from dunwell.operators.history import current_rows
@@ -93,7 +91,7 @@ def latest_call_time(calls: DataFrame) -> DataFrame:
     )
 
 
-def last_call(calls: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+def last_call(calls: DataFrame) -> DataFrame:
     """Per account: its latest call time T and, per folded owner among the calls at T, the call details.
 
     Owners, outcomes and dispositions are compared after folding, NULL text
@@ -101,26 +99,21 @@ def last_call(calls: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
     among that owner's calls at T, taken separately. Each text is shown in its
     smallest spelling at T. Repeated call rows change nothing.
 
-    One partial aggregate keyed by account and the three folded texts keeps
-    the latest time of each combination with the spellings there (minima of
-    structs led by the age), so phone_call is scanned once and the hot account
-    shrinks to its combinations before the shuffle. Windows over what is left
-    of an account find T and the largest texts. ``accounts`` (an account_id
-    column) restricts the result when given.
+    One partial aggregate keyed by account and the three texts keeps only the
+    latest time of each combination, so phone_call is scanned once and the hot
+    account shrinks to its combinations before the shuffle. Windows over what
+    is left of an account find T and the largest texts.
     """
     ts, texts = F.col("created_at"), ("owner", "outcome", "disposition")
-    shown = {c: F.coalesce(F.col(c), F.lit("")) for c in texts}
-    age = ntz(datetime(9999, 1, 1)) - ts
     kinds = (
         calls.where(F.col("account_id").isNotNull() & ts.isNotNull())
-        .groupBy("account_id", *(fold(shown[c]).alias(f"_{c}") for c in texts))
-        .agg(F.max(ts).alias("last_call_made_date"), *(F.min(F.struct(age.alias("age"), shown[c].alias("v")))["v"].alias(c) for c in texts))
+        .groupBy("account_id", *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in texts))
+        .agg(F.max(ts).alias("last_call_made_date"))
     )
-    if accounts is not None:
-        kinds = kinds.join(accounts.select("account_id").distinct(), "account_id", "left_semi")
     # All windows and the last aggregate reuse the shuffle by account.
     latest = F.max("last_call_made_date").over(Window.partitionBy("account_id"))
     last = kinds.withColumn("_latest", latest).where(F.col("last_call_made_date") == F.col("_latest"))
+    last = last.withColumns({f"_{c}": fold(c) for c in texts})
     return (
         with_largest(last, ["account_id", "_owner"], ["_outcome", "_disposition"])
         .groupBy("account_id", "_owner", "last_call_made_date")

@@ -312,7 +312,7 @@ def account_breakdown(tables, cfg) -> DataFrame:
         "principal", "outstanding_balance", "outstanding_principal", "stage", "written_off_at", "outsourcing",
     ]
     accounts = with_load_dates(live_current_accounts(tables, columns), tables, "inner")
-    calls = last_call(tables.phone_call)
+    calls = tables.shared("last_calls", lambda: last_call(tables.phone_call))
     plans = plan_rollup(tables.payment_plan, current_rows(tables.account).select("account_id"))
     agency = holding_assignments(current_rows(tables.agency_assignment)).select(
         "account_id", "agency_name", "started_at"

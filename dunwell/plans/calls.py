@@ -106,8 +106,8 @@ def agent_daily_activity(tables, cfg) -> DataFrame:
 
 def last_call_per_account(tables, cfg) -> DataFrame:
     """Latest call time per current account of a live portfolio, with who called then and the largest outcome."""
-    accounts = live_current_accounts(tables, [])
-    return last_call(tables.phone_call, accounts)
+    accounts = live_current_accounts(tables, []).select("account_id").distinct()
+    return tables.shared("last_calls", lambda: last_call(tables.phone_call)).join(accounts, "account_id", "left_semi")
 
 
 def contact_frequency(tables, cfg) -> DataFrame:

@@ -1,12 +1,12 @@
 """Warehouse checks: load freshness, input quality, dangling references, and the portfolio filters.
 
 Each check is one aggregate per table (or per relation), unioned into a
-single small result. Tables are scanned once each, with only the columns the
-check needs.
+single small result, with only the columns the check needs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from dunwell.operators.portfolios import (
     live_portfolios as _live,
     purchased_portfolios as _purchased,
 )
+from dunwell.sources.sinks import staged
 
 # Tables whose load times the freshness check reports; the first two are versioned.
 FRESHNESS_TABLES = (
@@ -32,6 +33,9 @@ CHECKED_TABLES = (
     "payment_transaction", "payment_allocation", "dialer_call", "dial_list", "interaction",
 )
 
+# So many row hashes are sent to every executor at most (some tens of MB); more are joined by a shuffle.
+BROADCAST_HASHES = 2_000_000
+
 # Foreign keys checked by dangling_references: (child, column, parent, column, parent code_set or None).
 RELATIONS = (
     ("phone_call", "account_id", "account", "account_id", None),
@@ -72,31 +76,25 @@ def quality_counts(df: DataFrame) -> DataFrame:
     Whole rows can be wide (call notes run to thousands of characters), so
     they are not shuffled to find repeats. Rows are grouped by a 64-bit hash
     of all columns, which moves one hash and a count per row after map-side
-    combining; only rows whose hash occurs more than once are then compared
-    in full, so hash collisions cannot change the answer.
+    combining. The hashes that occur more than once are written aside, so their
+    number is known and, unless there are very many, they go to the rows. Only
+    the rows that have them are then compared in full, so hash collisions
+    cannot change the answer.
     """
-    key = df.columns[0]
     hashed = df.withColumn("_h", F.xxhash64(*df.columns))
-    per_hash = hashed.groupBy("_h").agg(
-        F.count("*").alias("_n"), F.sum(F.col(key).isNull().cast("long")).alias("_null_key")
-    )
-    totals = per_hash.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
-        F.coalesce(F.sum("_null_key"), F.lit(0)).cast("long").alias("null_key_rows"),
-        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("long").alias("_suspects"),
-        F.lit(0).cast("long").alias("_distinct_suspects"),
-    )
-    shared = per_hash.where(F.col("_n") > 1).select("_h")
-    suspects = hashed.join(shared, "_h", "left_semi").drop("_h").distinct().agg(
-        F.lit(0).cast("long").alias("row_count"),
-        F.lit(0).cast("long").alias("null_key_rows"),
-        F.lit(0).cast("long").alias("_suspects"),
-        F.count("*").alias("_distinct_suspects"),
+    repeated = staged(hashed.groupBy("_h").agg(F.count("*").alias("_n")).where(F.col("_n") > 1), "repeated-hashes")
+    hashes, suspects = repeated.agg(F.count("*"), F.coalesce(F.sum("_n"), F.lit(0))).first()
+    shared = repeated.select("_h")
+    rows = hashed.join(F.broadcast(shared) if hashes <= BROADCAST_HASHES else shared, "_h", "left_semi").drop("_h")
+    totals = df.agg(
+        F.count("*").alias("row_count"),
+        F.coalesce(F.sum(F.col(df.columns[0]).isNull().cast("long")), F.lit(0)).alias("null_key_rows"),
+        F.lit(suspects).cast("long").alias("repeated_rows"),
     )
-    both = totals.unionByName(suspects).agg(*[F.sum(c).alias(c) for c in totals.columns])
-    return both.select(
-        "row_count", "null_key_rows", (F.col("_suspects") - F.col("_distinct_suspects")).alias("repeated_rows")
+    distinct = rows.distinct().agg(
+        F.lit(0).cast("long").alias("row_count"), F.lit(0).cast("long").alias("null_key_rows"), (-F.count("*")).alias("repeated_rows")
     )
+    return totals.unionByName(distinct).agg(*(F.sum(c).alias(c) for c in totals.columns))
 
 
 def input_quality_report(tables, cfg, names=CHECKED_TABLES) -> DataFrame:
@@ -105,8 +103,10 @@ def input_quality_report(tables, cfg, names=CHECKED_TABLES) -> DataFrame:
     Tables are loaded through the checked loader, so a stored schema that
     differs from its declaration fails before any count.
     """
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = dict(zip(names, pool.map(lambda name: quality_counts(tables[name]), names)))
     parts = [
-        quality_counts(tables[name]).select(
+        counts[name].select(
             F.lit(name).alias("table_name"),
             F.col("row_count").cast("long").alias("row_count"),
             F.col("null_key_rows").cast("long").alias("null_key_rows"),

@@ -113,3 +113,18 @@ def test_quality_counts_exact_with_forced_hash_collisions(spark):
     finally:
         F.xxhash64 = original
     assert (got.row_count, got.null_key_rows, got.repeated_rows) == (7, 2, 3)
+
+
+def test_quality_counts_shuffle_no_whole_rows(spark):
+    """Rows stay where they are unless their hash repeats, however large Spark takes the table to be."""
+    from dunwell.plans.warehouse import quality_counts
+
+    df = spark.range(50).selectExpr("id % 49 as k", "repeat('note', 100) as notes")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = quality_counts(df)
+        assert tuple(counts.first()) == (50, 0, 1)
+        assert "SortMergeJoin" not in counts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -24,3 +24,17 @@ def test_run_reports_writes_each_report(spark):
         written = Counter(map(tuple, spark.read.parquet(path).collect()))
         direct = Counter(map(tuple, REPORTS[name](tables, cfg).collect()))
         assert written == direct and rows == sum(direct.values()), name
+
+
+def test_last_calls_are_found_once_a_run(spark, monkeypatch):
+    """Two reports need each account's last call; in one run the second reads what the first has written."""
+    from dunwell.plans import accounts, calls
+
+    tables, cfg, found = Tables(spark, sf_dir("sf0.001")), ReportConfig(), []
+    names = ["last_call_per_account", "account_breakdown"]
+    direct = {name: Counter(map(tuple, REPORTS[name](tables, cfg).collect())) for name in names}
+    for module in (accounts, calls):
+        monkeypatch.setattr(module, "last_call", lambda rows, find=module.last_call: found.append(1) or find(rows))
+    shared = tables.sharing()
+    assert {name: Counter(map(tuple, REPORTS[name](shared, cfg).collect())) for name in names} == direct
+    assert len(found) == 1
