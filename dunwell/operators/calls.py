@@ -3,9 +3,8 @@
 One account can hold a large share of all calls. Both operators keep that
 account from landing in one task: the call log joins calls to accounts on
 account_id, where adaptive execution splits the hot key's partition; the
-last-call operator reduces calls per account, owner, outcome and disposition
-with a partial aggregate before any shuffle, so the hot account becomes one row
-per combination.
+last-call operator joins calls to the latest time of their account on both, so
+the hot account's calls are spread by time.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from dunwell.functions.dates import hour_bucket, in_local_period, local_date, local_ts, month_start
 from dunwell.functions.rules import caller_type
 from dunwell.functions.text import col, contains_ci, fold, folded_in
-from dunwell.operators.history import current_rows
+from dunwell.operators.history import current_rows, extreme_per_key
 from dunwell.operators.portfolios import live_portfolios
 
 CALL_LOG_COLUMNS = [
@@ -99,21 +98,12 @@ def last_call(calls: DataFrame) -> DataFrame:
     among that owner's calls at T, taken separately. Each text is shown in its
     smallest spelling at T. Repeated call rows change nothing.
 
-    One partial aggregate keyed by account and the three texts keeps only the
-    latest time of each combination, so phone_call is scanned once and the hot
-    account shrinks to its combinations before the shuffle. Windows over what
-    is left of an account find T and the largest texts.
+    Calls meet their account's latest time by account and time, so the hot
+    account is spread over many tasks and only its calls at T come together.
     """
-    ts, texts = F.col("created_at"), ("owner", "outcome", "disposition")
-    kinds = (
-        calls.where(F.col("account_id").isNotNull() & ts.isNotNull())
-        .groupBy("account_id", *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in texts))
-        .agg(F.max(ts).alias("last_call_made_date"))
-    )
-    # All windows and the last aggregate reuse the shuffle by account.
-    latest = F.max("last_call_made_date").over(Window.partitionBy("account_id"))
-    last = kinds.withColumn("_latest", latest).where(F.col("last_call_made_date") == F.col("_latest"))
-    last = last.withColumns({f"_{c}": fold(c) for c in texts})
+    texts = ("owner", "outcome", "disposition")
+    shown = calls.select("account_id", F.col("created_at").alias("last_call_made_date"), *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in texts))
+    last = extreme_per_key(shown, ["account_id"], "last_call_made_date").withColumns({f"_{c}": fold(c) for c in texts})
     return (
         with_largest(last, ["account_id", "_owner"], ["_outcome", "_disposition"])
         .groupBy("account_id", "_owner", "last_call_made_date")

@@ -72,7 +72,7 @@ def in_dialling_order(rows: DataFrame, *ties: str) -> DataFrame:
 
 def daily_call_list(tables, cfg, accounts: DataFrame | None = None) -> DataFrame:
     """Today's call list: a row per account to call and number to dial, sorted for dialling."""
-    accounts = accounts_to_call(tables, cfg) if accounts is None else accounts
+    accounts = tables.shared("accounts_to_call", lambda: accounts_to_call(tables, cfg)) if accounts is None else accounts
     rows = accounts.join(usable_numbers(tables.phone), "contact_id")
     return in_dialling_order(rows, "account_id", "phone_number").select(
         "account_id", "phone_number", "portfolio", "new_load", "days_last_called", "outstanding_balance"
@@ -81,7 +81,7 @@ def daily_call_list(tables, cfg, accounts: DataFrame | None = None) -> DataFrame
 
 def accounts_without_number(tables, cfg, accounts: DataFrame | None = None) -> DataFrame:
     """Accounts to call whose contact has no usable number, sorted as the call list is."""
-    accounts = accounts_to_call(tables, cfg) if accounts is None else accounts
+    accounts = tables.shared("accounts_to_call", lambda: accounts_to_call(tables, cfg)) if accounts is None else accounts
     return in_dialling_order(accounts.join(usable_numbers(tables.phone), "contact_id", "left_anti"), "account_id")
 
 

@@ -25,8 +25,8 @@ def _money(total) -> F.Column:
 
 def credited_payments(tables) -> DataFrame:
     """transaction_id, posted_at, amount, account_id: every payment with a posting time, once per credited account."""
-    pays = payments_only(tables.payment_transaction).where(F.col("posted_at").isNotNull())
-    return credited_accounts(pays.select("transaction_id", "posted_at", "amount"), tables.payment_allocation)
+    pays = payments_only(tables.payment_transaction).where(F.col("posted_at").isNotNull()).select("transaction_id", "posted_at", "amount")
+    return tables.shared("credited_payments", lambda: credited_accounts(pays, tables.payment_allocation))
 
 
 def holder_at(events: DataFrame, placements: DataFrame, at: str) -> DataFrame:
@@ -69,6 +69,10 @@ def recovery_by_vintage(tables, cfg) -> DataFrame:
 
     A month without payments has a row of its own, and accounts that never paid count in the debt.
     """
+    return tables.shared("recovery_by_vintage", lambda: _recovery_curves(tables, cfg))
+
+
+def _recovery_curves(tables, cfg) -> DataFrame:
     last = (cfg.today.replace(day=1) - timedelta(days=1)).replace(day=1)
     accounts = latest_version(current_rows(tables.account), "account_id", ["portfolio_id", "batch_id", "debt_amount"])
     loaded = tables.batch.where(F.col("created_at").isNotNull()).select("batch_id", month_start("created_at").alias("load_month"))
@@ -95,7 +99,7 @@ def remaining_collections(tables, cfg) -> DataFrame:
 
     A load as old as the oldest one is expected to bring in nothing more.
     """
-    curve = tables.shared("recovery_by_vintage", lambda: recovery_by_vintage(tables, cfg))
+    curve = recovery_by_vintage(tables, cfg)
     debt, collected = (F.coalesce(F.sum(c), F.lit(0)).cast("double") for c in ("debt_amount", "collected"))
     rates = curve.groupBy("months_on_book").agg(F.when(debt != 0, collected / debt).otherwise(0.0).alias("rate"))
     books = curve.where("months_on_book = 0").select("portfolio_id", "load_month", F.coalesce("debt_amount", F.lit(0)).cast("double").alias("debt"))

@@ -38,3 +38,17 @@ def test_last_calls_are_found_once_a_run(spark, monkeypatch):
     shared = tables.sharing()
     assert {name: Counter(map(tuple, REPORTS[name](shared, cfg).collect())) for name in names} == direct
     assert len(found) == 1
+
+
+def test_reports_of_one_run_share_their_steps(spark, monkeypatch):
+    """Credited payments, recovery curves and the accounts to call are found once a run, with the same reports."""
+    from dunwell.plans import debtors, recovery
+
+    tables, cfg, found = Tables(spark, sf_dir("sf0.001")), ReportConfig(), []
+    names = ["agency_collections", "recovery_by_vintage", "daily_call_list", "accounts_without_number"]
+    direct = {name: Counter(map(tuple, REPORTS[name](tables, cfg).collect())) for name in names}
+    for module, step in ((recovery, "credited_accounts"), (debtors, "accounts_to_call")):
+        monkeypatch.setattr(module, step, lambda *given, step=step, find=getattr(module, step): found.append(step) or find(*given))
+    shared = tables.sharing()
+    assert {name: Counter(map(tuple, REPORTS[name](shared, cfg).collect())) for name in names} == direct
+    assert sorted(found) == ["accounts_to_call", "credited_accounts"]
