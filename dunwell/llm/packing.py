@@ -26,8 +26,10 @@ from dunwell.llm.numbering import numbered
 from dunwell.llm.tables import staged
 
 #: Distinct words whose ids a Python worker remembers, over all its tasks, before it starts afresh: about 30 bytes each.
-REMEMBERED = 1_500_000
+REMEMBERED = 600_000
 ENCODED_AT_ONCE = 2_000
+#: Texts are encoded in runs of about so many bytes.
+SLICE_BYTES = 1 << 19
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 
 
@@ -95,7 +97,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, wi
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         vocabulary = _vocabulary(tokenizer)
-        for batch, data, offsets in hashing.text_slices(batches, "text"):
+        for batch, data, offsets in hashing.text_slices(batches, "text", SLICE_BYTES):
             rows = []
             coded, bounds = vocabulary.encode(data, offsets)
             for doc_id, low, high in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
