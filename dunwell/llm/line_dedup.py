@@ -1,10 +1,10 @@
 """Removal of lines that repeat earlier ones nearly or fully: an exact set-similarity join of lines by their words.
 
 A line's distinct words are ordered by rarity. Two lines of the wanted Jaccard similarity share a word among the first
-few (their prefixes), so lines meet only in groups of such words. Filters on length, on the shared word's position and on a
-128-bit sketch of the word set leave few pairs. A pair that shares the word before too has met there already. Lines that
-keep a partner in a group send their whole word sets to it, where the similarity is computed. Lines of equal word sets share
-their rarest word; all but the first are found there by a hash of the set and go no further.
+few (their prefixes), so lines meet only in groups of such words. There they are sorted by length, and each is compared with
+the longer ones within reach, by sketches of the word sets. A pair that shares the word before too has met there already.
+Lines that keep a partner in a group send their whole word sets to it, where the similarity is computed. Lines of equal word
+sets share their rarest word; all but the first are found there by a hash of the set and go no further.
 
 Lines of one template share words that are among the rarest of each, so a group can hold a large part of all lines. Such
 groups are dealt out in blocks of bounded size. Each line is compared with its own block first, then in rounds with more and
@@ -13,7 +13,7 @@ more of the others, until a similar earlier line is found.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,34 +27,73 @@ from dunwell.llm.tables import staged
 #: Word counts are kept in so many counters. Words that share one look more frequent than they are, which costs
 #: time but no matches.
 COUNTERS = 1 << 18
+#: Tasks send their counters in so many parts, which are summed apart from each other.
+COUNTER_PARTS = 64
 #: A word's identity within a line: 6 bits of frequency class, so rare words sort first, then 43 bits of its hash.
 HASH_BITS, CLASS_BITS = np.uint64(43), np.uint64(6)
 LINES_AT_ONCE = 1 << 15
-#: In groups beyond this size, a line that has found a partner is compared no more.
-SMALL_GROUP = 64
+#: Up to this size, sets of words have sketches of 64 bits, larger ones of 128.
+SMALL_SET = 48
+#: Lines with more partners to look at than this are compared one by one, the others many at a time.
+MANY_PARTNERS = 256
+#: Prefix words are sent in buckets of whole groups, one for so many words of all texts.
+BUCKET_WORDS = 1 << 21
 #: A task holds lines of about so many words of a group at once; larger groups are cut into blocks of this size.
 BLOCK_WORDS = 1 << 21
 #: What a line takes in a block besides its words, counted in words.
 LINE_WORDS = 8
+#: What is sent of a line to the group of a prefix word: the word and the one before, the line, its sketch and size, and the
+#: word's place in it; with the first word also a hash of the whole set and the document, by which copies are told.
+POSTING = {
+    "word": np.uint32, "before": np.int32, "key": np.int64, "low": np.uint64, "high": np.uint64,
+    "line": np.int32, "size": np.int32, "place": np.int32, "whole": np.uint64, "doc_id": np.int64,
+}
 #: After each round, lines have been compared with so many times the blocks they had been before.
 REACH = 16
 
 
+def packed(columns: list[np.ndarray]) -> bytes:
+    """Columns of numbers, compressed byte by byte: first the lowest byte of all values, then the next."""
+    return pa.compress(b"".join(c.view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int, types: list[type]) -> list[np.ndarray]:
+    """The columns of ``n`` values each that were packed."""
+    widths = [np.dtype(t).itemsize for t in types]
+    planes = np.frombuffer(pa.decompress(data, n * sum(widths), codec="zstd"), np.uint8).reshape(-1, n)
+    return [np.ascontiguousarray(part.T).view(t).ravel() for part, t in zip(np.split(planes, np.cumsum(widths)[:-1]), types, strict=True)]
+
+
+def summed_counters(texts: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of the counters that ``count`` gives for each slice of texts."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for rows, data, offsets in hashing.text_slices(batches, "text"):
+            total += count(rows, data, offsets)
+        parts = [packed([part]) for part in total.reshape(COUNTER_PARTS, -1)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTER_PARTS, dtype=np.int32)), pa.array(parts, pa.binary())], ["part", "counters"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, data in zip(batch.column("part").to_pylist(), batch.column("counters"), strict=True):
+                sums[part] = sums.get(part, 0) + unpacked(data.as_py(), COUNTERS // COUNTER_PARTS, [np.int64])[0]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([packed([c]) for c in sums.values()], pa.binary())], ["part", "counters"])
+
+    schema, total = "part int, counters binary", np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.int64)
+    for row in texts.mapInArrow(tally, schema).repartition("part").mapInArrow(add, schema).toArrow().to_pylist():
+        total[row["part"]] = unpacked(row["counters"], total.shape[1], [np.int64])[0]
+    return total.ravel()
+
+
 def word_counts(texts: DataFrame) -> np.ndarray:
     """Occurrences of the words of all texts, by counter."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for _, data, offsets in hashing.text_slices(batches, "text"):
-            words, _ = hashing.words(data, offsets, hashing.FOLDED_WORDS)
-            total += np.bincount((words % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["counter", "n"])
+    def count(_: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return np.bincount(counter_of(hashing.words(data, offsets, hashing.FOLDED_WORDS)[0]), minlength=COUNTERS)
 
-    counts = np.zeros(COUNTERS, np.int64)
-    summed = texts.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts[np.asarray(summed["counter"])] = np.asarray(summed["n"])
-    return counts
+    return summed_counters(texts.select("text"), count)
 
 
 class Lines:
@@ -99,6 +138,21 @@ class Lines:
         return of, np.arange(len(of)) - np.repeat(np.cumsum(length) - length, length)
 
 
+def compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, each with its length in bytes."""
+    for batch in batches:
+        texts = batch.column("text").to_pylist()
+        short = pa.array([pa.compress(t, codec="zstd", asbytes=True) for t in texts], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", short).append_column("n_bytes", pa.array([len(t) for t in texts], pa.int64()))
+
+
+def restore_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The texts as they were before they were compressed."""
+    both = zip(batch.column("text").to_pylist(), batch.column("n_bytes").to_pylist(), strict=True)
+    texts = [pa.decompress(t, n, codec="zstd", asbytes=True) for t, n in both]
+    return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
+
+
 def group_of(words: np.ndarray) -> np.ndarray:
     """The group in which lines of a word meet. Words that share one only cost time."""
     return words.astype(np.uint32).view(np.int32)
@@ -127,14 +181,45 @@ def may_match(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, similar
     """Length, position and sketch filters for pairs of rows that share a word; no similar pair fails at all its words."""
     size_a, size_b = rows["size"][a], rows["size"][b]
     need = least_common(size_a, size_b, similarity)
-    left = np.minimum(size_a - rows["place"][a], size_b - rows["place"][b])
-    ok = (np.minimum(size_a, size_b) >= need) & (left >= need)
-    some = np.flatnonzero(ok)
-    some = some[(rows["key"][a[some]] != rows["key"][b[some]]) | (rows["line"][a[some]] != rows["line"][b[some]])]
-    ok[:] = False
-    apart = sum(np.bitwise_count((rows[half][a[some]] ^ rows[half][b[some]]).view(np.uint64)).astype(np.int64) for half in ("low", "high"))
-    ok[some] = apart <= (size_a + size_b - 2 * need)[some]
-    return ok
+    ok = np.minimum(size_a - rows["place"][a], size_b - rows["place"][b]) >= need
+    ok &= (rows["before"][a] != rows["before"][b]) & ((rows["key"][a] != rows["key"][b]) | (rows["line"][a] != rows["line"][b]))
+    wide = np.minimum(size_a, size_b) > SMALL_SET
+    apart = np.bitwise_count(rows["low"][a] ^ rows["low"][b]).astype(np.int64) + np.bitwise_count(rows["high"][a] ^ rows["high"][b])
+    return ok & (np.where(wide, apart, np.bitwise_count(rows["fold"][a] ^ rows["fold"][b])) <= size_a + size_b - 2 * need)
+
+
+def with_partners(rows: dict[str, np.ndarray], similarity: float) -> np.ndarray:
+    """Which rows may have a similar one at the same word; the rows are sorted by word and size.
+
+    A row looks at those after it, up to the size at which too few of its words are left from the shared one on.
+    """
+    size, fold, before = rows["size"], rows["fold"], rows["before"]
+    both = (rows["word"].astype(np.uint64) << np.uint64(32)) | size.astype(np.uint64)
+    longest = np.floor((1 + similarity) / similarity * (size - rows["place"]) - size + 1e-6).astype(np.int64)
+    end = np.searchsorted(both, (both & ~np.uint64(2**32 - 1)) | np.clip(longest, 0, 2**32 - 1).astype(np.uint64), "right")
+    n = np.maximum(end - np.arange(len(size)) - 1, 0)
+    # Words in which a row and the longest one it looks at may differ.
+    apart = np.floor((1 - similarity) / (1 + similarity) * (size + np.maximum(longest, size)) + 1e-6).astype(np.int64)
+    flagged = np.zeros(len(size), bool)
+    some = np.flatnonzero((n > 0) & (n <= MANY_PARTNERS))
+    for part in np.split(some, np.flatnonzero(np.diff(np.cumsum(n[some]) >> 19)) + 1):
+        a = np.repeat(part, n[part])
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(n[part]) - n[part], n[part])
+        near = np.flatnonzero(np.bitwise_count(fold[a] ^ fold[b]) <= np.repeat(apart[part], n[part]))
+        a, b = a[near], b[near]
+        ok = may_match(rows, a, b, similarity)
+        flagged[a[ok]] = flagged[b[ok]] = True
+    for i in np.flatnonzero(n > MANY_PARTNERS):
+        others = slice(i + 1, end[i])
+        near = (np.bitwise_count(fold[i] ^ fold[others]) <= apart[i]) & (before[i] != before[others])
+        if flagged[i]:
+            near &= ~flagged[others]
+        b = np.flatnonzero(near) + i + 1
+        if len(b):
+            b = b[may_match(rows, np.full(len(b), i), b, similarity)]
+            flagged[b] = True
+            flagged[i] |= len(b) > 0
+    return flagged
 
 
 def similar(words: np.ndarray, start: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
@@ -176,10 +261,10 @@ def have_earlier(rows: pa.RecordBatch, held: int, looked_up: int, similarity: fl
     return found[looked_up:]
 
 
-def later_copies(group: pa.RecordBatch) -> np.ndarray:
+def later_copies(rows: dict[str, np.ndarray]) -> np.ndarray:
     """Rows of lines whose word set another line has that comes earlier, told at their rarest words."""
-    at = np.flatnonzero(np.asarray(group.column("place")) == 0)
-    whole, doc_id, line, key = (np.asarray(group.column(c))[at] for c in ("whole", "doc_id", "line", "key"))
+    at = np.flatnonzero(rows["place"] == 0)
+    whole, doc_id, line, key = (rows[c][at] for c in ("whole", "doc_id", "line", "key"))
     order = np.lexsort((key, line, doc_id, whole))
     head = order[group_starts(whole[order])[0]]
     return at[order[(key[order] != key[head]) | (line[order] != line[head])]]
@@ -214,22 +299,15 @@ def group_starts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def group_blocks(texts: DataFrame, classes: np.ndarray, similarity: float, least_words: int) -> np.ndarray:
     """By counter, how many blocks the groups of its words are cut into."""
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for rows, data, offsets in hashing.text_slices(batches, "text"):
-            lines = Lines(data, offsets, classes)
-            _, kept, _ = lines.distinct(least_words, np.asarray(rows.column("doc_id").fill_null(-(2**63))), np.asarray(rows.column("key")))
-            of, place = lines.prefixes(kept, similarity)
-            line = kept[of]
-            total += np.bincount(counter_of(lines.words[lines.start[line] + place]), lines.size[line] + LINE_WORDS, COUNTERS).astype(np.int64)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["counter", "n"])
+    def weigh(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        lines = Lines(data, offsets, classes)
+        _, kept, _ = lines.distinct(least_words, np.asarray(rows.column("doc_id").fill_null(-(2**63))), np.asarray(rows.column("key")))
+        of, place = lines.prefixes(kept, similarity)
+        line = kept[of]
+        return np.bincount(counter_of(lines.words[lines.start[line] + place]), lines.size[line] + LINE_WORDS, COUNTERS).astype(np.int64)
 
-    sizes = texts.select("doc_id", "key", "text").mapInArrow(weigh, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    large = sizes.where(F.col("n") > BLOCK_WORDS).toArrow()
-    blocks = np.ones(COUNTERS, np.int32)
-    blocks[np.asarray(large["counter"])] = -(-np.asarray(large["n"]) // BLOCK_WORDS)
-    return blocks
+    sizes = summed_counters(texts.select("doc_id", "key", "text"), weigh)
+    return np.maximum(-(-sizes // BLOCK_WORDS), 1).astype(np.int32)
 
 
 def lines_in_blocks(texts: DataFrame, classes: np.ndarray, blocks: np.ndarray, similarity: float, least_words: int) -> DataFrame:
@@ -315,9 +393,10 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
     counts = word_counts(texts)
     classes = np.minimum(2 * np.log2(np.maximum(counts, 1)), 63).astype(np.uint64)
     blocks = group_blocks(texts, classes, similarity, least_words)
+    buckets = 1 + int(counts.sum()) // BUCKET_WORDS
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per prefix word of each distinct line of a slice, but for groups cut into blocks; one row for each later copy."""
+        """The prefix words of each distinct line of a slice, but for groups cut into blocks, and each later copy, by bucket."""
         for rows, data, offsets in hashing.text_slices(batches, "text"):
             lines = Lines(data, offsets, classes)
             key, doc_id = np.asarray(rows.column("key")), np.asarray(rows.column("doc_id").fill_null(-(2**63)))
@@ -333,58 +412,54 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
             line = np.r_[kept[of], copies]
             at = lines.start[kept[of]] + place
             place = np.r_[place, np.full(len(copies), -1)]
+            word = group_of(np.r_[lines.words[at], repeats.spread(key[lines.doc[copies]], lines.number[copies]).view(np.uint64)]).view(np.uint32)
+            short = lines.size[line] <= SMALL_SET
             columns = {
-                "word": group_of(np.r_[lines.words[at], repeats.spread(key[lines.doc[copies]], lines.number[copies]).view(np.uint64)]),
+                "word": word,
                 "before": group_of(np.r_[lines.words[at - (place[: len(at)] > 0)], np.zeros(len(copies), np.uint64)]),
                 "key": key[lines.doc[line]],
-                "low": low[line].view(np.int64),
-                "high": high[line].view(np.int64),
+                "low": np.where(short, low[line] ^ high[line], low[line]),
+                "high": np.where(short, np.uint64(0), high[line]),
                 "line": lines.number[line].astype(np.int32),
                 "size": lines.size[line].astype(np.int32),
                 "place": place.astype(np.int32),
-                "whole": np.where(place == 0, whole[line].view(np.int64), 0),
+                "whole": np.where(place == 0, whole[line], np.uint64(0)),
                 "doc_id": np.where(place == 0, doc_id[lines.doc[line]], 0),
             }
-            yield pa.RecordBatch.from_pydict(columns)
+            order = np.argsort(word, kind="stable")
+            columns = {c: columns[c][order] for c in POSTING}
+            bucket = (columns["word"].astype(np.int64) * buckets) >> 32
+            cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
+            columns["word"] = np.diff(columns["word"], prepend=np.uint32(0))
+            columns["word"][cuts[:-1]] = word[order[cuts[:-1]]]
+            parts = [packed([c[i:j] for c in columns.values()]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]].astype(np.int32)), pa.array(np.diff(cuts).astype(np.int32)), pa.array(parts, pa.binary())], ["bucket", "n", "postings"])
 
     def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Prefix words at which a line may have a similar one that it hasn't met at the word before, and copies."""
-        for group in whole_groups(batches, "word"):
-            copies = later_copies(group)
-            yield pa.RecordBatch.from_arrays([group.column("key").take(pa.array(copies)), group.column("line").take(pa.array(copies)), pa.array(np.full(len(copies), -1, np.int32))], ["key", "line", "place"])
-            others = np.ones(group.num_rows, bool)
-            others[copies] = False
-            group = group.filter(pa.array(others))
-            rows = {c: np.asarray(group.column(c)) for c in ("size", "place", "low", "high", "before", "key", "line")}
-            first, size = group_starts(np.asarray(group.column("word")))
-            rank = np.arange(len(first)) - first
-            flagged = rows["place"] < 0
-            before = np.where(rows["place"] > 0, rows["before"], -1 - np.arange(len(first), dtype=np.int64) - 2**31)
-            large = size > SMALL_GROUP
-            # A large group in which all share the word before has been compared there.
-            mixed = np.isin(first, first[before != before[first]])
-            active, k = np.flatnonzero((rank > 0) & mixed), 0
-            while len(active):
-                ok = may_match(rows, first[active] + k, active, similarity) & (large[active] | (before[first[active] + k] != before[active]))
-                flagged[active[ok]] = flagged[first[active[ok]] + k] = True
-                k += 1
-                active = active[(rank[active] > k) & ~(ok & large[active])]
-            # Lines of large groups that found no earlier partner may have passed over a later one that had one already.
-            rest, k = size - 1 - rank, 0
-            active = np.flatnonzero(large & mixed & ~flagged & (rest > 0) & np.isin(first, first[flagged]))
-            while len(active):
-                ok = may_match(rows, active + rest[active] - k, active, similarity)
-                flagged[active[ok]] = True
-                k += 1
-                active = active[(rest[active] > k) & ~ok]
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(flagged)) for c in (group.column("key"), group.column("line"), group.column("place"))], ["key", "line", "place"])
+        for some in whole_groups(batches, "bucket"):
+            cuts = np.flatnonzero(np.r_[True, np.diff(np.asarray(some.column("bucket"))) != 0, True])
+            for i, j in zip(cuts[:-1], cuts[1:], strict=True):
+                parts = [unpacked(data.as_py(), n, list(POSTING.values())) for n, data in zip(some.column("n")[i:j].to_pylist(), some.column("postings")[i:j], strict=True)]
+                rows = dict(zip(POSTING, map(np.concatenate, zip(*([np.cumsum(p[0], dtype=np.uint32), *p[1:]] for p in parts), strict=True)), strict=True))
+                copies = np.r_[np.flatnonzero(rows["place"] < 0), later_copies(rows)]
+                yield pa.RecordBatch.from_arrays([pa.array(rows["key"][copies]), pa.array(rows["line"][copies]), pa.array(np.full(len(copies), -1, np.int32))], ["key", "line", "place"])
+                others = np.ones(len(rows["word"]), bool)
+                others[copies] = False
+                others = np.flatnonzero(others)
+                others = others[np.argsort((rows["word"][others].astype(np.uint64) << np.uint64(32)) | rows["size"][others].astype(np.uint64))]
+                others = others[group_starts(rows["word"][others])[1] > 1]
+                rows = {c: rows[c][others] for c in POSTING if c not in ("whole", "doc_id")}
+                rows["fold"] = rows["low"] ^ rows["high"]
+                rows["before"] = np.where(rows["place"] > 0, rows["before"], -1 - np.arange(len(others)) - 2**31)
+                flagged = with_partners(rows, similarity)
+                yield pa.RecordBatch.from_arrays([pa.array(rows[c][flagged]) for c in ("key", "line", "place")], ["key", "line", "place"])
 
     def word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The marked prefix words of lines, each with the line's whole word set."""
-        for rows, data, offsets in hashing.text_slices(batches, "text"):
+        listed = (batch.filter(batch.column("marked").is_valid()) for batch in batches)
+        for rows, data, offsets in hashing.text_slices(map(restore_texts, listed), "text"):
             lists = rows.column("marked")
-            if lists.null_count == rows.num_rows:
-                continue
             lines = Lines(data, offsets, classes)
             key, doc_id = np.asarray(rows.column("key")), np.asarray(rows.column("doc_id").fill_null(-(2**63)))
             doc = np.repeat(np.arange(rows.num_rows), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
@@ -422,10 +497,11 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
                 active = active[(rank[active] > k) & ~gone[active]]
             yield group.select(["key", "line"]).filter(pa.array(gone))
 
-    found = texts.select("doc_id", "key", "text").mapInArrow(postings, "word int, before int, key long, low long, high long, line int, size int, place int, whole long, doc_id long")
-    found = found.repartition("word").sortWithinPartitions("word").mapInArrow(partners, "key long, line int, place int")
+    found = texts.select("doc_id", "key", "text").mapInArrow(postings, "bucket int, n int, postings binary")
+    found = found.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(partners, "key long, line int, place int")
     marked = found.groupBy("key").agg(F.collect_set(F.struct("line", "place")).alias("marked"))
-    sets = repeats.with_lists(texts, marked).mapInArrow(word_sets, "word int, doc_id long, key long, line int, words binary")
+    stored = texts.mapInArrow(compress_texts, StructType([*texts.schema, StructField("n_bytes", LongType())]))
+    sets = repeats.with_lists(stored, marked).mapInArrow(word_sets, "word int, doc_id long, key long, line int, words binary")
     gone = sets.repartition("word").sortWithinPartitions("word", "doc_id", "line", "key").mapInArrow(later, "key long, line int")
     if blocks.max() > 1:
         lines = staged(lines_in_blocks(texts, classes, blocks, similarity, least_words), "lines")
@@ -433,7 +509,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
     gone = gone.groupBy("key").agg(F.collect_set("line").alias("gone"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(restore_texts, batches):
             kept, counts = [], []
             for text, lines in zip(batch.column("text"), batch.column("gone"), strict=True):
                 parts, left_out = text.as_py().split(b"\n"), set(lines.as_py() or ())
@@ -442,6 +518,6 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
             yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in zip(*counts, strict=True))], ["rest", "text", "n_lines", "n_removed"])
 
     schema = StructType([texts.schema["rest"], StructField("text", BinaryType()), StructField("n_lines", LongType()), StructField("n_removed", LongType())])
-    result = repeats.with_lists(texts, gone).mapInArrow(cut, schema)
+    result = repeats.with_lists(stored, gone).mapInArrow(cut, schema)
     kept = (F.col("text").cast("string") if c == "text" else F.col(f"rest.`{c}`") for c in docs.columns)
     return result.select(*kept, "n_lines", "n_removed")

@@ -58,6 +58,28 @@ def test_lines_of_one_template(spark, documents, corpus, monkeypatch):
     assert blocks.max() > 9 and 0 < held < 2 * 600
 
 
+def test_lines_with_many_partners(documents, corpus, monkeypatch):
+    """Lines that share a word with many others are compared one by one, in several buckets of words, with the same result."""
+    monkeypatch.setattr(line_dedup, "MANY_PARTNERS", 2)
+    monkeypatch.setattr(line_dedup, "BUCKET_WORDS", 5000)
+    found = line_dedup.remove_repeated_lines(documents).collect()
+    assert {r.doc_id: r.text for r in found} == plain.without_repeated_lines(corpus)
+
+
+def test_prefix_words_are_sent_in_few_bytes():
+    """What lines send to the groups of their words is the largest part of the shuffle."""
+    rng, n = np.random.default_rng(5), 5000
+    wide = {c: rng.integers(0, 2**63, n, np.uint64) for c in ("key", "low", "high", "whole", "doc_id")}
+    small = {"word": 100_000, "before": 2**31, "line": 40, "size": 90, "place": 9}
+    columns = {c: (wide[c] if c in wide else rng.integers(0, small[c], n)).astype(t) for c, t in line_dedup.POSTING.items()}
+    first = columns["place"] == 0
+    columns["whole"], columns["doc_id"] = columns["whole"] * first, columns["doc_id"] % 10**6 * first
+    data = line_dedup.packed(list(columns.values()))
+    assert len(data) < 38 * n
+    for found, wanted in zip(line_dedup.unpacked(data, n, list(line_dedup.POSTING.values())), columns.values(), strict=True):
+        assert found.dtype == wanted.dtype and (found == wanted).all()
+
+
 def test_near_duplicates(documents, corpus):
     found = near_duplicates.near_duplicate_classes(documents).collect()
     assert {r.doc_id: r.class_id for r in found} == plain.near_duplicate_classes(corpus)
