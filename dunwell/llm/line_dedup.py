@@ -140,17 +140,18 @@ class Lines:
 
 def compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts compressed one by one, each with its length in bytes."""
-    for batch in batches:
+    for batch, _, _ in hashing.text_slices(batches, "text"):
         texts = batch.column("text").to_pylist()
         short = pa.array([pa.compress(t, codec="zstd", asbytes=True) for t in texts], pa.binary())
         yield batch.set_column(batch.schema.get_field_index("text"), "text", short).append_column("n_bytes", pa.array([len(t) for t in texts], pa.int64()))
 
 
-def restore_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The texts as they were before they were compressed."""
-    both = zip(batch.column("text").to_pylist(), batch.column("n_bytes").to_pylist(), strict=True)
-    texts = [pa.decompress(t, n, codec="zstd", asbytes=True) for t, n in both]
-    return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
+def restore_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts as they were before they were compressed, a few at a time to save memory."""
+    for batch, _, _ in hashing.text_slices(batches, "text", hashing.SLICE_BYTES // 2):
+        both = zip(batch.column("text").to_pylist(), batch.column("n_bytes").to_pylist(), strict=True)
+        texts = [pa.decompress(t, n, codec="zstd", asbytes=True) for t, n in both]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
 
 
 def group_of(words: np.ndarray) -> np.ndarray:
@@ -458,7 +459,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
     def word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The marked prefix words of lines, each with the line's whole word set."""
         listed = (batch.filter(batch.column("marked").is_valid()) for batch in batches)
-        for rows, data, offsets in hashing.text_slices(map(restore_texts, listed), "text"):
+        for rows, data, offsets in hashing.text_slices(restore_texts(listed), "text"):
             lists = rows.column("marked")
             lines = Lines(data, offsets, classes)
             key, doc_id = np.asarray(rows.column("key")), np.asarray(rows.column("doc_id").fill_null(-(2**63)))
@@ -509,7 +510,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
     gone = gone.groupBy("key").agg(F.collect_set("line").alias("gone"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(restore_texts, batches):
+        for batch in restore_texts(batches):
             kept, counts = [], []
             for text, lines in zip(batch.column("text"), batch.column("gone"), strict=True):
                 parts, left_out = text.as_py().split(b"\n"), set(lines.as_py() or ())
