@@ -15,6 +15,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 TOP = np.uint64(2**64 - 1)
 SLICE_BYTES = 2 << 20
+#: Words are hashed in runs of about so many bytes, since hashing takes some 40 bytes of memory for each.
+RUN_BYTES = 1 << 17
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -103,7 +105,12 @@ def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     folded = table[data]
     starts, ends = word_spans(folded, offsets)
-    return Spans(BYTE_VALUES[folded]).of(starts, ends), np.searchsorted(starts, offsets)
+    hashes, i = np.zeros(len(starts), np.uint64), 0
+    while i < len(starts):
+        j = max(i + 1, int(np.searchsorted(ends, starts[i] + RUN_BYTES, "right")))
+        hashes[i:j] = Spans(BYTE_VALUES[folded[starts[i] : ends[j - 1]]]).of(starts[i:j] - starts[i], ends[i:j] - starts[i])
+        i = j
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def inside_texts(n: int, offsets: np.ndarray, length: int) -> np.ndarray:

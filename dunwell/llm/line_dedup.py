@@ -40,6 +40,8 @@ MANY_PARTNERS = 256
 BUCKET_WORDS = 1 << 21
 #: A task holds lines of about so many words of a group at once; larger groups are cut into blocks of this size.
 BLOCK_WORDS = 1 << 21
+#: Word sets of pairs are compared in runs of about so many words, which take some 60 bytes of memory each.
+COMPARED_WORDS = 1 << 18
 #: What a line takes in a block besides its words, counted in words.
 LINE_WORDS = 8
 #: What is sent of a line to the group of a prefix word: the word and the one before, the line, its sketch and size, and the
@@ -64,6 +66,16 @@ def unpacked(data: bytes, n: int, types: list[type]) -> list[np.ndarray]:
     return [np.ascontiguousarray(part.T).view(t).ravel() for part, t in zip(np.split(planes, np.cumsum(widths)[:-1]), types, strict=True)]
 
 
+def merged_postings(sizes: list[int], parts: pa.Array) -> dict[str, np.ndarray]:
+    """The columns of all packed parts of a bucket; each part has its words as differences."""
+    columns: dict[str, list[np.ndarray]] = {c: [] for c in POSTING}
+    for n, data in zip(sizes, parts, strict=True):
+        word, *others = unpacked(data.as_py(), n, list(POSTING.values()))
+        for values, column in zip(columns.values(), [np.cumsum(word, dtype=np.uint32), *others], strict=True):
+            values.append(column)
+    return {c: np.concatenate(columns.pop(c)) for c in POSTING}
+
+
 def summed_counters(texts: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum of the counters that ``count`` gives for each slice of texts."""
 
@@ -203,7 +215,7 @@ def with_partners(rows: dict[str, np.ndarray], similarity: float) -> np.ndarray:
     apart = np.floor((1 - similarity) / (1 + similarity) * (size + np.maximum(longest, size)) + 1e-6).astype(np.int64)
     flagged = np.zeros(len(size), bool)
     some = np.flatnonzero((n > 0) & (n <= MANY_PARTNERS))
-    for part in np.split(some, np.flatnonzero(np.diff(np.cumsum(n[some]) >> 19)) + 1):
+    for part in np.split(some, np.flatnonzero(np.diff(np.cumsum(n[some]) >> 17)) + 1):
         a = np.repeat(part, n[part])
         b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(n[part]) - n[part], n[part])
         near = np.flatnonzero(np.bitwise_count(fold[a] ^ fold[b]) <= np.repeat(apart[part], n[part]))
@@ -226,7 +238,7 @@ def with_partners(rows: dict[str, np.ndarray], similarity: float) -> np.ndarray:
 def similar(words: np.ndarray, start: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     """Which of the pairs (a, b) of word sets are similar; the sets lie end to end in ``words``."""
     out = np.zeros(len(a), bool)
-    piece = np.cumsum(size[a] + size[b]) // BLOCK_WORDS + np.arange(len(a)) // 20_000
+    piece = np.cumsum(size[a] + size[b]) // COMPARED_WORDS + np.arange(len(a)) // 20_000
     for part in np.split(np.arange(len(a)), np.flatnonzero(np.diff(piece)) + 1):
         ends = np.stack([a[part], b[part]], axis=1).ravel()
         length = size[ends]
@@ -441,8 +453,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
         for some in whole_groups(batches, "bucket"):
             cuts = np.flatnonzero(np.r_[True, np.diff(np.asarray(some.column("bucket"))) != 0, True])
             for i, j in zip(cuts[:-1], cuts[1:], strict=True):
-                parts = [unpacked(data.as_py(), n, list(POSTING.values())) for n, data in zip(some.column("n")[i:j].to_pylist(), some.column("postings")[i:j], strict=True)]
-                rows = dict(zip(POSTING, map(np.concatenate, zip(*([np.cumsum(p[0], dtype=np.uint32), *p[1:]] for p in parts), strict=True)), strict=True))
+                rows = merged_postings(some.column("n")[i:j].to_pylist(), some.column("postings")[i:j])
                 copies = np.r_[np.flatnonzero(rows["place"] < 0), later_copies(rows)]
                 yield pa.RecordBatch.from_arrays([pa.array(rows["key"][copies]), pa.array(rows["line"][copies]), pa.array(np.full(len(copies), -1, np.int32))], ["key", "line", "place"])
                 others = np.ones(len(rows["word"]), bool)
@@ -450,7 +461,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
                 others = np.flatnonzero(others)
                 others = others[np.argsort((rows["word"][others].astype(np.uint64) << np.uint64(32)) | rows["size"][others].astype(np.uint64))]
                 others = others[group_starts(rows["word"][others])[1] > 1]
-                rows = {c: rows[c][others] for c in POSTING if c not in ("whole", "doc_id")}
+                rows = {c: rows.pop(c)[others] for c in POSTING if c not in ("whole", "doc_id")}
                 rows["fold"] = rows["low"] ^ rows["high"]
                 rows["before"] = np.where(rows["place"] > 0, rows["before"], -1 - np.arange(len(others)) - 2**31)
                 flagged = with_partners(rows, similarity)

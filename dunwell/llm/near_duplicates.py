@@ -18,6 +18,9 @@ from dunwell.llm import hashing
 from dunwell.llm.components import components
 from dunwell.llm.tables import staged
 
+#: Texts are cut into shingles in runs of about so many bytes; signing them takes some 30 bytes of memory for each.
+RUN_BYTES = 1 << 19
+
 
 def shingle_counts(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, shingle hash and count of each distinct shingle; texts of fewer words have one shingle of them all."""
@@ -68,7 +71,7 @@ def band_keys(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     """doc_id, text_key (equal for equal texts), bands: one hash per band of the text's signature; none without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in hashing.text_slices(batches, "text"):
+        for part, data, offsets in hashing.text_slices(batches, "text", RUN_BYTES):
             doc, value, count = shingle_counts(data, offsets, width)
             signature = bag_minhash(doc, value, count, part.num_rows, bands * rows).view(np.uint64).reshape(-1, rows)
             key = np.tile(np.arange(bands, dtype=np.uint64), part.num_rows)
@@ -90,8 +93,8 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float, width: int) -
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                part = batch.slice(i, 256)
+            for i in range(0, batch.num_rows, 64):
+                part = batch.slice(i, 64)
                 texts = [t.as_py() or b"" for pair in zip(part.column("text_a"), part.column("text_b"), strict=True) for t in pair]
                 data = np.frombuffer(b"".join(texts), np.uint8)
                 doc, value, count = shingle_counts(data, np.r_[0, np.cumsum([len(t) for t in texts])], width)
@@ -124,7 +127,7 @@ def rare_shingle_pairs(ids: DataFrame, docs: DataFrame, similarity: float, width
     """
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in hashing.text_slices(batches, "text"):
+        for part, data, offsets in hashing.text_slices(batches, "text", RUN_BYTES):
             doc, value, count = shingle_counts(data, offsets, width)
             total = np.bincount(doc, count, part.num_rows).astype(np.int64)
             columns = [part.column(c).take(pa.array(doc)) for c in ("id", "root", "apart")]

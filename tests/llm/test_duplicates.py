@@ -1,13 +1,14 @@
 """The operators that find repeated text, against plain versions."""
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 import plain
 import pytest
 from pyspark.sql import functions as F
 
-from dunwell.llm import byte_repeats, decontamination, line_dedup, near_duplicates, passages
+from dunwell.llm import byte_repeats, decontamination, hashing, line_dedup, near_duplicates, passages
 
 
 def digest(text: str | bytes) -> str:
@@ -80,6 +81,23 @@ def test_prefix_words_are_sent_in_few_bytes():
         assert found.dtype == wanted.dtype and (found == wanted).all()
 
 
+def test_words_are_hashed_in_little_memory(monkeypatch):
+    """A worker needs memory for the words of a slice of texts, not for a table of numbers for each of its bytes."""
+    data = np.frombuffer(b"some words, and averyveryverylongone\n" * 40_000, np.uint8)
+    offsets = np.array([0, 5, 5, 700_003, len(data)])
+    tracemalloc.start()
+    found, starts = hashing.words(data, offsets, hashing.FOLDED_WORDS)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 15 * len(data)
+    for run in (1, 50, len(data)):
+        monkeypatch.setattr(hashing, "RUN_BYTES", run)
+        part = slice(0, 20_000 if run < 100 else len(data))
+        again, _ = hashing.words(data[part], np.minimum(offsets, part.stop), hashing.FOLDED_WORDS)
+        assert len(again) > 2000 and (again[:-1] == found[: len(again) - 1]).all()
+    assert len(found) == starts[-1]
+
+
 def test_near_duplicates(documents, corpus):
     found = near_duplicates.near_duplicate_classes(documents).collect()
     assert {r.doc_id: r.class_id for r in found} == plain.near_duplicate_classes(corpus)
