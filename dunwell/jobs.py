Call log: runs that catch up several days share what they read (call_log_day_runs)

Symptom: nine runs in a row each read all calls twice and all accounts once, though eight of them change few dates.
Evidence: on 0.07 GB, 28.5 million rows read for 1.3 million calls, and 224 MB shuffled.
Fix: after the first run, the calls of the dates that later loads touch and the accounts called there are written once; the later runs read only those. A run started on its own works as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1000 -> 697 s, shuffle 2.48 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 1.40 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3125 -> 1769 s, shuffle 14.90 -> 12.43 GB, spill 0.00 -> 0.00 GB, read 28.93 -> 8.31 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 285 -> 302 MB; with hot keys, at 1 GB of input CPU 952 -> 833 s, shuffle 2.42 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 1.39 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -19,7 +19,7 @@ from dunwell.config import ReportConfig
 from dunwell.plans import accounts, calls, debtors, dialer, month_end, payments, propensity, recovery, warehouse
 from dunwell.plans.registry import run_reports
 from dunwell.session import tune_for_reports, work_folder
-from dunwell.streaming.upsert import call_log_runs, read_call_log_table, upsert_call_log
+from dunwell.streaming.upsert import call_log_runs, catch_up_call_log, read_call_log_table, upsert_call_log
 from dunwell.sources.tables import Tables
 
 CONFIG = ReportConfig()
@@ -166,8 +166,8 @@ def call_log_day_runs(spark: SparkSession, root: str) -> DataFrame:
     """
     tables, folder = tables_of(spark, root), work_folder(spark, "call-log")
     today = datetime.combine(CONFIG.today, time())
-    for before in (*(today - timedelta(days=days) for days in range(7, -1, -1)), None):
-        upsert_call_log(spark, tables, CONFIG, folder, loaded_before=before)
+    week = [today - timedelta(days=days) for days in range(7, -1, -1)]
+    catch_up_call_log(spark, tables, CONFIG, folder, week[0], [*week[1:], None])
     return call_log_runs(spark, folder)
 
 

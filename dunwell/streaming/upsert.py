@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from dunwell.functions.dates import local_date, ntz
 from dunwell.operators.calls import CALL_LOG_COLUMNS, call_log
+from dunwell.operators.history import current_rows
 from dunwell.sources.run_log import RunLog
+from dunwell.sources.sinks import staged
 from dunwell.sources.tables import Tables
 
 CALL_LOG_SCHEMA = ", ".join(f"{c} {'bigint' if c == 'account_id' else 'date' if c in ('call_made_date', 'call_made_month') else 'string'}" for c in CALL_LOG_COLUMNS)
@@ -83,6 +85,32 @@ def upsert_call_log(spark: SparkSession, tables: Tables, cfg, folder: str, loade
     return log.publish(data, loaded_before, rows, sorted(dates), filled, sum(kept.values()) + sum(filled.values()))
 
 
+def tables_for_loads_since(tables: Tables, cfg, since: datetime) -> Tables:
+    """The part of the tables that runs over loads from ``since`` on need, written once for all of them.
+
+    These are the calls loaded since then, all other calls of the local dates they touch, and the current accounts called.
+    """
+    calls, day = tables.phone_call, local_date("created_at", cfg.utc_offset_hours)
+    late = F.col("effective_start") >= ntz(since)
+    dates = calls.where(late).agg(F.collect_set(day)).first()[0]
+    needed = calls.where(late | day.isin(dates)).select("account_id", "created_at", "owner", "outcome", "disposition", "effective_start")
+    needed = staged(needed, "calls-of-late-loads")
+    accounts = current_rows(tables.account).select("account_id", "portfolio_id", "account_number", "card_number", "effective_end")
+    called = accounts.join(needed.select("account_id").distinct(), "account_id", "left_semi")
+    return Tables.of(tables.spark, phone_call=needed, account=staged(called, "accounts-of-late-loads"), portfolio=tables.portfolio)
+
+
+def catch_up_call_log(spark: SparkSession, tables: Tables, cfg, folder: str, first: datetime, later: list[datetime | None]) -> None:
+    """A run up to ``first`` and one up to each later instant, with the results of runs started one by one.
+
+    The first run may read the whole history. The later ones share what they need of it.
+    """
+    upsert_call_log(spark, tables, cfg, folder, first)
+    recent = tables_for_loads_since(tables, cfg, first)
+    for loaded_before in later:
+        upsert_call_log(spark, recent, cfg, folder, loaded_before)
+
+
 def read_call_log_table(spark: SparkSession, folder: str) -> DataFrame:
     """The maintained call log as its last finished run left it, with its columns in report order."""
     log = RunLog(spark, folder, RUN_FIELDS)

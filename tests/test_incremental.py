@@ -12,10 +12,11 @@ from dunwell.config import ReportConfig
 from dunwell.plans.calls import write_clean_calls
 from dunwell.plans import report_sql
 from dunwell.sources.run_log import RunLog
+from dunwell.sources.schemas import SCHEMAS
 from dunwell.sources.tables import Tables
 from dunwell.streaming.account_history import apply_extract, read_history
 from dunwell.streaming.runner import latest_result, publish_each_batch
-from dunwell.streaming.upsert import call_log_runs, read_call_log_table, upsert_call_log
+from dunwell.streaming.upsert import call_log_runs, catch_up_call_log, read_call_log_table, tables_for_loads_since, upsert_call_log
 
 from compare import diff, duck, sf_dir
 
@@ -130,6 +131,35 @@ def test_repeating_a_finished_run_changes_nothing(spark, dataset):
     assert runs[1].table_rows == len(rows)
 
 
+def test_catching_up_equals_separate_runs(spark):
+    """Made-up calls: loaded late, twice, without load or call time, account or owner; one account has two current versions."""
+    june = lambda day: datetime(2026, 6, day, 5)
+    calls = [(i, i % 4, june(1 + i % 9), "Ann", june(1 + i % 9)) for i in range(40)]
+    calls += [(50, 1, june(2), "Ann", june(20)), (50, 1, june(2), "Ann", june(20)), (51, 2, None, "Ann", june(20)), (52, 3, june(2), "Ann", None)]
+    calls += [(53, None, june(3), "Ann", june(21)), (54, 1, june(4), None, june(21)), (55, 9, june(4), "Ann", june(22)), (56, 2, june(6), "Ann", None)]
+    accounts = [(1, 7, None), (1, 7, None), (2, 7, june(1)), (2, 7, None), (3, 8, None), (0, 7, None), (None, 7, None)]
+    table = lambda name, rows, columns: spark.createDataFrame([], SCHEMAS[name]).unionByName(spark.createDataFrame(rows, columns), allowMissingColumns=True)
+    tables = Tables.of(
+        spark,
+        phone_call=table("phone_call", calls, "call_id long, account_id long, created_at timestamp_ntz, owner string, effective_start timestamp_ntz"),
+        account=table("account", accounts, "account_id long, portfolio_id long, effective_end timestamp_ntz"),
+        portfolio=table("portfolio", [(7, "Seven"), (8, "Dummy")], "portfolio_id long, base_name string"),
+    )
+    cfg, stops = ReportConfig(), [june(19), june(21), june(22), None]
+    one_by_one, caught_up = (tempfile.mkdtemp(prefix="upsert-", dir="/tmp") for _ in range(2))
+    for before in stops:
+        upsert_call_log(spark, tables, cfg, one_by_one, before)
+    catch_up_call_log(spark, tables, cfg, caught_up, stops[0], stops[1:])
+    for read in (read_call_log_table, call_log_runs):
+        assert sorted(map(repr, read(spark, caught_up).collect())) == sorted(map(repr, read(spark, one_by_one).collect()))
+    assert [r.loaded_rows for r in call_log_runs(spark, caught_up).orderBy("run_no").collect()] == [40, 3, 2, 1]
+
+    # Later runs read the calls of touched dates and of late loads only, and the accounts called there.
+    late = tables_for_loads_since(tables, cfg, june(19))
+    assert late.phone_call.count() == sum(c[2] is None or c[2].day in (2, 3, 4) for c in calls)
+    assert late.account.count() == 5
+
+
 def test_clean_call_counts_are_written_beside_the_table(spark, dataset):
     root, _ = dataset
     out = os.path.join(tempfile.mkdtemp(prefix="clean-", dir="/tmp"), "phone_call")
