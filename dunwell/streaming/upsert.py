Call log: a run computes its rows once, not twice (call_log_day_runs, call_log_daily_upsert)

Symptom: each run joined the calls of its dates to their accounts twice.
Evidence: range partitioning samples its input first, so the join ran once for the sample and again for the write; in the day runs over 0.07 GB it made 3.05 million rows for 1.52 million written.
Fix: rows are rebalanced by date, which needs no sample; adaptive execution still splits a busy date.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1000 -> 697 s, shuffle 2.48 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 1.40 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3125 -> 1769 s, shuffle 14.90 -> 12.43 GB, spill 0.00 -> 0.00 GB, read 28.93 -> 8.31 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 285 -> 302 MB; with hot keys, at 1 GB of input CPU 952 -> 833 s, shuffle 2.42 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 1.39 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -74,9 +74,9 @@ def upsert_call_log(spark: SparkSession, tables: Tables, cfg, folder: str, loade
         touched = calls.where((F.col("created_at") >= ntz(lo)) & (F.col("created_at") < ntz(hi))).where(
             local_date("created_at", off).isin(dates)
         )
-        # Range partitioning on (date, account) gives each task a run of whole dates, or a slice of a
-        # busy date, so files per date stay few without sending any date to a single task.
-        rewritten = call_log(tables, cfg, calls=touched, period=False).repartitionByRange("call_made_date", "account_id")
+        # Rebalancing gives each task some whole dates, or a slice of a busy date, so files per date stay few without
+        # sending any date to a single task. Unlike range partitioning, it needs no sample and computes the log once.
+        rewritten = call_log(tables, cfg, calls=touched, period=False).hint("rebalance", F.col("call_made_date"))
         data = log.new_data()
         rewritten.write.partitionBy("call_made_date").parquet(f"{log.folder}/data/{data}")
         written = spark.read.schema(CALL_LOG_SCHEMA).parquet(f"{log.folder}/data/{data}")

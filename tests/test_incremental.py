@@ -9,11 +9,13 @@ from pyspark import TaskContext
 
 from dunwell import jobs
 from dunwell.config import ReportConfig
+from dunwell.operators.calls import call_log
 from dunwell.plans.calls import write_clean_calls
 from dunwell.plans import report_sql
 from dunwell.sources.run_log import RunLog
 from dunwell.sources.schemas import SCHEMAS
 from dunwell.sources.tables import Tables
+from dunwell.streaming import upsert
 from dunwell.streaming.account_history import apply_extract, read_history
 from dunwell.streaming.runner import latest_result, publish_each_batch
 from dunwell.streaming.upsert import call_log_runs, catch_up_call_log, read_call_log_table, tables_for_loads_since, upsert_call_log
@@ -131,6 +133,24 @@ def test_repeating_a_finished_run_changes_nothing(spark, dataset):
     assert runs[1].table_rows == len(rows)
 
 
+def test_upsert_computes_each_row_of_the_log_once(spark, dataset, monkeypatch):
+    root, _ = dataset
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def watched_log(*args, **options):
+        log = call_log(*args, **options)
+        return log.mapInArrow(counted, log.schema)
+
+    monkeypatch.setattr(upsert, "call_log", watched_log)
+    run = upsert_call_log(spark, Tables(spark, root), ReportConfig(), tempfile.mkdtemp(prefix="upsert-", dir="/tmp"))
+    assert computed.value == run.table_rows > 0
+
+
 def test_catching_up_equals_separate_runs(spark):
     """Made-up calls: loaded late, twice, without load or call time, account or owner; one account has two current versions."""
     june = lambda day: datetime(2026, 6, day, 5)
