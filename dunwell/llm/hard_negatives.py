Hard negatives: anchors search the R-tree together (op11_hard_negatives)

Symptom: most of the time went to Python workers.
Evidence: 41 of 64 CPU seconds on 51,282 vectors. Each anchor walked the tree alone, with several small array operations for every node and every range of scores.
Fix: up to 256 anchors go down the tree together; each node is compared once with all anchors that still need it. Bounds, order of nodes and results are as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 402 -> 327 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 90 -> 129 MB; at 6 GB of input CPU 7445 -> 1402 s, shuffle 1.95 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.97 GB, longest task 460 -> 50 s, peak JVM execution memory of a task 139 -> 118 MB; with hot keys, at 0.6 GB of input CPU 348 -> 289 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.08 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 86 -> 124 MB.

@@ -25,6 +25,8 @@ from dunwell.llm.tables import staged
 
 LEAF_ROWS = 128
 FANOUT = 16
+#: Anchors that are looked up together.
+QUERIES = 256
 #: Open ends of score ranges; no inner product reaches them.
 LOWEST, HIGHEST = -(2**62), 2**62
 
@@ -61,43 +63,48 @@ class Tree:
             starts = np.arange(0, len(low), FANOUT)
             self.levels.append((np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)))
 
-    def search(self, query: np.ndarray, query_id: int, label: int, same: bool, ranges: list[tuple[int, int]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each range of scores: ids and scores of the best ``k`` rows of the same or of other labels, in no special order."""
-        above, below = np.maximum(query, 0), np.minimum(query, 0)
-        seen = {}
-
-        def children(level: int, node: int) -> tuple[np.ndarray, np.ndarray]:
-            """Least and greatest scores of a node's children, or scores and ids of a leaf's rows."""
-            if (level, node) not in seen:
-                if level:
-                    low, high = (side[node * FANOUT : (node + 1) * FANOUT] for side in self.levels[level - 1])
-                    seen[level, node] = low @ above + high @ below, high @ above + low @ below
-                else:
-                    rows = slice(node * LEAF_ROWS, (node + 1) * LEAF_ROWS)
-                    fit = ((self.labels[rows] == label) == same) & (self.ids[rows] != query_id)
-                    seen[level, node] = (self.vectors[rows] @ query)[fit], self.ids[rows][fit]
-            return seen[level, node]
-
-        out = []
-        for least, most in ranges:
-            scores, ids, kth = np.zeros(0, np.int64), np.zeros(0, np.int64), least
-            queue = [(-HIGHEST, len(self.levels) - 1, 0)]
-            while queue and -queue[0][0] >= kth:
-                _, level, node = heapq.heappop(queue)
-                first, second = children(level, node)
-                if level:
-                    for i in np.flatnonzero((second >= kth) & (first <= most)):
-                        heapq.heappush(queue, (-int(second[i]), level - 1, node * FANOUT + int(i)))
-                    continue
-                fit = (first >= kth) & (first <= most)
-                if fit.any():
-                    scores, ids = np.r_[scores, first[fit].astype(np.int64)], np.r_[ids, second[fit]]
-                    best = np.lexsort((ids, -scores))[:k]
-                    scores, ids = scores[best], ids[best]
-                    if len(best) == k:
-                        kth = max(least, int(scores[-1]))
-            out.append((ids, scores))
-        return out
+    def search(
+        self, queries: np.ndarray, query_ids: np.ndarray, query_labels: np.ndarray, same: bool, least: np.ndarray, most: np.ndarray, k: int,
+    ) -> tuple[np.ndarray, ...]:
+        """query, range, id, score: for each range of scores of each query, the best ``k`` rows of the same or of other labels.
+
+        ``least`` and ``most`` have a row for each query and a column for each of its ranges. The queries go down the tree
+        together, so that each node is compared once with all that still need it.
+        """
+        above, below, kth = np.maximum(queries, 0), np.minimum(queries, 0), least.copy()
+        best = tuple(np.zeros(0, np.int64) for _ in range(4))
+        everyone = np.arange(len(queries))
+        queue = [(-HIGHEST, len(self.levels) - 1, 0, everyone, np.full(len(queries), HIGHEST), np.full(len(queries), LOWEST))]
+        while queue:
+            _, level, node, asking, top, bottom = heapq.heappop(queue)
+            asking = asking[((top[:, None] >= kth[asking]) & (bottom[:, None] <= most[asking])).any(1)]
+            if not len(asking):
+                continue
+            if level:
+                low, high = (side[node * FANOUT : (node + 1) * FANOUT] for side in self.levels[level - 1])
+                tops, bottoms = (high @ above[asking].T + low @ below[asking].T, low @ above[asking].T + high @ below[asking].T)
+                for i in range(len(low)):
+                    heapq.heappush(queue, (-int(tops[i].max()), level - 1, node * FANOUT + i, asking, tops[i], bottoms[i]))
+                continue
+            rows = slice(node * LEAF_ROWS, (node + 1) * LEAF_ROWS)
+            fit = ((query_labels[asking, None] == self.labels[rows]) == same) & (query_ids[asking, None] != self.ids[rows])
+            scores = (queries[asking] @ self.vectors[rows].T)[:, None]
+            query, wanted, row = np.nonzero(fit[:, None] & (scores >= kth[asking, :, None]) & (scores <= most[asking, :, None]))
+            if len(query):
+                new = asking[query], wanted, self.ids[rows][row], scores[query, 0, row].astype(np.int64)
+                best, full = best_of_each(*(np.r_[old, more] for old, more in zip(best, new, strict=True)), k)
+                kth[best[0][full], best[1][full]] = best[3][full]
+        return best
+
+
+def best_of_each(query: np.ndarray, wanted: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+    """The best ``k`` rows of each range of each query, ties to the smaller id; and where the k-th ones stand."""
+    order = np.lexsort((ids, -scores, wanted, query))
+    query, wanted = query[order], wanted[order]
+    starts = np.flatnonzero(np.r_[True, (query[1:] != query[:-1]) | (wanted[1:] != wanted[:-1])])
+    rank = np.arange(len(order)) - np.repeat(starts, np.diff(np.r_[starts, len(order)]))
+    kept = rank < k
+    return (query[kept], wanted[kept], ids[order][kept], scores[order][kept]), np.flatnonzero(rank[kept] == k - 1)
 
 
 def arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,6 +113,17 @@ def arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.asarray(batch.column("vec_id")), np.asarray(batch.column("label")), flat.reshape(batch.num_rows, -1)
 
 
+def score_ranges(wanted: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """positive_id, least and most with a row for each list and a column for each place in it; no score fits where a list is shorter."""
+    sizes = np.asarray(wanted.value_lengths())
+    filled = np.arange(sizes.max(initial=0)) < sizes[:, None]
+    out = []
+    for values, blank in zip(wanted.flatten().flatten(), (0, HIGHEST, LOWEST), strict=True):
+        out.append(np.full(filled.shape, blank))
+        out[-1][filled] = np.asarray(values)
+    return tuple(out)
+
+
 def exact_type(a: np.ndarray, b: np.ndarray) -> type:
     """Floating point where it computes these inner products exactly, which is faster; else integers."""
     largest = [int(np.abs(x.astype(np.int64)).max(initial=0)) for x in (a, b)]
@@ -136,12 +154,11 @@ def searcher(same: bool, k: int):
                 kind = exact_type(rows[2], vectors)
                 if kind not in trees:
                     trees[kind] = Tree(*rows[:2], rows[2].astype(kind))
-                found = []
-                for i, wanted in enumerate(part.column("wanted")):
-                    wanted = wanted.as_py()
-                    best = trees[kind].search(vectors[i].astype(kind), ids[i], labels[i], same, [(w["least"], w["most"]) for w in wanted], k)
-                    found += [(np.full(len(own), ids[i]), np.full(len(own), w["positive_id"]), own, scores) for w, (own, scores) in zip(wanted, best, strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*found, strict=True)], ["anchor_id", "positive_id", "vec_id", "score"])
+                for start in range(0, len(ids), QUERIES):
+                    some = slice(start, start + QUERIES)
+                    positives, least, most = score_ranges(part.column("wanted")[some])
+                    query, wanted, own, scores = trees[kind].search(vectors[some].astype(kind), ids[some], labels[some], same, least, most, k)
+                    yield pa.RecordBatch.from_arrays([ids[some][query], positives[query, wanted], own, scores], ["anchor_id", "positive_id", "vec_id", "score"])
 
     return search
 

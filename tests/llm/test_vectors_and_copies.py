@@ -99,6 +99,30 @@ def test_boxes_bound_the_inner_products():
         assert all(s.min() >= bottom for s, bottom in zip(scores, low @ above + high @ below, strict=True))
 
 
+@pytest.mark.parametrize("kind", [np.float64, np.int64])
+def test_tree_answers_many_queries_in_few_steps(kind, monkeypatch):
+    """Ties, ranges that nothing fits, and a label with fewer rows than wanted; each node is visited once, not once for each query."""
+    rng = np.random.default_rng(4)
+    ids, labels, vectors = rng.permutation(2000), np.r_[7, 7, rng.integers(0, 3, 1998)], rng.integers(-9, 9, (2000, 5)).astype(kind)
+    tree, asked = hard_negatives.Tree(ids, labels, vectors), np.arange(100)
+    least = np.tile([hard_negatives.LOWEST, 20, hard_negatives.HIGHEST], (100, 1))
+    most = np.tile([hard_negatives.HIGHEST, 60, hard_negatives.LOWEST], (100, 1))
+    visits, pop = [], hard_negatives.heapq.heappop
+    monkeypatch.setattr(hard_negatives.heapq, "heappop", lambda queue: visits.append(1) or pop(queue))
+    for same in (True, False):
+        visits.clear()
+        found = tree.search(vectors[asked], ids[asked], labels[asked], same, least, most, 4)
+        assert len(visits) <= sum(len(low) for low, _ in tree.levels)
+        expected = set()
+        for q in asked:
+            scores = (vectors @ vectors[q]).astype(int)
+            fit = ((labels == labels[q]) == same) & (ids != ids[q])
+            for r in range(3):
+                rows = np.flatnonzero(fit & (scores >= least[q, r]) & (scores <= most[q, r]))
+                expected |= {(q, r, ids[i], scores[i]) for i in sorted(rows, key=lambda i: (-scores[i], ids[i]))[:4]}
+        assert len(found[0]) == len(expected) and set(zip(*found, strict=True)) == expected
+
+
 def plain_copies(docs):
     texts = [(i, re.sub(r"[\x20\x09-\x0D]+", " ", t or "")) for i, t in docs]
     groups = defaultdict(list)
