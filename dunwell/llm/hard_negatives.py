Hard negatives: segments are found without moving the vectors (op11_hard_negatives)

Symptom: cutting the table into segments shuffled all vectors several times.
Evidence: on 51,282 vectors (13 MB) 108 MB were shuffled; each join that finds the segment took the whole rows along.
Fix: segments are found from ids, lengths and the first two coordinates; each vector is then moved once, to meet its segment.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 402 -> 327 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 90 -> 129 MB; at 6 GB of input CPU 7445 -> 1402 s, shuffle 1.95 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.97 GB, longest task 460 -> 50 s, peak JVM execution memory of a task 139 -> 118 MB; with hot keys, at 0.6 GB of input CPU 348 -> 289 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.08 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 86 -> 124 MB.

@@ -166,29 +166,32 @@ def searcher(same: bool, k: int):
 FOUND = "anchor_id long, positive_id long, vec_id long, score long"
 
 
-def divided(rows: DataFrame, keys: list[str], coordinate: int, segment_rows: int, dimensions: int, name: str) -> DataFrame:
+def divided(rows: DataFrame, keys: list[str], coordinate: str, segment_rows: int, dimensions: int, name: str) -> DataFrame:
     """The rows of each key cut into slabs along one coordinate, as many as a cube of segments has along ``dimensions`` sides.
 
     Slabs are runs of 64ths of the rows, told by approximate quantiles; where they fall affects speed only.
     """
-    at = F.try_element_at("vector", F.lit(coordinate))
     slabs = F.ceil(F.pow(F.ceil(F.count(F.lit(1)) / segment_rows), 1 / dimensions))
-    cuts = rows.groupBy(*keys).agg(slabs.alias("slabs"), F.percentile_approx(at, [i / 64 for i in range(1, 64)], 1000).alias("cuts"))
-    below = F.coalesce(F.size(F.filter("cuts", lambda cut: cut < at)), F.lit(0))
+    cuts = rows.groupBy(*keys).agg(slabs.alias("slabs"), F.percentile_approx(coordinate, [i / 64 for i in range(1, 64)], 1000).alias("cuts"))
+    below = F.coalesce(F.size(F.filter("cuts", lambda cut: cut < F.col(coordinate))), F.lit(0))
     return rows.join(cuts, keys).withColumn(name, F.floor(below * F.col("slabs") / 64)).drop("slabs", "cuts")
 
 
 def with_segments(rows: DataFrame, segment_rows: int) -> DataFrame:
-    """The rows with ``segment``, a tile of about ``segment_rows`` rows whose vectors have one length.
+    """The rows with ``length`` and ``segment``, a tile of about ``segment_rows`` rows whose vectors have one length.
 
-    A tile that is larger, as where many rows are equal, is dealt out over several segments by a hash of the ids.
+    A tile that is larger, as where many rows are equal, is dealt out over several segments by a hash of the ids. Tiles are found
+    from the ids and first two coordinates alone, so that vectors are moved only once, to meet their segment.
     """
-    tiles = divided(rows.withColumn("length", F.size("vector")), ["length"], 1, segment_rows, 2, "slab")
-    tiles = divided(tiles, ["length", "slab"], 2, segment_rows, 1, "tile")
+    coordinates = {name: F.try_element_at("vector", F.lit(at)) for name, at in (("first", 1), ("second", 2))}
+    rows = staged(rows.withColumns({"length": F.size("vector"), **coordinates}), "vectors")
+    tiles = divided(rows.select("vec_id", "length", *coordinates), ["length"], "first", segment_rows, 2, "slab")
+    tiles = divided(tiles, ["length", "slab"], "second", segment_rows, 1, "tile")
     keys = ["length", "slab", "tile"]
     parts = tiles.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / segment_rows).alias("parts"))
     part = F.pmod(F.xxhash64("vec_id"), F.col("parts"))
-    return tiles.join(parts, keys).withColumn("segment", F.concat_ws("/", *keys, part)).drop("slab", "tile", "parts")
+    segments = tiles.join(parts, keys).select("vec_id", F.concat_ws("/", *keys, part).alias("segment"))
+    return rows.drop(*coordinates).join(segments, "vec_id")
 
 
 def bounding_boxes(rows: DataFrame) -> DataFrame:
@@ -247,7 +250,7 @@ def mine_hard_negatives(
     rows = integer_vectors(vectors.select("vec_id", "embedding", F.col("label").cast("long").alias("label")), scale)
     rows = rows.where("vec_id is not null and label is not null and size(vector) > 0")
     rows = rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(F.struct("vector", "label")).alias("row")).select("vec_id", "row.*")
-    table = staged(with_segments(staged(rows, "vectors"), segment_rows), "segments")
+    table = staged(with_segments(rows, segment_rows), "segments")
     chosen = table.where(anchors)
     everything = [F.lit(LOWEST).alias("least"), F.lit(HIGHEST).alias("most")]
     near = best_rows(table, chosen, chosen.select(F.col("vec_id").alias("anchor_id"), F.col("vec_id").alias("positive_id"), *everything), True, positives)

@@ -87,6 +87,18 @@ def test_hard_negatives_of_large_numbers_and_none(spark):
     assert hard_negatives.mine_hard_negatives(vectors(spark, rows).where("false"), F.lit(True)).count() == 0
 
 
+def test_segments_are_found_without_the_vectors(spark):
+    """Short, equal and long vectors; only one scan reads them, to join them to their segment."""
+    rows = [(i, [i % 7, -i, 3][: 1 + i % 3], i % 2) for i in range(300)] + [(i, [5, 5], 0) for i in range(300, 400)]
+    table = hard_negatives.with_segments(spark.createDataFrame(rows, "vec_id long, vector array<int>, label long"), 20)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("vector:array<int>") == 1
+    found = table.collect()
+    assert sorted((r.vec_id, r.vector, r.label) for r in found) == rows
+    assert all(r.length == len(r.vector) for r in found)
+    assert len({(r.segment, r.length) for r in found}) == len({r.segment for r in found}) > 15
+
+
 def test_boxes_bound_the_inner_products():
     rng = np.random.default_rng(1)
     vectors = rng.integers(-50, 50, (3000, 9))
